@@ -42,10 +42,6 @@ def daily_aggregates(ledger: DataFrame, keys: tuple[str, ...] = (), sums=DAILY_S
     return ledger.groupBy(*keys, "report_date").agg(*aggs)
 
 
-def null_safe_on(left: DataFrame, right: DataFrame, cols: tuple[str, ...]) -> Column:
-    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols])
-
-
 def densify(
     agg: DataFrame,
     start: dt.date,
@@ -60,18 +56,20 @@ def densify(
     their type; counts are filled with 0.
     """
     value_cols = [c for c in agg.columns if c not in keys and c != "report_date"]
+    a = agg.alias("a")
     if keys:
         if series is None:
             series = agg.select(*keys).distinct()
-        grid = keyed_spine(series, start, end)
-        joined = grid.join(agg, null_safe_on(grid, agg, keys + ("report_date",)), "left")
-        key_cols = [grid[k].alias(k) for k in keys] + [grid["report_date"].alias("report_date")]
+        grid = keyed_spine(series, start, end).alias("g")
+        on = reduce(lambda x, y: x & y, [F.col(f"g.{c}").eqNullSafe(F.col(f"a.{c}")) for c in keys + ("report_date",)])
+        joined = grid.join(a, on, "left")
+        key_cols = [F.col(f"g.{k}").alias(k) for k in keys] + [F.col("g.report_date").alias("report_date")]
     else:
-        grid = date_spine(agg.sparkSession, start, end)
+        grid = date_spine(agg.sparkSession, start, end).alias("g")
         # The aggregate has at most one row per day of the period: bounded.
-        joined = grid.join(F.broadcast(agg), grid["report_date"] == agg["report_date"], "left")
-        key_cols = [grid["report_date"].alias("report_date")]
-    filled = [F.coalesce(agg[c], F.lit(0).cast(agg.schema[c].dataType)).alias(c) for c in value_cols]
+        joined = grid.join(F.broadcast(a), F.col("g.report_date") == F.col("a.report_date"), "left")
+        key_cols = [F.col("g.report_date").alias("report_date")]
+    filled = [F.coalesce(F.col(f"a.{c}"), F.lit(0).cast(agg.schema[c].dataType)).alias(c) for c in value_cols]
     return joined.select(*key_cols, *filled)
 
 

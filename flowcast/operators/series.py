@@ -53,6 +53,11 @@ def rolling_columns(w: WindowSpec, spec: FeatureSpec = FeatureSpec(), targets=TA
     return out
 
 
+def weekday_mean(col: str, w: WindowSpec, spec: FeatureSpec = FeatureSpec()) -> Column:
+    """Mean of the present same-weekday values one to four weeks back (zeros counted)."""
+    return mean_of_present([F.lag(col, 7 * k).over(w) for k in range(1, spec.weekday_weeks + 1)])
+
+
 def same_weekday_columns(w: WindowSpec, spec: FeatureSpec = FeatureSpec()) -> list[Column]:
     """The same weekday one to four weeks back, and the mean of those present (zeros counted)."""
     out = []
