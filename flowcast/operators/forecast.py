@@ -178,11 +178,15 @@ def carry_forward(dated: DataFrame, cols: tuple[str, ...], as_of: dt.date, keys:
     return dated.where(F.col("report_date") == date_lit(as_of)).select(*keys, F.col("report_date").alias("as_of"), *cols)
 
 
-def format_forecast(forecast: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
-    """Submission form: ``yyyyMMdd`` date text and amounts rounded half to even."""
+def format_forecast(forecast: DataFrame, keys: tuple[str, ...] = (), whole_type: str = "long") -> DataFrame:
+    """Submission form: ``yyyyMMdd`` date text and amounts rounded half to even.
+
+    ``whole_type`` is the type of the rounded amounts; ``double`` holds
+    forecasts beyond the range of any integer type.
+    """
     return forecast.select(
         *keys,
         F.date_format("report_date", "yyyyMMdd").alias("report_date"),
-        F.bround("purchase").cast("long").alias("purchase"),
-        F.bround("redeem").cast("long").alias("redeem"),
+        F.bround("purchase").cast(whole_type).alias("purchase"),
+        F.bround("redeem").cast(whole_type).alias("redeem"),
     )

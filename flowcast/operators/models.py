@@ -12,12 +12,13 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowcast.functions.dates import date_lit
+from flowcast.plans.parallel import in_parallel
 
 RIDGE_ALPHA = 100.0
 
@@ -71,21 +72,26 @@ def standardization_stats(train: DataFrame, features: list[str]) -> dict[str, tu
     return out
 
 
+def raw_vector_column(features: list[str]) -> Column:
+    """A dense vector of the raw features (NULL as 0), built in the projection itself."""
+    return array_to_vector(F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in features]))
+
+
+def z_vector_column(stats: dict[str, tuple[float, float]]) -> Column:
+    """A dense vector of z-scores ``(x - mean) / scale`` (NULL as 0)."""
+    return array_to_vector(
+        F.array(*[(F.coalesce(F.col(c).cast("double"), F.lit(0.0)) - F.lit(m)) / F.lit(s) for c, (m, s) in stats.items()])
+    )
+
+
 def standardized(df: DataFrame, stats: dict[str, tuple[float, float]], out_col: str = "z") -> DataFrame:
     """Adds a vector of z-scores ``(x - mean) / scale`` (NULL as 0)."""
-    cols = [
-        ((F.coalesce(F.col(c).cast("double"), F.lit(0.0)) - F.lit(m)) / F.lit(s)).alias(f"_z_{c}")
-        for c, (m, s) in stats.items()
-    ]
-    with_z = df.select("*", *cols)
-    return VectorAssembler(inputCols=[f"_z_{c}" for c in stats], outputCol=out_col).transform(with_z).drop(*[f"_z_{c}" for c in stats])
+    return df.select("*", z_vector_column(stats).alias(out_col))
 
 
 def raw_vector(df: DataFrame, features: list[str], out_col: str = "x") -> DataFrame:
     """Adds a vector of the raw features (NULL as 0)."""
-    cols = [F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(f"_x_{c}") for c in features]
-    with_x = df.select("*", *cols)
-    return VectorAssembler(inputCols=[f"_x_{c}" for c in features], outputCol=out_col).transform(with_x).drop(*[f"_x_{c}" for c in features])
+    return df.select("*", raw_vector_column(features).alias(out_col))
 
 
 def fit_ridge(train_z: DataFrame, label: str, alpha: float = RIDGE_ALPHA, n_rows: int | None = None, label_std: float | None = None) -> LinearRegressionModel:
@@ -181,13 +187,20 @@ class TargetModels:
     boosted: dict[str, GBTRegressionModel] = field(default_factory=dict)
     rounds: dict[str, int] = field(default_factory=dict)
     curves: dict[str, list[float]] = field(default_factory=dict)
+    vectors: tuple[Column, Column] | None = field(default=None, repr=False)
 
     def model_names(self) -> list[str]:
         return list(self.boosted) + ["ridge"]
 
     def predict(self, df: DataFrame) -> DataFrame:
-        """Adds ``{target}_{model}`` prediction columns; boosted models stop at their chosen round."""
-        x = raw_vector(standardized(df, self.stats), self.features)
+        """Adds ``{target}_{model}`` prediction columns; boosted models stop at their chosen round.
+
+        The input vectors are column expressions built once per model set, so
+        scoring in a loop does not rebuild them.
+        """
+        if self.vectors is None:
+            self.vectors = (raw_vector_column(self.features).alias("x"), z_vector_column(self.stats).alias("z"))
+        x = df.select("*", *self.vectors)
         out = self.ridge.copy().setPredictionCol(f"{self.target}_ridge").transform(x)
         for name, model in self.boosted.items():
             k = self.rounds.get(name, len(model.trees))
@@ -216,19 +229,26 @@ def fit_target(
     """
     stats = standardization_stats(train, features)
     train_v = raw_vector(standardized(train, stats), features).withColumn(label, F.col(label).cast("double")).cache()
-    ridge = fit_ridge(train_v, label)
-    tm = TargetModels(target, label, features, stats, ridge)
-    for p in presets:
+    valid_v = raw_vector(standardized(valid, stats), features) if valid is not None else None
+
+    def fit_preset(p: BoostPreset):
         n = (rounds or {}).get(p.name, budget.max_rounds)
         model = boosted(p, label, n).fit(train_v)
+        if valid_v is None:
+            return model, None, n
+        curve = validation_curve(model, valid_v, label)
+        return model, curve, best_round(curve, budget.patience)
+
+    jobs = {"ridge": lambda: fit_ridge(train_v, label)}
+    jobs.update({p.name: (lambda p=p: fit_preset(p)) for p in presets})
+    done = in_parallel(jobs)
+    tm = TargetModels(target, label, features, stats, done["ridge"])
+    for p in presets:
+        model, curve, k = done[p.name]
         tm.boosted[p.name] = model
-        if valid is not None:
-            valid_v = raw_vector(standardized(valid, stats), features)
-            curve = validation_curve(model, valid_v, label)
+        tm.rounds[p.name] = k
+        if curve is not None:
             tm.curves[p.name] = curve
-            tm.rounds[p.name] = best_round(curve, budget.patience)
-        else:
-            tm.rounds[p.name] = n
     train_v.unpersist()
     return tm
 

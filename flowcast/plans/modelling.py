@@ -29,6 +29,7 @@ from flowcast.plans.features import date_level_table, wide_table
 from flowcast.sources.export import write_forecast_csv
 from flowcast.sources.schemas import DAILY_SUM_COLUMNS
 from flowcast.sources.store import reliable_checkpoint
+from flowcast.plans.parallel import in_parallel
 
 QUERY_BUDGET = M.RoundBudget(max_rounds=8, patience=100)
 BLEND_MODELS = ("boosted_a", "boosted_b", "ridge")
@@ -123,8 +124,8 @@ def fit_models(inp: Inputs, budget: M.RoundBudget = QUERY_BUDGET, causal: bool =
     labelled = _labelled(inp, causal)
     train = labelled.where(F.col("split") == "train")
     valid = labelled.where(F.col("split") == "valid")
-    models = {t: M.fit_target(train, valid, t, label, feat.target_features(t), budget, presets) for t, label in TARGETS}
-    return labelled, models
+    fits = in_parallel({t: (lambda t=t, label=label: M.fit_target(train, valid, t, label, feat.target_features(t), budget, presets)) for t, label in TARGETS})
+    return labelled, fits
 
 
 def _curve_rows(spark, models: dict[str, M.TargetModels], patience: int) -> DataFrame:
@@ -193,11 +194,9 @@ def choose_blend(labelled: DataFrame, models: dict[str, M.TargetModels], inp: In
 
 def refit(labelled: DataFrame, models: dict[str, M.TargetModels], budget: M.RoundBudget = QUERY_BUDGET) -> dict[str, M.TargetModels]:
     """All models again on training plus validation days, with the chosen round counts."""
-    full = labelled
-    return {
-        t: M.fit_target(full, None, t, label, feat.target_features(t), budget, rounds=dict(models[t].rounds))
-        for t, label in TARGETS
-    }
+    return in_parallel(
+        {t: (lambda t=t, label=label: M.fit_target(labelled, None, t, label, feat.target_features(t), budget, rounds=dict(models[t].rounds))) for t, label in TARGETS}
+    )
 
 
 def model_refit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -243,23 +242,24 @@ def forecast_with_models(
     spec = inp.settings.features
     frozen = feat.MARKET_COLUMNS + feat.STRUCTURE_COLUMNS
     state = reliable_checkpoint(fc.history_state(labelled, p.cutoff, spec.history_depth, keys, carry=frozen))
+    # The horizon's calendar: one row per forecast day, bounded by the horizon.
     calendar = future_calendar(inp.spark, inp.holidays(), p.forecast_start, p.horizon, spec.paydays).orderBy("report_date").collect()
+    # Expressions are built once and reused by every step.
+    hist = [v.alias(k) for k, v in fc.history_features(F.col("purchase_history"), F.col("redeem_history"), spec).items()]
+    preds = {t: M.blend([F.col(f"{t}_{m}") for m in BLEND_MODELS], weights, floor=True) for t, _ in TARGETS}
+    advance = [
+        *[F.col(k) for k in keys],
+        F.concat("purchase_history", F.array(preds["purchase"])).alias("purchase_history"),
+        F.concat("redeem_history", F.array(preds["redeem"])).alias("redeem_history"),
+        F.col("last_date"),
+        *[F.col(c) for c in frozen],
+    ]
     for day in calendar:
-        hist = fc.history_features(F.col("purchase_history"), F.col("redeem_history"), spec)
         cal = [F.lit(day[c]).alias(c) for c in feat.CALENDAR_COLUMNS + feat.HOLIDAY_COLUMNS]
-        step = state.select("*", *cal, *[v.alias(k) for k, v in hist.items()])
+        step = state.select("*", *cal, *hist)
         for t, _ in TARGETS:
             step = models[t].predict(step)
-        preds = {t: M.blend([F.col(f"{t}_{m}") for m in BLEND_MODELS], weights, floor=True) for t, _ in TARGETS}
-        state = reliable_checkpoint(
-            step.select(
-                *keys,
-                F.concat("purchase_history", F.array(preds["purchase"])).alias("purchase_history"),
-                F.concat("redeem_history", F.array(preds["redeem"])).alias("redeem_history"),
-                "last_date",
-                *frozen,
-            )
-        )
+        state = reliable_checkpoint(step.select(*advance))
     h = p.horizon
     return fc.explode_forecast(
         state, F.struct(F.col("purchase_history").alias("p"), F.col("redeem_history").alias("r")), p.forecast_start, h, keys
@@ -273,7 +273,9 @@ def train_and_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     weights, _ = choose_blend(labelled, models, inp)
     final = refit(labelled, models)
     forecast = forecast_with_models(inp, labelled, final, weights)
-    formatted = fc.format_forecast(forecast)
+    # A recursive model forecast can grow past any integer type when the
+    # history holds extreme days, so the rounded amounts stay double.
+    formatted = fc.format_forecast(forecast, whole_type="double")
     write_forecast_csv(formatted, inp.store().path("model_forecast_csv"))
     return formatted
 

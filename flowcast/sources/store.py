@@ -34,9 +34,16 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
-    """Cut a DataFrame's lineage by writing it to the shared checkpoint folder."""
+    """Cut a DataFrame's lineage by writing it to the shared checkpoint folder.
+
+    The rows are cached while the checkpoint is written, so the plan runs
+    once instead of once to count and once to write.
+    """
     shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.cache()
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
 
 
 class Store:
