@@ -3,21 +3,20 @@
 The input is the current ledger, which holds one row per (user, day); a
 day's distinct users are therefore plain row counts, so every aggregate here
 is partial (map-side) and only one small row per series-day crosses the
-shuffle. Densifying generates each series' dates and joins the aggregate on
-(keys, date) with NULL-safe keys, so a NULL key is a series of its own.
+shuffle. Densifying generates each series' dates from the series' own day rows, so a
+NULL key is a series of its own.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from flowcast.operators.ingest import in_span
-from flowcast.sources.calendar import date_spine, keyed_spine
+from flowcast.functions.dates import date_lit
+from flowcast.sources.calendar import date_spine
 from flowcast.sources.schemas import DAILY_SUM_COLUMNS
 
 SUM_TYPE = DecimalType(30, 2)
@@ -47,30 +46,31 @@ def densify(
     start: dt.date,
     end: dt.date,
     keys: tuple[str, ...] = (),
-    series: DataFrame | None = None,
 ) -> DataFrame:
     """One row per series and date of the period; idle days get zeros.
 
-    ``series`` lists the series (one row per key tuple); by default, every key
-    tuple with at least one row in ``agg``. Sums are filled with 0 and keep
-    their type; counts are filled with 0.
+    Series are the key tuples with at least one row in ``agg`` (NULL keys
+    included). Sums are filled with 0 and keep their type; counts are filled
+    with 0.
+
+    With keys, each series' day rows are gathered into one map (at most one
+    entry per day of the period, so bounded by the period, not the data)
+    and the dense days are generated from it: the aggregate is computed once
+    and no join back to it is needed.
     """
     value_cols = [c for c in agg.columns if c not in keys and c != "report_date"]
-    a = agg.alias("a")
+    zeros = {c: F.lit(0).cast(agg.schema[c].dataType) for c in value_cols}
     if keys:
-        if series is None:
-            series = agg.select(*keys).distinct()
-        grid = keyed_spine(series, start, end).alias("g")
-        on = reduce(lambda x, y: x & y, [F.col(f"g.{c}").eqNullSafe(F.col(f"a.{c}")) for c in keys + ("report_date",)])
-        joined = grid.join(a, on, "left")
-        key_cols = [F.col(f"g.{k}").alias(k) for k in keys] + [F.col("g.report_date").alias("report_date")]
-    else:
-        grid = date_spine(agg.sparkSession, start, end).alias("g")
-        # The aggregate has at most one row per day of the period: bounded.
-        joined = grid.join(F.broadcast(a), F.col("g.report_date") == F.col("a.report_date"), "left")
-        key_cols = [F.col("g.report_date").alias("report_date")]
-    filled = [F.coalesce(F.col(f"a.{c}"), F.lit(0).cast(agg.schema[c].dataType)).alias(c) for c in value_cols]
-    return joined.select(*key_cols, *filled)
+        days = F.map_from_entries(F.collect_list(F.struct("report_date", F.struct(*value_cols)))).alias("_days")
+        per_series = agg.groupBy(*keys).agg(days)
+        dense = per_series.select(*keys, F.explode(F.sequence(date_lit(start), date_lit(end))).alias("report_date"), "_days")
+        found = F.try_element_at(F.col("_days"), F.col("report_date"))
+        return dense.select(*keys, "report_date", *[F.coalesce(found[c], zeros[c]).alias(c) for c in value_cols])
+    a = agg.alias("a")
+    grid = date_spine(agg.sparkSession, start, end).alias("g")
+    # The aggregate has at most one row per day of the period: bounded.
+    joined = grid.join(F.broadcast(a), F.col("g.report_date") == F.col("a.report_date"), "left")
+    return joined.select(F.col("g.report_date").alias("report_date"), *[F.coalesce(F.col(f"a.{c}"), zeros[c]).alias(c) for c in value_cols])
 
 
 def daily_totals(

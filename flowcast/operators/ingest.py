@@ -8,7 +8,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowcast.functions.dates import parse_yyyymmdd
@@ -49,13 +49,27 @@ def latest_version(rows: DataFrame, key: tuple[str, ...] = ("user_id", "report_d
     """Keeps, per key, the row with the latest ``loaded_at``.
 
     Ties on ``loaded_at`` go to the row that is greatest comparing the other
-    columns in table order, NULL lowest; exact copies collapse. This is one
-    ``max`` over a struct, so it aggregates partially before the shuffle and
-    never gathers a key's rows in one place.
+    columns in table order, NULL lowest; exact copies collapse. The key is
+    nearly unique, so a map-side partial aggregate would sort every row only
+    to save a few: the rows are hashed once on the key and ranked with one
+    sort per partition instead. A key delivered many times costs one row per
+    delivery in its task, never more.
     """
     rest = [c for c in rows.columns if c not in key and c != "loaded_at"]
-    latest = F.max(F.struct(F.col("loaded_at"), *[F.col(c) for c in rest])).alias("v")
-    return rows.groupBy(*key).agg(latest).select(*key, *[F.col(f"v.{c}").alias(c) for c in rest], F.col("v.loaded_at").alias("loaded_at"))
+    order = [F.col("loaded_at").desc()] + [F.col(c).desc_nulls_last() for c in rest]
+    w = Window.partitionBy(*key).orderBy(*order)
+    return rows.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
+
+
+def raw_day_between(raw: DataFrame, start, end, col: str = "report_date") -> DataFrame:
+    """Raw rows whose ``yyyyMMdd`` integer lies in ``start..end``.
+
+    Real dates order like their ``yyyyMMdd`` integers, so this plain range on
+    the stored column keeps every valid date of the span; it is pushed down
+    to the Parquet scan and skips row groups outside the span.
+    """
+    lo, hi = int(start.strftime("%Y%m%d")), int(end.strftime("%Y%m%d"))
+    return raw.where(F.col(col).between(lo, hi))
 
 
 def current_ledger(raw: DataFrame) -> DataFrame:
@@ -86,7 +100,8 @@ def stored_profiles(raw: DataFrame) -> DataFrame:
     Identical rows collapse; a user with two or more distinct rows (NULL
     equal to NULL) is left out entirely.
     """
-    distinct_rows = raw.select("user_id", "sex", "city", "zodiac").distinct()
+    # One shuffle by user: both aggregations below are clustered on it.
+    distinct_rows = raw.select("user_id", "sex", "city", "zodiac").repartition("user_id").distinct()
     one_version = (
         distinct_rows.groupBy("user_id")
         .agg(F.count(F.lit(1)).alias("versions"), F.first(F.struct("sex", "city", "zodiac")).alias("p"))
@@ -121,6 +136,7 @@ __all__ = [
     "fill_money_defaults",
     "in_span",
     "latest_version",
+    "raw_day_between",
     "ledger_quarantine",
     "market_feed",
     "stored_profiles",

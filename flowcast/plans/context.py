@@ -42,8 +42,10 @@ class Inputs:
         return ingest.current_ledger(self.raw("ledger"))
 
     def span_ledger(self) -> DataFrame:
+        """Current ledger rows of the modelling span; the span filter reaches the scan."""
         p = self.period
-        return ingest.in_span(self.current_ledger(), p.start, p.cutoff)
+        raw = ingest.raw_day_between(self.raw("ledger"), p.start, p.cutoff)
+        return ingest.in_span(ingest.current_ledger(raw), p.start, p.cutoff)
 
     def profiles(self) -> DataFrame:
         return ingest.stored_profiles(self.raw("profiles"))
@@ -59,7 +61,7 @@ class Inputs:
 
     def daily(self) -> DataFrame:
         p = self.period
-        return daily_ops.daily_totals(self.current_ledger(), p.start, p.cutoff)
+        return daily_ops.daily_totals(self.span_ledger(), p.start, p.cutoff)
 
     def ledger_with(self, cols: tuple[str, ...]) -> DataFrame:
         """Span ledger rows with profile attributes (NULL without a stored profile)."""

@@ -21,15 +21,6 @@ def date_spine(spark: SparkSession, start: dt.date, end: dt.date, name: str = "r
     return spark.range(1).select(F.explode(F.sequence(date_lit(start), date_lit(end))).alias(name))
 
 
-def keyed_spine(keys_df: DataFrame, start: dt.date, end: dt.date, name: str = "report_date") -> DataFrame:
-    """Every date of the period for every row of ``keys_df`` (one row per series).
-
-    A generator per series rather than a join, so each series' dates are made
-    where the series already is.
-    """
-    return keys_df.select(*keys_df.columns, F.explode(F.sequence(date_lit(start), date_lit(end))).alias(name))
-
-
 def clean_holidays(holidays: DataFrame) -> DataFrame:
     """Holiday dates with trimmed names, one row per date."""
     return (
