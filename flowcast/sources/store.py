@@ -12,6 +12,8 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,11 +51,16 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
 class Store:
     """A set of stored tables under one folder.
 
-    ``write`` replaces a table (idempotent on rerun) and returns it read
-    back, so later steps start from the stored files instead of the plan
-    that made them.
+    ``write`` replaces a table and returns it read back, so later steps start
+    from the stored files instead of the plan that made them. Each write goes
+    to a new version folder and then moves the table's ``_current`` pointer to
+    it: a rerun replaces the table's content for every later reader, while a
+    DataFrame returned by an earlier write keeps reading its own files.
+    Earlier versions are left in place for the storage's retention rules.
     """
 
+    POINTER = "_current"
+
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location.rstrip("/")
@@ -70,12 +77,39 @@ class Store:
         return f"{self.location}/{table}"
 
     def write(self, df: DataFrame, table: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
-        writer = df.write.mode("overwrite")
+        version = f"v{time.time_ns()}-{uuid.uuid4().hex[:8]}"
+        writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(table))
-        return self.read(table)
+        writer.parquet(f"{self.path(table)}/{version}")
+        pointer = self.spark.createDataFrame([(version,)], "version string").coalesce(1)
+        pointer.write.mode("overwrite").text(f"{self.path(table)}/{self.POINTER}")
+        return self.spark.read.parquet(f"{self.path(table)}/{version}")
+
+    def current_version(self, table: str) -> str:
+        return self.spark.read.text(f"{self.path(table)}/{self.POINTER}").first()[0]
+
+    def read(self, table: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.path(table)}/{self.current_version(table)}")
 
+    def exists(self, table: str) -> bool:
+        try:
+            self.current_version(table)
+            return True
+        except Exception:
+            return False
+
+    def stage(self, df: DataFrame, name: str) -> DataFrame:
+        """Writes intermediate rows to a fixed staging path, replacing the last ones.
+
+        For steps of one job that must not read and overwrite the same files;
+        the next use of the same name replaces them, so staging never grows.
+        """
+        path = f"{self.location}/_staging/{name}"
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
+
+    # Tables updated in place, partition by partition.
     def overwrite_partitions(self, df: DataFrame, table: str, partition_by: tuple[str, ...]) -> None:
         """Replace only the partitions present in ``df`` (dynamic overwrite)."""
         (
@@ -85,10 +119,14 @@ class Store:
             .parquet(self.path(table))
         )
 
-    def read(self, table: str) -> DataFrame:
+    def replace_partitioned(self, df: DataFrame, table: str, partition_by: tuple[str, ...]) -> None:
+        """Replace the whole of a table that is later updated partition by partition."""
+        df.write.mode("overwrite").partitionBy(*partition_by).parquet(self.path(table))
+
+    def read_partitioned(self, table: str) -> DataFrame:
         return self.spark.read.parquet(self.path(table))
 
-    def exists(self, table: str) -> bool:
+    def has_partitioned(self, table: str) -> bool:
         try:
             self.spark.read.parquet(self.path(table)).schema
             return True

@@ -12,6 +12,7 @@ content, so nothing is applied twice.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -78,7 +79,7 @@ DAILY_SCHEMA = (
 def dense_daily(spark: SparkSession, ledger: LedgerStore, period: Period) -> DataFrame:
     """The stored daily table over the whole span; days never touched are 0."""
     spine = date_spine(spark, period.start, period.cutoff)
-    stored = ledger.daily() if ledger.store.exists("daily_by_date") else spark.createDataFrame([], DAILY_SCHEMA)
+    stored = ledger.daily() if ledger.store.has_partitioned("daily_by_date") else spark.createDataFrame([], DAILY_SCHEMA)
     joined = spine.join(stored, "report_date", "left")
     return joined.select(
         "report_date", *[F.coalesce(F.col(c), F.lit(0).cast(stored.schema[c].dataType)).alias(c) for c in DAILY_COLUMNS[1:]]
@@ -112,12 +113,12 @@ def run_arrival_monitor(spark: SparkSession, s: StreamSettings, store: Store) ->
 
 def arrival_report(store: Store) -> DataFrame:
     """Per arrival day: summed batch counts and exact distinct users over all batches."""
-    counts = store.read(MONITOR_COUNTS).groupBy("arrival_date").agg(
+    counts = store.read_partitioned(MONITOR_COUNTS).groupBy("arrival_date").agg(
         F.sum("raw_rows").cast("long").alias("raw_rows"),
         F.sum("invalid_date_rows").cast("long").alias("invalid_date_rows"),
         F.sum("late_rows").cast("long").alias("late_rows"),
     )
-    users = store.read(MONITOR_USERS).select("arrival_date", "user_id").distinct().groupBy("arrival_date").agg(F.count(F.lit(1)).alias("users"))
+    users = store.read_partitioned(MONITOR_USERS).select("arrival_date", "user_id").distinct().groupBy("arrival_date").agg(F.count(F.lit(1)).alias("users"))
     return counts.join(users, "arrival_date").select("arrival_date", "raw_rows", "invalid_date_rows", "late_rows", "users")
 
 
@@ -134,9 +135,13 @@ def split_by_arrival(raw: DataFrame, at: dt.datetime = SPLIT_AT) -> tuple[DataFr
 
 
 def incremental_ledger_merge(spark: SparkSession, data_dir: str, at: dt.datetime = SPLIT_AT) -> DataFrame:
-    """Loads the base ledger, merges the late increment in place and returns the merged ledger."""
+    """Loads the base ledger, merges the late increment in place and returns the merged ledger.
+
+    Each call works in a folder of its own, so a result returned earlier is
+    never rewritten under its reader.
+    """
     inp = Inputs(spark, data_dir)
-    ledger = LedgerStore(Store(spark, inp.store().path("incremental")))
+    ledger = LedgerStore(Store(spark, inp.store().path(f"incremental/{uuid.uuid4().hex[:12]}")))
     base, increment = split_by_arrival(inp.raw("ledger"), at)
     ledger.load(base)
     ledger.upsert(increment, tag="increment")
@@ -151,7 +156,7 @@ def daily_refresh_changes(spark: SparkSession, data_dir: str, at: dt.datetime =
     """
     inp = Inputs(spark, data_dir)
     p = inp.period
-    ledger = LedgerStore(Store(spark, inp.store().path("refresh")))
+    ledger = LedgerStore(Store(spark, inp.store().path(f"refresh/{uuid.uuid4().hex[:12]}")))
     base, increment = split_by_arrival(inp.raw("ledger"), at)
     ledger.load(base)
     ledger.write_daily(daily_totals(ledger.current(), p.start, p.cutoff), full=True)

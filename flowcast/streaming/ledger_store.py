@@ -1,8 +1,8 @@
 """The stored current ledger, kept up to date by key-wise upserts.
 
 The table is partitioned by report month. Incoming rows are staged in the
-shared folder first (one fixed staging path, replaced by the next batch). An upsert touches only the months
-present in the incoming rows: it reads those partitions, keeps the winning
+shared folder first (one fixed staging path, replaced by the next batch).
+An upsert touches only the months present in the incoming rows: it reads those partitions, keeps the winning
 version per (user, day) among stored and incoming rows, stages the result in
 the shared folder and then replaces exactly those partitions (dynamic
 partition overwrite). Version choice is a ``max`` over (loaded_at, raw
@@ -74,11 +74,11 @@ class LedgerStore:
         self.spark = store.spark
 
     def exists(self) -> bool:
-        return self.store.exists(LEDGER_TABLE)
+        return self.store.has_partitioned(LEDGER_TABLE)
 
     def current(self) -> DataFrame:
         """The current ledger with the columns of the ingest output."""
-        return self.store.read(LEDGER_TABLE).select(*LEDGER_COLUMNS)
+        return self.store.read_partitioned(LEDGER_TABLE).select(*LEDGER_COLUMNS)
 
     def upsert(self, raw_rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Merges raw ledger rows; returns the valid incoming (user, day, month) keys.
@@ -91,41 +91,41 @@ class LedgerStore:
         q = ledger_quarantine(raw_rows).withColumn("batch", F.lit(tag))
         self.store.overwrite_partitions(q, QUARANTINE_TABLE, ("batch",))
         incoming = valid_ledger_rows(raw_rows)
-        staged_in = self.store.write(incoming, "_staging/incoming")
+        staged_in = self.store.stage(incoming, "incoming")
         months = [r[0] for r in staged_in.select(month_key(F.col("report_date"))).distinct().collect()]
         if not months:
             return staged_in.select("user_id", "report_date")
         if self.exists():
-            stored = self.store.read(LEDGER_TABLE).where(F.col(PARTITION).isin(months))
+            stored = self.store.read_partitioned(LEDGER_TABLE).where(F.col(PARTITION).isin(months))
             rows = _raw_values(stored).unionByName(staged_in)
         else:
             rows = staged_in
-        merged = self.store.write(_winners(rows), "_staging/merged")
+        merged = self.store.stage(_winners(rows), "merged")
         self.store.overwrite_partitions(merged, LEDGER_TABLE, (PARTITION,))
         return staged_in.select("user_id", "report_date")
 
     def load(self, raw: DataFrame, tag: str = "initial") -> None:
         """Replaces the stored ledger with the current version of ``raw``."""
         q = ledger_quarantine(raw).withColumn("batch", F.lit(tag))
-        q.write.mode("overwrite").partitionBy("batch").parquet(self.store.path(QUARANTINE_TABLE))
-        _winners(valid_ledger_rows(raw)).write.mode("overwrite").partitionBy(PARTITION).parquet(self.store.path(LEDGER_TABLE))
+        self.store.replace_partitioned(q, QUARANTINE_TABLE, ("batch",))
+        self.store.replace_partitioned(_winners(valid_ledger_rows(raw)), LEDGER_TABLE, (PARTITION,))
 
     def quarantine(self) -> DataFrame:
-        return self.store.read(QUARANTINE_TABLE).select("user_id", "report_date", "loaded_at", "reason")
+        return self.store.read_partitioned(QUARANTINE_TABLE).select("user_id", "report_date", "loaded_at", "reason")
 
     # daily table, partitioned by day so a refresh rewrites only changed days
     def daily_for(self, days: list[dt.date], start: dt.date, end: dt.date) -> DataFrame:
         """Daily totals of the given days, recomputed from the stored ledger."""
         months = sorted({d.strftime("m%Y%m") for d in days})
-        ledger = self.store.read(LEDGER_TABLE).where(F.col(PARTITION).isin(months)).select(*LEDGER_COLUMNS)
+        ledger = self.store.read_partitioned(LEDGER_TABLE).where(F.col(PARTITION).isin(months)).select(*LEDGER_COLUMNS)
         dense = daily_totals(ledger, start, end)
         return dense.where(F.col("report_date").isin(days))
 
     def write_daily(self, daily: DataFrame, full: bool = False) -> None:
         if full:
-            daily.write.mode("overwrite").partitionBy("report_date").parquet(self.store.path(DAILY_TABLE))
+            self.store.replace_partitioned(daily, DAILY_TABLE, ("report_date",))
         else:
             self.store.overwrite_partitions(daily, DAILY_TABLE, ("report_date",))
 
     def daily(self) -> DataFrame:
-        return self.store.read(DAILY_TABLE).select(*DAILY_COLUMNS)
+        return self.store.read_partitioned(DAILY_TABLE).select(*DAILY_COLUMNS)
