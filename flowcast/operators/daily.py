@@ -3,14 +3,14 @@
 The input is the current ledger, which holds one row per (user, day); a
 day's distinct users are therefore plain row counts, so every aggregate here
 is partial (map-side) and only one small row per series-day crosses the
-shuffle. Densifying generates each series' dates from the series' own day rows, so a
+shuffle. Densifying generates each series' idle days between its active days, so a
 NULL key is a series of its own.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -53,19 +53,13 @@ def densify(
     included). Sums are filled with 0 and keep their type; counts are filled
     with 0.
 
-    With keys, each series' day rows are gathered into one map (at most one
-    entry per day of the period, so bounded by the period, not the data)
-    and the dense days are generated from it: the aggregate is computed once
-    and no join back to it is needed.
+    With keys, idle days are generated between each series' active days
+    (``fill_gaps``), so the aggregate is computed once and never joined back.
     """
     value_cols = [c for c in agg.columns if c not in keys and c != "report_date"]
     zeros = {c: F.lit(0).cast(agg.schema[c].dataType) for c in value_cols}
     if keys:
-        days = F.map_from_entries(F.collect_list(F.struct("report_date", F.struct(*value_cols)))).alias("_days")
-        per_series = agg.groupBy(*keys).agg(days)
-        dense = per_series.select(*keys, F.explode(F.sequence(date_lit(start), date_lit(end))).alias("report_date"), "_days")
-        found = F.try_element_at(F.col("_days"), F.col("report_date"))
-        return dense.select(*keys, "report_date", *[F.coalesce(found[c], zeros[c]).alias(c) for c in value_cols])
+        return fill_gaps(agg, start, end, keys, value_cols, zeros)
     a = agg.alias("a")
     grid = date_spine(agg.sparkSession, start, end).alias("g")
     # The aggregate has at most one row per day of the period: bounded.
@@ -73,6 +67,31 @@ def densify(
     return joined.select(F.col("g.report_date").alias("report_date"), *[F.coalesce(F.col(f"a.{c}"), zeros[c]).alias(c) for c in value_cols])
 
 
+def fill_gaps(agg: DataFrame, start: dt.date, end: dt.date, keys: tuple[str, ...], value_cols, zeros) -> DataFrame:
+    """Dense days of every series from its active days alone.
+
+    Within each series, ordered by day, every active day emits the idle days
+    since the previous active day (or the period start) and itself; the last
+    active day also emits the idle days up to the period end. One window and
+    one generator: linear in the output, with no join and no lookup.
+    """
+    w = Window.partitionBy(*keys).orderBy("report_date")
+    bounds = agg.select(
+        *keys,
+        "report_date",
+        *value_cols,
+        F.coalesce(F.date_add(F.lag("report_date").over(w), 1), date_lit(start)).alias("_first_idle"),
+        F.lead("report_date").over(w).isNull().alias("_is_last"),
+    )
+    tail = F.when(F.col("_is_last") & (F.col("report_date") < date_lit(end)), F.sequence(F.date_add("report_date", 1), date_lit(end)))
+    days = F.concat(F.sequence(F.col("_first_idle"), F.col("report_date")), F.coalesce(tail, F.array().cast("array<date>")))
+    exploded = bounds.select(*keys, "report_date", *value_cols, F.explode(days).alias("_day"))
+    active = F.col("_day") == F.col("report_date")
+    return exploded.select(
+        *keys, F.col("_day").alias("report_date"), *[F.when(active, F.col(c)).otherwise(zeros[c]).alias(c) for c in value_cols]
+    )
+
+
 def daily_totals(
     ledger: DataFrame,
     start: dt.date,

@@ -9,7 +9,7 @@ patience of 100 is for batch runs, not interactive reports.
 
 from __future__ import annotations
 
-import datetime as dt
+import uuid
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,7 +28,7 @@ from flowcast.plans.context import Inputs
 from flowcast.plans.features import date_level_table, wide_table
 from flowcast.sources.export import write_forecast_csv
 from flowcast.sources.schemas import DAILY_SUM_COLUMNS
-from flowcast.sources.store import reliable_checkpoint
+from flowcast.sources.store import Store, reliable_checkpoint
 from flowcast.plans.parallel import in_parallel
 
 QUERY_BUDGET = M.RoundBudget(max_rounds=8, patience=100)
@@ -235,7 +235,7 @@ def forecast_with_models(
     One row per series carries both histories and the frozen market and
     structure values. Each day projects the forecast-time features, scores
     the six models, blends and floors the predictions, appends them and
-    checkpoints the state, so the plan never grows with the horizon. The
+    stages the state in the shared folder, so the plan never grows with the horizon. The
     number of jobs follows the horizon, not the number of series.
     """
     p = inp.period
@@ -254,12 +254,16 @@ def forecast_with_models(
         F.col("last_date"),
         *[F.col(c) for c in frozen],
     ]
-    for day in calendar:
+    # The state alternates between two staging tables in the shared folder:
+    # one write per step cuts the lineage, and a step never overwrites the
+    # table it reads.
+    store = Store(inp.spark, inp.store().path(f"forecast/{uuid.uuid4().hex[:12]}"))
+    for i, day in enumerate(calendar):
         cal = [F.lit(day[c]).alias(c) for c in feat.CALENDAR_COLUMNS + feat.HOLIDAY_COLUMNS]
         step = state.select("*", *cal, *hist)
         for t, _ in TARGETS:
             step = models[t].predict(step)
-        state = reliable_checkpoint(step.select(*advance))
+        state = store.stage(step.select(*advance), f"state_{i % 2}")
     h = p.horizon
     return fc.explode_forecast(
         state, F.struct(F.col("purchase_history").alias("p"), F.col("redeem_history").alias("r")), p.forecast_start, h, keys
