@@ -14,14 +14,17 @@ def parse_yyyymmdd(col: str | Column) -> Column:
     """The date an 8-digit ``yyyyMMdd`` integer names, or NULL.
 
     Values outside 10000101..99991231, impossible days (``20140231``) and
-    short values (``2014083``) give NULL. The round trip through
-    ``date_format`` rejects anything a lenient parser might still accept.
+    short values (``2014083``) give NULL. Pure integer arithmetic: the day
+    is checked against the length of its month before any date is built,
+    so nothing is parsed from text and nothing can raise under ANSI mode.
     """
     c = F.col(col) if isinstance(col, str) else col
-    text = c.cast("string")
-    parsed = F.try_to_timestamp(text, F.lit("yyyyMMdd")).cast("date")
-    valid = c.between(10000101, 99991231) & (F.date_format(parsed, "yyyyMMdd") == text)
-    return F.when(valid, parsed)
+    year = (c / 10000).cast("int")
+    month = ((c / 100).cast("int") % 100).cast("int")
+    day = (c % 100).cast("int")
+    month_ok = c.between(10000101, 99991231) & month.between(1, 12)
+    valid = month_ok & (day >= 1) & (day <= F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1)))))
+    return F.when(valid, F.make_date(year, month, day))
 
 
 def utc_day(col: str | Column) -> Column:

@@ -58,7 +58,8 @@ def latest_version(rows: DataFrame, key: tuple[str, ...] = ("user_id", "report_d
     rest = [c for c in rows.columns if c not in key and c != "loaded_at"]
     order = [F.col("loaded_at").desc()] + [F.col(c).desc_nulls_last() for c in rest]
     w = Window.partitionBy(*key).orderBy(*order)
-    return rows.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
+    hashed = rows.repartition(*key)
+    return hashed.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
 def raw_day_between(raw: DataFrame, start, end, col: str = "report_date") -> DataFrame:
