@@ -115,6 +115,15 @@ def audit(features: DataFrame) -> DataFrame:
     )
 
 
+def feature_preview(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """The earliest ``n`` days of the stored feature table: date, labels, first lags and day flags."""
+    inp = Inputs(spark, data_dir)
+    store = inp.store()
+    stored = store.read("features") if store.exists("features") else store.write(wide_table(inp), "features")
+    cols = ["report_date", "total_purchase", "total_redeem", "purchase_lag_1", "redeem_lag_1", "is_weekend", "is_holiday"]
+    return stored.select(*cols).orderBy("report_date").limit(n)
+
+
 def feature_table_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit of the stored feature table (built first when the store lacks it)."""
     inp = Inputs(spark, data_dir)

@@ -9,6 +9,7 @@ patience of 100 is for batch runs, not interactive reports.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from functools import reduce
 
@@ -300,6 +301,25 @@ def city_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.feature_table(city_daily_full(inp), date_level_table(inp), ("city",), inp.settings.features)
 
 
+def history_ridge(labelled: DataFrame, spec, alpha: float = M.RIDGE_ALPHA) -> dict[str, dict[str, float]]:
+    """Ridge coefficients, on the raw feature scale, over the history-based features only.
+
+    Those are the features a recursive forecast can rebuild from its own
+    output, so the fitted model can be folded into the recursion.
+    """
+    hist_features = list(fc.history_features(F.col("a"), F.col("b"), spec).keys())
+    coefficients = {}
+    for t, label in TARGETS:
+        fs = [f for f in feat.target_features(t) if f in hist_features]
+        stats = M.standardization_stats(labelled, fs)
+        model = M.fit_ridge(M.standardized(labelled, stats).withColumn(label, F.col(label).cast("double")), label, alpha)
+        coefs = model.coefficients.toArray().tolist()
+        raw = {f: c / stats[f][1] for f, c in zip(fs, coefs)}
+        raw["intercept"] = float(model.intercept) - sum(c * stats[f][0] / stats[f][1] for f, c in zip(fs, coefs))
+        coefficients[t] = raw
+    return coefficients
+
+
 def global_model_many_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """One ridge model per target across all city series; every city forecast 30 days ahead.
 
@@ -314,15 +334,49 @@ def global_model_many_series(spark: SparkSession, data_dir: str) -> DataFrame:
     daily = city_daily_full(inp)
     wide = reliable_checkpoint(feat.feature_table(daily, date_level_table(inp), ("city",), spec, causal=True))
     labelled = M.split_by_date(wide, p.warmup_end, p.valid_start)
-    hist_features = list(fc.history_features(F.col("a"), F.col("b"), spec).keys())
-    coefficients = {}
-    for t, label in TARGETS:
-        fs = [f for f in feat.target_features(t) if f in hist_features]
-        stats = M.standardization_stats(labelled, fs)
-        model = M.fit_ridge(M.standardized(labelled, stats).withColumn(label, F.col(label).cast("double")), label)
-        coefs = model.coefficients.toArray().tolist()
-        raw = {f: c / stats[f][1] for f, c in zip(fs, coefs)}
-        raw["intercept"] = float(model.intercept) - sum(c * stats[f][0] / stats[f][1] for f, c in zip(fs, coefs))
-        coefficients[t] = raw
+    coefficients = history_ridge(labelled, spec)
     state = fc.history_state(daily, p.cutoff, spec.history_depth, ("city",))
     return fc.linear_forecast(state, coefficients, p.forecast_start, p.horizon, ("city",), spec)
+
+
+def causal_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 80-column table with trend and structure columns computed from earlier days only."""
+    inp = Inputs(spark, data_dir)
+    return wide_table(inp, causal=True)
+
+
+def ridge_backtest_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Honest accuracy of the learned path on the validation month.
+
+    A ridge model on the causal history features is fitted on the days
+    before the validation month only, the month is forecast recursively from
+    the day before it, and each day is scored against the actual totals.
+    Nothing from the validation month enters the fit or the forecast.
+    """
+    inp = Inputs(spark, data_dir)
+    p = inp.period
+    spec = inp.settings.features
+    daily = inp.daily()
+    wide = reliable_checkpoint(wide_table(inp, daily, causal=True))
+    train = M.split_by_date(wide, p.warmup_end, p.valid_start).where(F.col("split") == "train")
+    coefficients = history_ridge(train, spec)
+    cutoff = p.valid_start - dt.timedelta(days=1)
+    horizon = (p.cutoff - p.valid_start).days + 1
+    state = fc.history_state(daily, cutoff, spec.history_depth)
+    forecast = fc.linear_forecast(state, coefficients, p.valid_start, horizon, (), spec)
+    actual = sc.validation_rows(daily, p.valid_start, p.cutoff).select("report_date", "total_purchase", "total_redeem")
+    scores = sc.model_scores(actual.join(forecast, "report_date", "left"), {"ridge": ("purchase", "redeem")}, inp.settings.score)
+    return scores.select("purchase_score", "redeem_score", "total_score")
+
+
+def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation score of each learned model alone and of the chosen blend."""
+    inp = Inputs(spark, data_dir)
+    labelled, models = fit_models(inp)
+    preds = _validation_predictions(labelled, models)
+    weights, _ = choose_blend(labelled, models, inp)
+    blended = preds.select(
+        "*", *[M.blend([F.col(f"{t}_{m}") for m in BLEND_MODELS], weights).alias(f"{t}_blend") for t, _ in TARGETS]
+    )
+    names = {m: (f"purchase_{m}", f"redeem_{m}") for m in BLEND_MODELS + ("blend",)}
+    return sc.model_scores(blended, names, inp.settings.score)

@@ -270,3 +270,38 @@ def test_history_features_short_history(spark):
     assert (a.purchase_lag_1, a.purchase_lag_2, a.purchase_lag_7) == (1.0, 5.0, 0.0)
     assert (a.purchase_mean_7, a.purchase_std_7, a.purchase_max_7, a.purchase_min_7) == (3.0, 2.0, 5.0, 1.0)
     assert (empty.purchase_mean_30, empty.purchase_std_30, empty.purchase_max_7, empty.flow_ratio) == (0.0, 0.0, 0.0, 0.0)
+
+
+def test_causal_features_ignore_the_day_itself(spark):
+    from flowcast.operators import features as feat
+
+    rng = np.random.default_rng(11)
+    n = 60
+    start = D(2013, 7, 1)
+    cols = list(daily_ops.DAILY_COLUMNS[1:])
+
+    def daily_with(day_value):
+        rows = []
+        for i in range(n):
+            vals = [Decimal(int(x)) for x in rng.integers(1, 1000, len(cols) - 3)] + [int(x) for x in rng.integers(1, 50, 3)]
+            if i == 40:
+                vals = [Decimal(day_value)] * (len(cols) - 3) + [day_value] * 3
+            rows.append((start + dt.timedelta(days=i), *vals))
+        schema = "report_date date, " + ", ".join(
+            f"{c} decimal(30,2)" if c not in daily_ops.COUNT_COLUMNS else f"{c} bigint" for c in cols
+        )
+        return spark.createDataFrame(rows, schema)
+
+    dates = date_spine(spark, start, start + dt.timedelta(days=n - 1)).select(
+        "report_date", *[F.lit(0).alias(c) for c in feat.CALENDAR_COLUMNS + feat.HOLIDAY_COLUMNS], *[F.lit(1.0).alias(c) for c in feat.MARKET_COLUMNS]
+    )
+    a = rng.bit_generator.state
+    first = feat.feature_table(daily_with(5), dates, causal=True)
+    rng.bit_generator.state = a
+    second = feat.feature_table(daily_with(900), dates, causal=True)
+    day = start + dt.timedelta(days=40)
+    r1 = first.where(F.col("report_date") == F.lit(day)).drop("total_purchase", "total_redeem").first()
+    r2 = second.where(F.col("report_date") == F.lit(day)).drop("total_purchase", "total_redeem").first()
+    assert r1 == r2
+    nxt = start + dt.timedelta(days=41)
+    assert first.where(F.col("report_date") == F.lit(nxt)).first() != second.where(F.col("report_date") == F.lit(nxt)).first()
