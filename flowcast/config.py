@@ -11,12 +11,6 @@ import datetime as dt
 from dataclasses import dataclass, field
 
 
-def as_date(value: str | dt.date) -> dt.date:
-    if isinstance(value, dt.date):
-        return value
-    return dt.date.fromisoformat(value)
-
-
 @dataclass(frozen=True)
 class Period:
     """The calendar of one modelling run."""

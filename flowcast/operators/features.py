@@ -128,7 +128,3 @@ def feature_table(
     return wide.select(*keys, *WIDE_COLUMNS)
 
 
-def impute_zero(df: DataFrame, cols) -> DataFrame:
-    """Model inputs as double, NULL as 0."""
-    others = [c for c in df.columns if c not in cols]
-    return df.select(*others, *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in cols])

@@ -253,11 +253,6 @@ def fit_target(
     return tm
 
 
-def ridge_coefficients(tm: TargetModels) -> list[tuple[str, str, float]]:
-    coefs = tm.ridge.coefficients.toArray().tolist()
-    return [(tm.target, "intercept", float(tm.ridge.intercept))] + [(tm.target, f, float(c)) for f, c in zip(tm.features, coefs)]
-
-
 def split_by_date(df: DataFrame, warmup_end: dt.date, valid_start: dt.date) -> DataFrame:
     """Drops the warm-up days and labels each remaining day 'train' or 'valid' by date only."""
     kept = df.where(F.col("report_date") >= date_lit(warmup_end))

@@ -122,5 +122,3 @@ def causal_structure_columns(w: WindowSpec) -> list[Column]:
     return [F.lag(ratio_if_positive(num, den), 1).over(w).alias(name) for name, num, den in STRUCTURE_RATIOS]
 
 
-def with_columns(daily: DataFrame, keys: tuple[str, ...], cols: list[Column]) -> DataFrame:
-    return daily.select(*keys, "report_date", *cols)

@@ -268,12 +268,6 @@ def future_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     return future_calendar_op(spark, inp.holidays(), p.forecast_start, p.horizon, inp.settings.features.paydays)
 
 
-def calendar_features_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    inp = Inputs(spark, data_dir)
-    p = inp.period
-    return calendar_features(date_spine(spark, p.start, p.spine_end), inp.settings.features.paydays)
-
-
 def forecast_step_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 45 history-based features of the first forecast day, one row per feature."""
     state = history_state(spark, data_dir)
