@@ -1,11 +1,12 @@
 """The stored current ledger, kept up to date by key-wise upserts.
 
-The table is partitioned by report month. Incoming rows are staged in the
+The table is partitioned by report day. Incoming rows are staged in the
 shared folder first (one fixed staging path, replaced by the next batch).
-An upsert touches only the months present in the incoming rows: it reads those partitions, keeps the winning
-version per (user, day) among stored and incoming rows, stages the result in
-the shared folder and then replaces exactly those partitions (dynamic
-partition overwrite). Version choice is a ``max`` over (loaded_at, raw
+An upsert touches only the days present in the incoming rows (mostly the
+previous day, plus the days of late rows): it reads those partitions, keeps
+the winning version per (user, day) among stored and incoming rows, stages
+the result and then replaces exactly those partitions (dynamic partition
+overwrite). Version choice is a ``max`` over (loaded_at, raw
 values), so applying the same rows twice, in any batch split or order,
 gives the same table: a batch replayed after a restart changes nothing.
 
@@ -31,12 +32,12 @@ from flowcast.sources.store import Store
 LEDGER_TABLE = "current_ledger"
 QUARANTINE_TABLE = "ledger_quarantine_log"
 DAILY_TABLE = "daily_by_date"
-PARTITION = "report_month"
+PARTITION = "day_key"
 
 
-def month_key(date: Column) -> Column:
-    """Partition value of a day: ``m`` and the year and month (text, never inferred as a date)."""
-    return F.date_format(date, "'m'yyyyMM")
+def day_key(date: Column) -> Column:
+    """Partition value of a report day: ``d`` and ``yyyyMMdd`` (text, never inferred as a date)."""
+    return F.date_format(date, "'d'yyyyMMdd")
 
 
 def _null_mask() -> Column:
@@ -62,7 +63,7 @@ def _winners(rows: DataFrame) -> DataFrame:
     latest = F.max(F.struct("loaded_at", *rest)).alias("v")
     best = rows.groupBy("user_id", "report_date").agg(latest).select("user_id", "report_date", *[F.col(f"v.{c}").alias(c) for c in rest], F.col("v.loaded_at").alias("loaded_at"))
     return fill_money_defaults(best.select("*", _null_mask())).select(
-        *LEDGER_COLUMNS, "null_mask", month_key(F.col("report_date")).alias(PARTITION)
+        *LEDGER_COLUMNS, "null_mask", day_key(F.col("report_date")).alias(PARTITION)
     )
 
 
@@ -81,7 +82,7 @@ class LedgerStore:
         return self.store.read_partitioned(LEDGER_TABLE).select(*LEDGER_COLUMNS)
 
     def upsert(self, raw_rows: DataFrame, tag: str | None = None) -> DataFrame:
-        """Merges raw ledger rows; returns the valid incoming (user, day, month) keys.
+        """Merges raw ledger rows; returns the valid incoming (user, day) keys.
 
         Invalid dates are appended to the quarantine log under ``tag`` (one
         partition per tag, replaced on replay, so a replayed batch is not
@@ -92,11 +93,11 @@ class LedgerStore:
         self.store.overwrite_partitions(q, QUARANTINE_TABLE, ("batch",))
         incoming = valid_ledger_rows(raw_rows)
         staged_in = self.store.stage(incoming, "incoming")
-        months = [r[0] for r in staged_in.select(month_key(F.col("report_date"))).distinct().collect()]
-        if not months:
+        touched = [r[0] for r in staged_in.select(day_key(F.col("report_date"))).distinct().collect()]
+        if not touched:
             return staged_in.select("user_id", "report_date")
         if self.exists():
-            stored = self.store.read_partitioned(LEDGER_TABLE).where(F.col(PARTITION).isin(months))
+            stored = self.store.read_partitioned(LEDGER_TABLE).where(F.col(PARTITION).isin(touched))
             rows = _raw_values(stored).unionByName(staged_in)
         else:
             rows = staged_in
@@ -116,8 +117,8 @@ class LedgerStore:
     # daily table, partitioned by day so a refresh rewrites only changed days
     def daily_for(self, days: list[dt.date], start: dt.date, end: dt.date) -> DataFrame:
         """Daily totals of the given days, recomputed from the stored ledger."""
-        months = sorted({d.strftime("m%Y%m") for d in days})
-        ledger = self.store.read_partitioned(LEDGER_TABLE).where(F.col(PARTITION).isin(months)).select(*LEDGER_COLUMNS)
+        touched = sorted({d.strftime("d%Y%m%d") for d in days})
+        ledger = self.store.read_partitioned(LEDGER_TABLE).where(F.col(PARTITION).isin(touched)).select(*LEDGER_COLUMNS)
         dense = daily_totals(ledger, start, end)
         return dense.where(F.col("report_date").isin(days))
 
