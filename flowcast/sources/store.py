@@ -19,20 +19,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder for stored tables and checkpoints."""
+    """The shared folder for stored tables and checkpoints.
+
+    The ``spark.checkpoint.dir`` setting itself is used, not the per-context
+    subfolder Spark creates under it for RDD checkpoints, so stored tables
+    keep their place across sessions and a rerun replaces them.
+    """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
-        if root:
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    if root:
+        if not sc.getCheckpointDir():
             sc.setCheckpointDir(root)
-    if not root:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-        root = tempfile.mkdtemp(prefix="flowcast-")
-        sc.setCheckpointDir(root)
-        root = sc.getCheckpointDir() or root
-    return root.rstrip("/")
+        return root.rstrip("/")
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+    local = tempfile.mkdtemp(prefix="flowcast-")
+    sc.setCheckpointDir(local)
+    return (sc.getCheckpointDir() or local).rstrip("/")
 
 
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
