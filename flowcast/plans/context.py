@@ -38,12 +38,25 @@ class Inputs:
         return feeds.read_feed(self.spark, self.data_dir, name)
 
     # cleaned tables
+    def stored_ledger(self) -> DataFrame | None:
+        """The ledger the ingest job stored, while the raw feed is unchanged since."""
+        try:
+            source = feeds.fingerprint(self.spark, self.data_dir, "ledger")
+        except Exception:
+            return None
+        return self.store().read_fresh("ledger", source)
+
     def current_ledger(self) -> DataFrame:
-        return ingest.current_ledger(self.raw("ledger"))
+        """The current ledger: the stored ingest output when fresh, else derived from the raw feed."""
+        stored = self.stored_ledger()
+        return stored if stored is not None else ingest.current_ledger(self.raw("ledger"))
 
     def span_ledger(self) -> DataFrame:
         """Current ledger rows of the modelling span; the span filter reaches the scan."""
         p = self.period
+        stored = self.stored_ledger()
+        if stored is not None:
+            return ingest.in_span(stored, p.start, p.cutoff)
         raw = ingest.raw_day_between(self.raw("ledger"), p.start, p.cutoff)
         return ingest.in_span(ingest.current_ledger(raw), p.start, p.cutoff)
 

@@ -25,7 +25,13 @@ def ingest_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = inp.raw("ledger")
     store = inp.store()
     store.write(ops.ledger_quarantine(raw), "ledger_quarantine")
-    return store.write(ops.current_ledger(raw), "ledger")
+    return store_ledger(store, raw, feeds.fingerprint(spark, data_dir, "ledger"))
+
+
+def store_ledger(store, raw: DataFrame, source: str) -> DataFrame:
+    """Writes the current ledger, each file sorted by day so day filters skip row groups."""
+    current = ops.current_ledger(raw).sortWithinPartitions("report_date")
+    return store.write(current, "ledger", source=source)
 
 
 def ledger_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +90,8 @@ def ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     if present["ledger"] is not None:
         raw = present["ledger"]
         store.write(ops.ledger_quarantine(raw), "ledger_quarantine")
-        rows.append(_report_row(spark, "ledger", store.write(ops.current_ledger(raw), "ledger"), "report_date", "user_id"))
+        stored = store_ledger(store, raw, feeds.fingerprint(spark, data_dir, "ledger"))
+        rows.append(_report_row(spark, "ledger", stored, "report_date", "user_id"))
     if present["profiles"] is not None:
         rows.append(_report_row(spark, "profiles", store.write(ops.stored_profiles(present["profiles"]), "profiles"), None, "user_id"))
     if present["fund_yields"] is not None:

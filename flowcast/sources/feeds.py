@@ -6,6 +6,8 @@ delimited form of the same feed). Readers always pass an explicit schema.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,6 +71,23 @@ def read_holidays(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_feed(spark, data_dir, "holidays")
 
 
+def fingerprint(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet") -> str:
+    """Identity of a feed's files: a hash of their paths, sizes and modification times.
+
+    Listed through the ``binaryFile`` source with only its metadata columns
+    selected, so no file content is read.
+    """
+    files = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .load(feed_path(data_dir, name, fmt))
+        .select("path", "length", "modificationTime")
+        .collect()
+    )
+    listing = "|".join(sorted(f"{r.path}:{r.length}:{r.modificationTime}" for r in files))
+    return hashlib.sha1(listing.encode()).hexdigest()
+
+
 def try_read_feed(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet") -> DataFrame | None:
     """The feed, or None when its file does not exist."""
     try:

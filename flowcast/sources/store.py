@@ -82,22 +82,41 @@ class Store:
     def path(self, table: str) -> str:
         return f"{self.location}/{table}"
 
-    def write(self, df: DataFrame, table: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    def write(self, df: DataFrame, table: str, partition_by: tuple[str, ...] = (), source: str = "") -> DataFrame:
+        """Writes a new version of ``table`` and makes it current.
+
+        ``source`` identifies the inputs the table was made from (see
+        ``feeds.fingerprint``); ``read_fresh`` returns the table only while
+        its inputs are unchanged.
+        """
         version = f"v{time.time_ns()}-{uuid.uuid4().hex[:8]}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(f"{self.path(table)}/{version}")
-        pointer = self.spark.createDataFrame([(version,)], "version string").coalesce(1)
-        pointer.write.mode("overwrite").text(f"{self.path(table)}/{self.POINTER}")
+        pointer = self.spark.createDataFrame([(version, source)], "version string, source string").coalesce(1)
+        pointer.write.mode("overwrite").json(f"{self.path(table)}/{self.POINTER}")
         return self.spark.read.parquet(f"{self.path(table)}/{version}")
 
+    def _pointer(self, table: str):
+        return self.spark.read.schema("version string, source string").json(f"{self.path(table)}/{self.POINTER}").first()
+
     def current_version(self, table: str) -> str:
-        return self.spark.read.text(f"{self.path(table)}/{self.POINTER}").first()[0]
+        return self._pointer(table)["version"]
 
     def read(self, table: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.path(table)}/{self.current_version(table)}")
 
+    def read_fresh(self, table: str, source: str) -> DataFrame | None:
+        """The current version of ``table`` if it was made from ``source``, else None."""
+        try:
+            pointer = self._pointer(table)
+        except Exception:
+            return None
+        if pointer is None or not source or pointer["source"] != source:
+            return None
+        return self.spark.read.parquet(f"{self.path(table)}/{pointer['version']}")
+
     def exists(self, table: str) -> bool:
         try:
             self.current_version(table)
