@@ -67,12 +67,24 @@ def _winners(rows: DataFrame) -> DataFrame:
     )
 
 
+def clustered(df: DataFrame, buckets_per_day: int) -> DataFrame:
+    """Rows hashed by (day, user bucket) before a write partitioned by day.
+
+    Each day is then written by ``buckets_per_day`` tasks, one file each,
+    instead of a small file from every task. Choose the bucket count so a
+    day's rows divided by it make files of a good size (1 for small data).
+    """
+    bucket = F.pmod(F.xxhash64("user_id"), F.lit(buckets_per_day))
+    return df.repartition(F.col(PARTITION), bucket)
+
+
 class LedgerStore:
     """The stored current ledger, its quarantine and its daily table under one ``Store``."""
 
-    def __init__(self, store: Store):
+    def __init__(self, store: Store, buckets_per_day: int = 1):
         self.store = store
         self.spark = store.spark
+        self.buckets_per_day = buckets_per_day
 
     def exists(self) -> bool:
         return self.store.has_partitioned(LEDGER_TABLE)
@@ -102,14 +114,14 @@ class LedgerStore:
         else:
             rows = staged_in
         merged = self.store.stage(_winners(rows), "merged")
-        self.store.overwrite_partitions(merged, LEDGER_TABLE, (PARTITION,))
+        self.store.overwrite_partitions(clustered(merged, self.buckets_per_day), LEDGER_TABLE, (PARTITION,))
         return staged_in.select("user_id", "report_date")
 
     def load(self, raw: DataFrame, tag: str = "initial") -> None:
         """Replaces the stored ledger with the current version of ``raw``."""
         q = ledger_quarantine(raw).withColumn("batch", F.lit(tag))
         self.store.replace_partitioned(q, QUARANTINE_TABLE, ("batch",))
-        self.store.replace_partitioned(_winners(valid_ledger_rows(raw)), LEDGER_TABLE, (PARTITION,))
+        self.store.replace_partitioned(clustered(_winners(valid_ledger_rows(raw)), self.buckets_per_day), LEDGER_TABLE, (PARTITION,))
 
     def quarantine(self) -> DataFrame:
         return self.store.read_partitioned(QUARANTINE_TABLE).select("user_id", "report_date", "loaded_at", "reason")
@@ -123,10 +135,11 @@ class LedgerStore:
         return dense.where(F.col("report_date").isin(days))
 
     def write_daily(self, daily: DataFrame, full: bool = False) -> None:
+        # One row per day: gathered into one task, one file per day.
         if full:
-            self.store.replace_partitioned(daily, DAILY_TABLE, ("report_date",))
+            self.store.replace_partitioned(daily.coalesce(1), DAILY_TABLE, ("report_date",))
         else:
-            self.store.overwrite_partitions(daily, DAILY_TABLE, ("report_date",))
+            self.store.overwrite_partitions(daily.coalesce(1), DAILY_TABLE, ("report_date",))
 
     def daily(self) -> DataFrame:
         return self.store.read_partitioned(DAILY_TABLE).select(*DAILY_COLUMNS)
