@@ -118,6 +118,19 @@ def fit_ridge(train_z: DataFrame, label: str, alpha: float = RIDGE_ALPHA, n_rows
     return lr.fit(train_z.withColumn(label, F.col(label).cast("double")))
 
 
+def raw_scale_coefficients(model: LinearRegressionModel, stats: dict[str, tuple[float, float]]) -> dict[str, float]:
+    """A model fitted on z-scores, rewritten as weights of the raw features plus an intercept.
+
+    ``b0 + sum b_j (x_j - m_j) / s_j`` equals ``(b0 - sum b_j m_j / s_j) + sum (b_j / s_j) x_j``,
+    so the model can be evaluated inside any expression of the raw values.
+    """
+    coefs = model.coefficients.toArray().tolist()
+    names = list(stats)
+    raw = {f: c / stats[f][1] for f, c in zip(names, coefs)}
+    raw["intercept"] = float(model.intercept) - sum(c * stats[f][0] / stats[f][1] for f, c in zip(names, coefs))
+    return raw
+
+
 def boosted(preset: BoostPreset, label: str, rounds: int, weight_col: str | None = None) -> GBTRegressor:
     gbt = GBTRegressor(
         featuresCol="x",

@@ -312,10 +312,7 @@ def history_ridge(labelled: DataFrame, spec, alpha: float = M.RIDGE_ALPHA) -> di
         fs = [f for f in feat.target_features(t) if f in hist_features]
         stats = M.standardization_stats(labelled, fs)
         model = M.fit_ridge(M.standardized(labelled, stats).withColumn(label, F.col(label).cast("double")), label, alpha)
-        coefs = model.coefficients.toArray().tolist()
-        raw = {f: c / stats[f][1] for f, c in zip(fs, coefs)}
-        raw["intercept"] = float(model.intercept) - sum(c * stats[f][0] / stats[f][1] for f, c in zip(fs, coefs))
-        coefficients[t] = raw
+        coefficients[t] = M.raw_scale_coefficients(model, stats)
     return coefficients
 
 
@@ -379,3 +376,32 @@ def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     names = {m: (f"purchase_{m}", f"redeem_{m}") for m in BLEND_MODELS + ("blend",)}
     return sc.model_scores(blended, names, inp.settings.score)
+
+
+def city_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Honest accuracy of one global model per target for every city series.
+
+    A ridge model on the causal history features of all cities is fitted on
+    the days before the validation month; each city's month is then forecast
+    recursively from the day before it (all cities in one projection) and
+    scored against that city's actual totals.
+    """
+    inp = Inputs(spark, data_dir)
+    p = inp.period
+    spec = inp.settings.features
+    keys = ("city",)
+    daily = reliable_checkpoint(city_daily_full(inp))
+    wide = reliable_checkpoint(feat.feature_table(daily, date_level_table(inp), keys, spec, causal=True))
+    train = M.split_by_date(wide, p.warmup_end, p.valid_start).where(F.col("split") == "train")
+    coefficients = history_ridge(train, spec)
+    cutoff = p.valid_start - dt.timedelta(days=1)
+    horizon = (p.cutoff - p.valid_start).days + 1
+    state = fc.history_state(daily, cutoff, spec.history_depth, keys)
+    forecast = fc.linear_forecast(state, coefficients, p.valid_start, horizon, keys, spec).alias("f")
+    actual = sc.validation_rows(daily, p.valid_start, p.cutoff).alias("a")
+    on = F.col("a.city").eqNullSafe(F.col("f.city")) & (F.col("a.report_date") == F.col("f.report_date"))
+    joined = actual.join(forecast, on, "left").select(
+        F.col("a.city").alias("city"), "a.total_purchase", "a.total_redeem", F.col("f.purchase").alias("purchase"), F.col("f.redeem").alias("redeem")
+    )
+    scores = sc.model_scores(joined, {"ridge": ("purchase", "redeem")}, inp.settings.score, keys=keys)
+    return scores.select("city", "purchase_score", "redeem_score", "total_score")

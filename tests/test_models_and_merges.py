@@ -109,3 +109,13 @@ def test_export_has_bom_header_and_date_order(spark, tmp_path):
     raw = open(files[0], "rb").read()
     assert raw.startswith(b"\xef\xbb\xbfreport_date,purchase,redeem")
     assert raw.decode("utf-8-sig").splitlines()[1:] == ["20140901,4,2", "20140902,2,1"]
+
+
+def test_raw_scale_coefficients_reproduce_the_model(spark):
+    df, cols, x, _ = _xy(spark)
+    stats = M.standardization_stats(df, cols)
+    model = M.fit_ridge(M.standardized(df, stats), "y")
+    want = [r.prediction for r in model.transform(M.standardized(df, stats)).select("prediction").collect()]
+    raw = M.raw_scale_coefficients(model, stats)
+    got = raw["intercept"] + x @ np.array([raw[c] for c in cols])
+    assert np.allclose(got, want, rtol=1e-9, atol=1e-9)
