@@ -1,8 +1,8 @@
 """Dates and constants of the modelling period.
 
-Every operator takes these as parameters; ``DEFAULT`` holds the values of the
-original single-series job (a fund ledger from 2013-07-01 to 2014-08-31 and a
-30-day forecast of September 2014).
+Every operator takes these as parameters; ``DEFAULT`` holds the standard
+run: a fund ledger from 2013-07-01 to 2014-08-31, a validation month of
+August 2014 and a 30-day forecast of September 2014.
 """
 
 from __future__ import annotations
