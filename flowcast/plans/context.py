@@ -37,6 +37,13 @@ class Inputs:
     def raw(self, name: str) -> DataFrame:
         return feeds.read_feed(self.spark, self.data_dir, name)
 
+    def fingerprint(self, names: tuple[str, ...]) -> str:
+        """Combined identity of several feeds' files ("" when one cannot be listed)."""
+        try:
+            return "+".join(feeds.fingerprint(self.spark, self.data_dir, n) for n in names)
+        except Exception:
+            return ""
+
     # cleaned tables
     def stored_ledger(self) -> DataFrame | None:
         """The ledger the ingest job stored, while the raw feed is unchanged since."""

@@ -98,10 +98,20 @@ def wide_table(inp: Inputs, daily: DataFrame | None = None, causal: bool = False
     return feat.feature_table(daily, date_level_table(inp), (), inp.settings.features, causal)
 
 
+FEATURE_FEEDS = ("ledger", "holidays", "fund_yields", "interbank_rates")
+
+
 def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored 80-column daily training table."""
     inp = Inputs(spark, data_dir)
-    return inp.store().write(wide_table(inp), "features")
+    return inp.store().write(wide_table(inp), "features", source=inp.fingerprint(FEATURE_FEEDS))
+
+
+def stored_features(inp: Inputs) -> DataFrame:
+    """The stored feature table if it was built from the current feeds; otherwise it is rebuilt."""
+    source = inp.fingerprint(FEATURE_FEEDS)
+    stored = inp.store().read_fresh("features", source)
+    return stored if stored is not None else inp.store().write(wide_table(inp), "features", source=source)
 
 
 def audit(features: DataFrame) -> DataFrame:
@@ -117,19 +127,14 @@ def audit(features: DataFrame) -> DataFrame:
 
 def feature_preview(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """The earliest ``n`` days of the stored feature table: date, labels, first lags and day flags."""
-    inp = Inputs(spark, data_dir)
-    store = inp.store()
-    stored = store.read("features") if store.exists("features") else store.write(wide_table(inp), "features")
+    stored = stored_features(Inputs(spark, data_dir))
     cols = ["report_date", "total_purchase", "total_redeem", "purchase_lag_1", "redeem_lag_1", "is_weekend", "is_holiday"]
     return stored.select(*cols).orderBy("report_date").limit(n)
 
 
 def feature_table_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Audit of the stored feature table (built first when the store lacks it)."""
-    inp = Inputs(spark, data_dir)
-    store = inp.store()
-    stored = store.read("features") if store.exists("features") else store.write(wide_table(inp), "features")
-    return audit(stored)
+    """Audit of the stored feature table (rebuilt first when missing or made from other feeds)."""
+    return audit(stored_features(Inputs(spark, data_dir)))
 
 
 def feature_job(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
@@ -170,4 +175,4 @@ def feature_job(spark: SparkSession, data_dir: str, store: Store | None = None)
         .join(stored["trend_features"], "report_date")
     )
     wide = per_series.join(F.broadcast(date_level), "report_date").select(*feat.WIDE_COLUMNS)
-    return audit(store.write(wide, "features"))
+    return audit(store.write(wide, "features", source=inp.fingerprint(FEATURE_FEEDS)))
