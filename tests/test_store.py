@@ -38,3 +38,17 @@ def test_reports_use_the_stored_ledger_only_while_the_feed_is_unchanged(spark, t
     _ledger(spark, folder, "25")
     assert inp.stored_ledger() is None
     assert reports.monthly_totals(spark, folder).first().total_purchase == Decimal("25.00")
+
+
+def test_ingest_job_skips_a_missing_feed(spark, sf0001, tmp_path, capsys):
+    import shutil
+
+    folder = tmp_path / "feeds"
+    folder.mkdir()
+    for name in ("ledger", "profiles", "interbank_rates", "holidays"):
+        shutil.copy(f"{sf0001}/{name}.parquet", folder / f"{name}.parquet")
+    report = {r.table_name: r for r in ingest.ingest_job(spark, str(folder)).collect()}
+    assert set(report) == {"ledger", "profiles", "interbank_rates", "spine", "holidays"}
+    assert "fund_yields is missing" in capsys.readouterr().out
+    assert report["spine"].stored_rows == 457 and report["profiles"].first_date is None
+    assert report["ledger"].users > 0
