@@ -75,13 +75,14 @@ def feature_standardization(spark: SparkSession, data_dir: str) -> DataFrame:
 def _ridge_models(inp: Inputs):
     labelled = _labelled(inp)
     train = labelled.where(F.col("split") == "train")
-    out = {}
-    for t, label in TARGETS:
+
+    def fit(t: str, label: str):
         fs = feat.target_features(t)
         stats = M.standardization_stats(train, fs)
         z = M.standardized(train, stats).withColumn(label, F.col(label).cast("double"))
-        out[t] = (fs, stats, M.fit_ridge(z, label))
-    return labelled, out
+        return fs, stats, M.fit_ridge(z, label)
+
+    return labelled, in_parallel({t: (lambda t=t, label=label: fit(t, label)) for t, label in TARGETS})
 
 
 def ridge_fit(spark: SparkSession, data_dir: str) -> DataFrame:
