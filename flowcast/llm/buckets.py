@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 from flowcast.llm.staging import staged
@@ -25,3 +29,39 @@ def split_buckets(rows: DataFrame, key: list[str], spread: Column, size: int) ->
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
     )
     return dealt.withColumn("left", F.least("shard", "other")).withColumn("right", F.greatest("shard", "other")).drop("shards", "other")
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], key: list[str], least: int) -> Iterator[pa.Table]:
+    """Tables of at least ``least`` rows, but for the last, that end where a group ends. The input is sorted by ``key``."""
+    held: list[pa.Table] = []
+    for batch in batches:
+        held.append(pa.Table.from_batches([batch]))
+        if sum(map(len, held)) < least:
+            continue
+        table = pa.concat_tables(held).combine_chunks()
+        columns = [table.column(k).to_numpy() for k in key]
+        last = np.logical_and.reduce([c == c[-1] for c in columns])
+        end = len(table) - int(np.argmin(last[::-1])) if not last.all() else 0
+        if end:
+            yield table.slice(0, end)
+        held = [table.slice(end)]
+    if held and sum(map(len, held)):
+        yield pa.concat_tables(held).combine_chunks()
+
+
+def unite(parent: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+    """Unites the sets of the linked rows ``a`` and ``b``; ``parent`` names each row's smallest known row."""
+    while len(a):
+        a, b = parent[a], parent[b]
+        differ = a != b
+        a, b = a[differ], b[differ]
+        if not len(a):
+            return
+        pairs = np.unique(np.maximum(a, b) * len(parent) + np.minimum(a, b))
+        a, b = pairs // len(parent), pairs % len(parent)
+        np.minimum.at(parent, a, b)
+        while True:
+            above = parent[parent]
+            if np.array_equal(above, parent):
+                break
+            parent[:] = above

@@ -19,6 +19,8 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
+from flowcast.llm.words import WordIndex
+
 #: Sequences of a step hold this many tokens together, whatever their context size.
 STEP_TOKENS = 65536
 #: Documents that wait to be packed together, and bytes of text that are tokenized together.
@@ -39,28 +41,22 @@ class WordIds:
         self._forget()
 
     def _forget(self) -> None:
-        self.words = pa.array([], pa.string())
+        self.index = WordIndex()
         self.ids = np.empty(0, "<u4")
         self.lengths = np.empty(0, np.int64)
 
     def rows(self, words: pa.StringArray) -> np.ndarray:
         """The place of each word in ``lengths``; its ids are at the same place of ``ids``."""
-        if len(self.words) > self.most:
+        if len(self.index.words) > self.most:
             self._forget()
         coded = pc.dictionary_encode(words)
-        known = pc.index_in(coded.dictionary, value_set=self.words)
-        new = coded.dictionary.filter(pc.is_null(known))
+        places, new = self.index.places(coded.dictionary)
         if len(new):
             encoded = [x.ids for x in self.tokenizer.encode_batch(new.to_pylist(), add_special_tokens=False)]
             lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
             self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(encoded), "<u4", int(lengths.sum()))])
             self.lengths = np.concatenate([self.lengths, lengths])
-            self.words = pa.concat_arrays([self.words, new])
-            known = known.to_numpy(zero_copy_only=False).copy()
-            known[np.isnan(known)] = np.arange(len(self.words) - len(new), len(self.words))
-        else:
-            known = known.to_numpy(zero_copy_only=False)
-        return known.astype(np.int64)[coded.indices.to_numpy(zero_copy_only=False)]
+        return places[coded.indices.to_numpy(zero_copy_only=False)]
 
 
 def words_apart(texts: pa.StringArray) -> pa.StringArray:

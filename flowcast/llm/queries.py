@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from flowcast.llm import exact_dedup, mixing, packing, quality, simhash
+from flowcast.llm import exact_dedup, html_text, language_model, mixing, packing, quality, sharding, simhash, vectors
 from flowcast.llm.staging import staged
 
 
@@ -51,3 +51,24 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return pieces.withColumn("ids_crc32", F.crc32("ids")).select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "context", "step"
     )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return html_text.extract_text(_table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents in forty even shards, equal texts together."""
+    placed = sharding.assign_shards(_table(spark, data_dir, "documents"), shards=40)
+    return placed.select("doc_id", "size", "text_crc32", "law", "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "link")
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links between vectors of one label at a cosine of 0.98 or more, and the groups that they make."""
+    return vectors.linked_vectors(_table(spark, data_dir, "embeddings"), cosine=0.98)
+
+
+def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability of every document under a model learned from six sevenths of them."""
+    return language_model.score_texts(_table(spark, data_dir, "documents"))

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 from xxhash import xxh64_intdigest
 
-from flowcast.llm.buckets import split_buckets
+from flowcast.llm.buckets import split_buckets, unite, whole_groups
 from flowcast.llm.components import components
 from flowcast.llm.staging import staged
 
@@ -113,24 +113,6 @@ def bk_search(bits: np.ndarray, child: np.ndarray, queries: np.ndarray, roots: n
 SHARD, QUERIES = 2048, 1024
 
 
-def _join(parent: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
-    """Unites the sets of the linked rows ``a`` and ``b``; ``parent`` names each row's smallest known row."""
-    while len(a):
-        a, b = parent[a], parent[b]
-        differ = a != b
-        a, b = a[differ], b[differ]
-        if not len(a):
-            return
-        pairs = np.unique(np.maximum(a, b) * len(parent) + np.minimum(a, b))
-        a, b = pairs // len(parent), pairs % len(parent)
-        np.minimum.at(parent, a, b)
-        while True:
-            above = parent[parent]
-            if np.array_equal(above, parent):
-                break
-            parent[:] = above
-
-
 def linked_rows(bits: np.ndarray, group: np.ndarray, side: np.ndarray, radius: int) -> np.ndarray:
     """The first row that each row is connected to by links within its group.
 
@@ -149,28 +131,10 @@ def linked_rows(bits: np.ndarray, group: np.ndarray, side: np.ndarray, radius: i
     for at in range(0, len(asking), QUERIES):
         rows = asking[at : at + QUERIES]
         q, node = bk_search(bits[in_tree], child, bits[rows], root[at : at + QUERIES], radius)
-        _join(parent, rows[q], in_tree[node])
+        unite(parent, rows[q], in_tree[node])
     return parent
 
 
-def _whole_groups(batches: Iterator[pa.RecordBatch], key: list[str], least: int) -> Iterator[pa.Table]:
-    """Tables of at least ``least`` rows, but for the last, that end where a group ends. The input is sorted by ``key``."""
-    held: list[pa.Table] = []
-    for batch in batches:
-        held.append(pa.Table.from_batches([batch]))
-        if sum(map(len, held)) < least:
-            continue
-        table = pa.concat_tables(held).combine_chunks()
-        columns = [table.column(k).to_numpy() for k in key]
-        last = np.logical_and.reduce([c == c[-1] for c in columns])
-        end = len(table) - int(np.argmin(last[::-1])) if not last.all() else 0
-        if end:
-            yield table.slice(0, end)
-        held = [table.slice(end)]
-    if held and sum(map(len, held)):
-        yield pa.concat_tables(held).combine_chunks()
-
-
 GROUP = ["mask", "value", "left", "right"]
 
 
@@ -187,7 +151,7 @@ def links_within(points: DataFrame, radius: int) -> DataFrame:
     dealt = split_buckets(rows, ["mask", "value"], F.xxhash64("bits"), SHARD)
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _whole_groups(batches, GROUP, 50_000):
+        for table in whole_groups(batches, GROUP, 50_000):
             node, bits, shard, *key = (table.column(c).to_numpy() for c in ["node", "bits", "shard", *GROUP])
             starts = np.logical_or.reduce([np.diff(k, prepend=k[:1]) != 0 for k in key])
             group = np.cumsum(starts)
