@@ -24,7 +24,7 @@ from flowcast.llm.words import WordIndex
 #: Sequences of a step hold this many tokens together, whatever their context size.
 STEP_TOKENS = 65536
 #: Documents that wait to be packed together, and bytes of text that are tokenized together.
-POOL, SLICE = 2048, 16 << 20
+POOL, SLICE = 2048, 8 << 20
 
 PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, context int, step bigint, ids binary"
 
