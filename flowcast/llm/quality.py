@@ -113,7 +113,7 @@ def fit_labellers(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100) -
     for _ in range(rounds):
         weight = classes * counts[:, None] + 1e-9
         votes = np.stack([np.stack([np.bincount(rule, w, minlength=3) for w in weight.T]) for rule in patterns.T])
-        votes += 1e-2
+        votes = votes + 1e-2
         votes[:, :, SILENT] = 0
         votes /= votes.sum(axis=2, keepdims=True)
         votes[:, :, SILENT] = 1
