@@ -49,17 +49,14 @@ def latest_version(rows: DataFrame, key: tuple[str, ...] = ("user_id", "report_d
     """Keeps, per key, the row with the latest ``loaded_at``.
 
     Ties on ``loaded_at`` go to the row that is greatest comparing the other
-    columns in table order, NULL lowest; exact copies collapse. The key is
-    nearly unique, so a map-side partial aggregate would sort every row only
-    to save a few: the rows are hashed once on the key and ranked with one
-    sort per partition instead. A key delivered many times costs one row per
-    delivery in its task, never more.
+    columns in table order, NULL lowest; exact copies collapse. Each task first
+    keeps its own latest row per key, so a key that is delivered very often
+    sends one row per task to the shuffle.
     """
     rest = [c for c in rows.columns if c not in key and c != "loaded_at"]
     order = [F.col("loaded_at").desc()] + [F.col(c).desc_nulls_last() for c in rest]
     w = Window.partitionBy(*key).orderBy(*order)
-    hashed = rows.repartition(*key)
-    return hashed.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
+    return rows.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
 def raw_day_between(raw: DataFrame, start, end, col: str = "report_date") -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowcast.functions.dates import date_lit
-from flowcast.plans.parallel import in_parallel
+from flowcast.parallel import in_parallel
 
 RIDGE_ALPHA = 100.0
 

@@ -23,8 +23,8 @@ WIDE = DecimalType(30, 2)
 
 def ledger_key_violations(raw: DataFrame) -> DataFrame:
     """(user, day) keys delivered more than once, with their number of distinct money versions."""
-    # One shuffle by key: both aggregations below are clustered on it.
-    rows = with_parsed_date(raw).where(F.col("day").isNotNull()).repartition("user_id", "day")
+    # Copies are counted before any shuffle, so a key that is delivered very often stays spread over its versions.
+    rows = with_parsed_date(raw).where(F.col("day").isNotNull())
     per_version = rows.groupBy("user_id", "day", *MONEY_COLUMNS).agg(
         F.count(F.lit(1)).alias("n"), F.min("loaded_at").alias("lo"), F.max("loaded_at").alias("hi")
     )
@@ -43,7 +43,7 @@ def ledger_key_violations(raw: DataFrame) -> DataFrame:
 
 def profile_key_violations(raw: DataFrame) -> DataFrame:
     """Users with two or more profile rows; conflicting when the rows differ."""
-    per_version = raw.repartition("user_id").groupBy("user_id", "sex", "city", "zodiac").agg(F.count(F.lit(1)).alias("n"))
+    per_version = raw.groupBy("user_id", "sex", "city", "zodiac").agg(F.count(F.lit(1)).alias("n"))
     return (
         per_version.groupBy("user_id")
         .agg(F.sum("n").cast("long").alias("raw_rows"), F.count(F.lit(1)).alias("versions"))

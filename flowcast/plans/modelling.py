@@ -29,7 +29,7 @@ from flowcast.plans.features import date_level_table, wide_table
 from flowcast.sources.export import write_forecast_csv
 from flowcast.sources.schemas import DAILY_SUM_COLUMNS
 from flowcast.sources.store import Store, reliable_checkpoint
-from flowcast.plans.parallel import in_parallel
+from flowcast.parallel import in_parallel
 
 QUERY_BUDGET = M.RoundBudget(max_rounds=8, patience=100)
 BLEND_MODELS = ("boosted_a", "boosted_b", "ridge")

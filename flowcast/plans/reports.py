@@ -20,7 +20,7 @@ from flowcast.operators.asof import market_features
 from flowcast.operators.daily import daily_aggregates, densify
 from flowcast.operators.dates import calendar_features, future_calendar as future_calendar_op
 from flowcast.operators.features import MARKET_COLUMNS
-from flowcast.operators.ingest import current_ledger, stored_profiles
+from flowcast.operators.ingest import current_ledger, raw_day_between, stored_profiles, with_parsed_date
 from flowcast.plans.context import Inputs
 from flowcast.sources.calendar import date_spine
 from flowcast.sources.schemas import MARKET_FEATURE_RATES, MARKET_FEATURE_YIELDS, RATE_COLUMNS, YIELD_COLUMNS
@@ -94,7 +94,11 @@ def sign_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summaries.approx_daily_users(Inputs(spark, data_dir).span_ledger())
+    """Distinct users per day from every delivered row: repeated and restated rows name the same user, so no version is chosen."""
+    inp = Inputs(spark, data_dir)
+    p = inp.period
+    delivered = with_parsed_date(raw_day_between(inp.raw("ledger"), p.start, p.cutoff)).where(F.col("day").isNotNull())
+    return summaries.approx_daily_users(delivered.select("user_id", F.col("day").alias("report_date")))
 
 
 def approx_city_users(spark: SparkSession, data_dir: str) -> DataFrame:

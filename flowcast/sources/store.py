@@ -15,6 +15,7 @@ import tempfile
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -54,6 +55,16 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     return out
 
 
+def or_missing(read):
+    """The result of ``read``, or None if its path does not exist; any other failure is raised."""
+    try:
+        return read()
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 class Store:
     """A set of stored tables under one folder.
 
@@ -109,20 +120,13 @@ class Store:
 
     def read_fresh(self, table: str, source: str) -> DataFrame | None:
         """The current version of ``table`` if it was made from ``source``, else None."""
-        try:
-            pointer = self._pointer(table)
-        except Exception:
-            return None
+        pointer = or_missing(lambda: self._pointer(table))
         if pointer is None or not source or pointer["source"] != source:
             return None
         return self.spark.read.parquet(f"{self.path(table)}/{pointer['version']}")
 
     def exists(self, table: str) -> bool:
-        try:
-            self.current_version(table)
-            return True
-        except Exception:
-            return False
+        return or_missing(lambda: self._pointer(table)) is not None
 
     def stage(self, df: DataFrame, name: str) -> DataFrame:
         """Writes intermediate rows to a fixed staging path, replacing the last ones.
@@ -132,7 +136,10 @@ class Store:
         """
         path = f"{self.location}/_staging/{name}"
         df.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
+        return self.read_staged(name)
+
+    def read_staged(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.location}/_staging/{name}")
 
     # Tables updated in place, partition by partition.
     def overwrite_partitions(self, df: DataFrame, table: str, partition_by: tuple[str, ...]) -> None:
@@ -152,8 +159,12 @@ class Store:
         return self.spark.read.parquet(self.path(table))
 
     def has_partitioned(self, table: str) -> bool:
-        try:
-            self.spark.read.parquet(self.path(table)).schema
-            return True
-        except Exception:
-            return False
+        return or_missing(lambda: self.spark.read.parquet(self.path(table))) is not None
+
+    # A note names the work that is under way, for whoever comes after a stop.
+    def note(self, name: str, text: str) -> None:
+        self.spark.createDataFrame([(text,)], "text string").coalesce(1).write.mode("overwrite").json(f"{self.location}/_notes/{name}")
+
+    def noted(self, name: str) -> str:
+        row = or_missing(lambda: self.spark.read.schema("text string").json(f"{self.location}/_notes/{name}").first())
+        return (row["text"] or "") if row else ""

@@ -33,6 +33,8 @@ LEDGER_TABLE = "current_ledger"
 QUARANTINE_TABLE = "ledger_quarantine_log"
 DAILY_TABLE = "daily_by_date"
 PARTITION = "day_key"
+#: The staged merge, and the note that it still has to be written.
+MERGED, UNFINISHED = "merged", "unfinished"
 
 
 def day_key(date: Column) -> Column:
@@ -67,24 +69,17 @@ def _winners(rows: DataFrame) -> DataFrame:
     )
 
 
-def clustered(df: DataFrame, buckets_per_day: int) -> DataFrame:
-    """Rows hashed by (day, user bucket) before a write partitioned by day.
-
-    Each day is then written by ``buckets_per_day`` tasks, one file each,
-    instead of a small file from every task. Choose the bucket count so a
-    day's rows divided by it make files of a good size (1 for small data).
-    """
-    bucket = F.pmod(F.xxhash64("user_id"), F.lit(buckets_per_day))
-    return df.repartition(F.col(PARTITION), bucket)
+def clustered(df: DataFrame) -> DataFrame:
+    """Rows of a day together before a write partitioned by day; large days are split over several tasks and files."""
+    return df.hint("rebalance", PARTITION)
 
 
 class LedgerStore:
     """The stored current ledger, its quarantine and its daily table under one ``Store``."""
 
-    def __init__(self, store: Store, buckets_per_day: int = 1):
+    def __init__(self, store: Store):
         self.store = store
         self.spark = store.spark
-        self.buckets_per_day = buckets_per_day
 
     def exists(self) -> bool:
         return self.store.has_partitioned(LEDGER_TABLE)
@@ -100,6 +95,7 @@ class LedgerStore:
         partition per tag, replaced on replay, so a replayed batch is not
         logged twice).
         """
+        self.finish_merge()
         tag = tag or uuid.uuid4().hex
         q = ledger_quarantine(raw_rows).withColumn("batch", F.lit(tag))
         self.store.overwrite_partitions(q, QUARANTINE_TABLE, ("batch",))
@@ -113,15 +109,28 @@ class LedgerStore:
             rows = _raw_values(stored).unionByName(staged_in)
         else:
             rows = staged_in
-        merged = self.store.stage(_winners(rows), "merged")
-        self.store.overwrite_partitions(clustered(merged, self.buckets_per_day), LEDGER_TABLE, (PARTITION,))
+        self.store.stage(_winners(rows), MERGED)
+        self.store.note(UNFINISHED, MERGED)
+        self.finish_merge()
         return staged_in.select("user_id", "report_date")
 
+    def finish_merge(self) -> None:
+        """Writes the days of a staged merge that was noted but not finished.
+
+        Overwriting a day removes its old rows before the new ones are in
+        place. The staged merge holds all rows of its days, so after a stop
+        in between the next merge first writes them again.
+        """
+        if self.store.noted(UNFINISHED) == MERGED:
+            merged = self.store.read_staged(MERGED)
+            self.store.overwrite_partitions(clustered(merged), LEDGER_TABLE, (PARTITION,))
+            self.store.note(UNFINISHED, "")
+
     def load(self, raw: DataFrame, tag: str = "initial") -> None:
         """Replaces the stored ledger with the current version of ``raw``."""
         q = ledger_quarantine(raw).withColumn("batch", F.lit(tag))
         self.store.replace_partitioned(q, QUARANTINE_TABLE, ("batch",))
-        self.store.replace_partitioned(clustered(_winners(valid_ledger_rows(raw)), self.buckets_per_day), LEDGER_TABLE, (PARTITION,))
+        self.store.replace_partitioned(clustered(_winners(valid_ledger_rows(raw))), LEDGER_TABLE, (PARTITION,))
 
     def quarantine(self) -> DataFrame:
         return self.store.read_partitioned(QUARANTINE_TABLE).select("user_id", "report_date", "loaded_at", "reason")

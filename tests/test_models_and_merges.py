@@ -11,6 +11,8 @@ import os
 from decimal import Decimal
 
 import numpy as np
+import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from flowcast.operators import forecast as fc
@@ -98,6 +100,32 @@ def test_merge_equals_full_ingest_for_any_split_and_is_idempotent(spark, tmp_pat
         assert ledger.quarantine().count() == 1
 
 
+def test_interrupted_merge_is_finished_by_the_next(spark, tmp_path):
+    """The stop is made up: the merge is staged and noted, and a day's old rows are gone, but its new ones aren't there."""
+    raw = _raw_rows(spark)
+    want = sorted(ingest.current_ledger(raw).collect())
+    ledger = LedgerStore(Store(spark, str(tmp_path / "stopped")))
+    ledger.load(raw)
+    staged = spark.read.parquet(ledger.store.path("current_ledger"))
+    ledger.store.stage(staged, "merged")
+    ledger.store.note("unfinished", "merged")
+    day = glob.glob(ledger.store.path("current_ledger") + "/day_key=*")[0]
+    for part in glob.glob(day + "/*"):
+        os.remove(part)
+    ledger.upsert(raw.limit(1), tag="next")
+    assert sorted(ledger.current().collect()) == want
+
+
+def test_failing_read_is_not_taken_for_a_missing_table(spark, tmp_path):
+    store = Store(spark, str(tmp_path / "broken"))
+    assert not store.has_partitioned("t") and not store.exists("t")
+    os.makedirs(store.path("t"))
+    with open(store.path("t") + "/part-0.parquet", "w") as file:
+        file.write("not a table")
+    with pytest.raises(PySparkException):
+        store.has_partitioned("t")
+
+
 def test_export_has_bom_header_and_date_order(spark, tmp_path):
     df = spark.createDataFrame(
         [(dt.date(2014, 9, 2), 2.5, 1.0), (dt.date(2014, 9, 1), 3.5, 2.0)], "report_date date, purchase double, redeem double"
