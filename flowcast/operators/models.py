@@ -53,6 +53,7 @@ class RoundBudget:
 
     max_rounds: int = 2000
     patience: int = 100
+    first_rounds: int = 128  # length of the first fit
 
 
 def standardization_stats(train: DataFrame, features: list[str]) -> dict[str, tuple[float, float]]:
@@ -173,6 +174,26 @@ def best_round(curve: list[float], patience: int) -> int:
     return best_i + 1
 
 
+def fit_with_stopping(preset: BoostPreset, train_x: DataFrame, valid_x: DataFrame, label: str, budget: RoundBudget) -> tuple[GBTRegressionModel, list[float], int]:
+    """The model at its best round, its validation curve up to the stop, and the round.
+
+    MLlib can't stop a fit early, so fits double in length until the best
+    round is old enough. A seed gives the same first trees at any length, so
+    this is what one long fit with early stopping would choose.
+    """
+    n = min(budget.first_rounds, budget.max_rounds)
+    while True:
+        model = boosted(preset, label, n).fit(train_x)
+        curve = validation_curve(model, valid_x, label)
+        best = best_round(curve, budget.patience)
+        if n >= budget.max_rounds or n - best >= budget.patience:
+            break
+        n = min(2 * n, budget.max_rounds)
+    if best < n:
+        model = boosted(preset, label, best).fit(train_x)
+    return model, curve[: best + budget.patience], best
+
+
 def predict_at_round(model: GBTRegressionModel, df: DataFrame, rounds: int, out_col: str) -> DataFrame:
     """Predictions of the first ``rounds`` trees of a boosted model.
 
@@ -236,21 +257,19 @@ def fit_target(
 ) -> TargetModels:
     """Fits ridge and the boosted presets of one target.
 
-    With ``valid``, each boosted model trains ``budget.max_rounds`` rounds and
-    early stopping picks its round count from the validation curve. With
-    ``rounds``, the boosted models train exactly those counts (the refit).
+    With ``valid``, each boosted model trains until its best round is
+    ``budget.patience`` rounds old, and is then fitted with just that many
+    (see ``fit_with_stopping``). With ``rounds``, the boosted models train exactly those counts (the refit).
     """
     stats = standardization_stats(train, features)
     train_v = raw_vector(standardized(train, stats), features).withColumn(label, F.col(label).cast("double")).cache()
     valid_v = raw_vector(standardized(valid, stats), features) if valid is not None else None
 
     def fit_preset(p: BoostPreset):
+        if valid_v is not None:
+            return fit_with_stopping(p, train_v, valid_v, label, budget)
         n = (rounds or {}).get(p.name, budget.max_rounds)
-        model = boosted(p, label, n).fit(train_v)
-        if valid_v is None:
-            return model, None, n
-        curve = validation_curve(model, valid_v, label)
-        return model, curve, best_round(curve, budget.patience)
+        return boosted(p, label, n).fit(train_v), None, n
 
     jobs = {"ridge": lambda: fit_ridge(train_v, label)}
     jobs.update({p.name: (lambda p=p: fit_preset(p)) for p in presets})

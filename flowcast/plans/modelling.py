@@ -2,9 +2,8 @@
 
 Training reads the wide feature table, written once to the shared folder so
 the many MLlib passes read stored rows instead of re-planning the roll-up.
-The registered reports use ``QUERY_BUDGET``, a short boosting budget: MLlib
-runs several jobs per tree, so the library default of 2000 rounds with a
-patience of 100 is for batch runs, not interactive reports.
+Boosted models train until 100 rounds bring no gain, at most 2000. MLlib runs
+several jobs per tree, so a report that fits them takes minutes, not seconds.
 """
 
 from __future__ import annotations
@@ -31,7 +30,7 @@ from flowcast.sources.schemas import DAILY_SUM_COLUMNS
 from flowcast.sources.store import Store, reliable_checkpoint
 from flowcast.parallel import in_parallel
 
-QUERY_BUDGET = M.RoundBudget(max_rounds=8, patience=100)
+BUDGET = M.RoundBudget()  # up to 2000 rounds, stopping after 100 without gain
 BLEND_MODELS = ("boosted_a", "boosted_b", "ridge")
 
 
@@ -121,7 +120,7 @@ def ridge_r2(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def fit_models(inp: Inputs, budget: M.RoundBudget = QUERY_BUDGET, causal: bool = False, presets=(M.PRESET_A, M.PRESET_B)) -> tuple[DataFrame, dict[str, M.TargetModels]]:
+def fit_models(inp: Inputs, budget: M.RoundBudget = BUDGET, causal: bool = False, presets=(M.PRESET_A, M.PRESET_B)) -> tuple[DataFrame, dict[str, M.TargetModels]]:
     labelled = _labelled(inp, causal)
     train = labelled.where(F.col("split") == "train")
     valid = labelled.where(F.col("split") == "valid")
@@ -174,7 +173,7 @@ def early_stopping_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation error curve of every tree model with the round early stopping keeps."""
     inp = Inputs(spark, data_dir)
     _, models = fit_models(inp)
-    return _curve_rows(spark, models, QUERY_BUDGET.patience)
+    return _curve_rows(spark, models, BUDGET.patience)
 
 
 def _validation_predictions(labelled: DataFrame, models: dict[str, M.TargetModels]) -> DataFrame:
@@ -193,7 +192,7 @@ def choose_blend(labelled: DataFrame, models: dict[str, M.TargetModels], inp: In
     return (best["w1"], best["w2"], best["w3"]), table
 
 
-def refit(labelled: DataFrame, models: dict[str, M.TargetModels], budget: M.RoundBudget = QUERY_BUDGET) -> dict[str, M.TargetModels]:
+def refit(labelled: DataFrame, models: dict[str, M.TargetModels], budget: M.RoundBudget = BUDGET) -> dict[str, M.TargetModels]:
     """All models again on training plus validation days, with the chosen round counts."""
     return in_parallel(
         {t: (lambda t=t, label=label: M.fit_target(labelled, None, t, label, feat.target_features(t), budget, rounds=dict(models[t].rounds))) for t, label in TARGETS}

@@ -12,7 +12,6 @@ from decimal import Decimal
 
 import numpy as np
 import pytest
-from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from flowcast.operators import forecast as fc
@@ -55,6 +54,17 @@ def test_best_round_patience():
     assert M.best_round([1.0], patience=100) == 1
 
 
+def test_fit_stops_before_its_limit(spark):
+    """A step of one feature is learned in few rounds, and validation days with noise stop the fit."""
+    rng = np.random.default_rng(4)
+    rows = [([float(x)], 100.0 + 50.0 * float(x > 0.5) + float(e)) for x, e in zip(rng.random(120), rng.normal(0, 20, 120))]
+    df = M.raw_vector(spark.createDataFrame([(k, x[0], float(y)) for k, (x, y) in enumerate(rows)], "k int, f double, y double"), ["f"]).coalesce(1)
+    budget = M.RoundBudget(max_rounds=200, patience=5, first_rounds=8)
+    preset = M.BoostPreset("quick", max_depth=3, subsampling_rate=1.0, feature_subset="all", step_size=0.5, min_instances_per_node=2)
+    model, curve, best = M.fit_with_stopping(preset, df.where("k < 60"), df.where("k >= 60"), "y", budget)
+    assert len(model.trees) == best < 200 and len(curve) == best + 5 and min(curve) == curve[best - 1]
+
+
 def test_truncated_prediction_equals_shorter_fit(spark):
     df, cols, _, _ = _xy(spark, n=120)
     data = M.raw_vector(df, cols)
@@ -122,7 +132,7 @@ def test_failing_read_is_not_taken_for_a_missing_table(spark, tmp_path):
     os.makedirs(store.path("t"))
     with open(store.path("t") + "/part-0.parquet", "w") as file:
         file.write("not a table")
-    with pytest.raises(PySparkException):
+    with pytest.raises(Exception, match="part-0.parquet"):
         store.has_partitioned("t")
 
 
