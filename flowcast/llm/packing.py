@@ -62,10 +62,11 @@ class WordIds:
 def words_apart(texts: pa.StringArray) -> pa.StringArray:
     """Texts that have the same tokens, with fewer distinct words: in lower case, and without full stops and commas at their ends.
 
-    Texts with combining marks stay as they are, as a mark may join its letter in one case only.
+    Texts with combining marks stay as they are, as a mark may join its letter in one case only. So do those with
+    a dotted capital I, whose lower case ends in such a mark.
     """
     plain = pc.ascii_lower(pc.replace_substring_regex(texts, r"(\pL)([.,])(\s|$)", r"\1 \2\3"))
-    return pc.if_else(pc.match_substring_regex(texts, r"\p{M}"), texts, plain)
+    return pc.if_else(pc.match_substring_regex(texts, r"[\p{M}İ]"), texts, plain)
 
 
 def tokenized(texts: pa.StringArray, vocabulary: WordIds, end: int) -> list[np.ndarray]:
