@@ -33,6 +33,8 @@ for _kind, _signs in ((3, b" \t"), (4, b"\n\r\x0b\x0c"), (5, b".,;:?"), (6, b"'\
 
 #: Hashed features: runs of three kinds of characters, and shares of the text in steps.
 BUCKETS = 1024
+#: Words among which repeated ones are counted.
+STRETCH = 1000
 RULES = ("signs", "letters", "dressed", "repeats", "variety", "capitals", "cells", "shouts")
 GOOD, SILENT, BAD = 0, 1, 2
 
@@ -55,7 +57,8 @@ def describe(text: bytes) -> tuple[list[int], np.ndarray]:
     capitals = float(of_kind[1] / letters) if letters else 0.0
     runs = kinds[np.flatnonzero(np.diff(kinds, prepend=255))].astype(np.uint32) if len(kinds) else np.zeros(0, np.uint32)
     cells = words.count(b"|") / n
-    variety = 1 - len(set(words)) / n if n < 2000 else 1 - len(set(words[:: n // 1000])) / len(words[:: n // 1000])
+    # Any long text repeats most of its words, so distinct words are counted in stretches of the whole text.
+    variety = 1 - sum(len(set(words[k : k + STRETCH])) for k in range(0, len(words), STRETCH)) / n
     shouts = text.count(b"!!") / n
     votes = [
         _vote(signs, 0.02, 0.08),
@@ -124,7 +127,7 @@ def fit_labellers(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100) -
 
 def fit_scorer(features: np.ndarray, bad: np.ndarray, rounds: int = 300, penalty: float = 1e-4) -> np.ndarray:
     """Weights of a logistic scorer, the last one its constant, fitted by accelerated gradient descent."""
-    x = np.hstack([features, np.ones((len(features), 1), np.float32)])
+    x = np.hstack([features, np.ones((len(features), 1))])  # in double precision, like the weights
     weights = ahead = np.zeros(x.shape[1])
     rate = 4 / max(float((x**2).sum(axis=1).max()), 1)
     for k in range(rounds):

@@ -147,6 +147,16 @@ def test_pareto_order_prefers_likely_documents(spark):
     assert 1.3 < taken[2] / taken[1] < 2
 
 
+def test_tokens_of_odd_letters():
+    import pyarrow as pa
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(tokenizer_file())
+    odd = ["İ. İ, x", "É. é,", "e\u0301. E\u0301,", "a.b, C.", "ẞ. ΑΣ.", "x\u00a0y. \u2028z", "'S it's.", ""]
+    got = packing.tokenized(pa.array(odd), packing.WordIds(tokenizer), end=2)
+    assert [x.tolist() for x in got] == [tokenizer.encode(t, add_special_tokens=False).ids + [2] for t in odd]
+
+
 def test_packing_round_trip(docs, texts, nothing):
     from tokenizers import Tokenizer
 
@@ -247,6 +257,13 @@ def test_quality_against_labels(spark, sf001):
     assert kept[1] > 0.98 and kept[0] < 0.1
 
 
+def test_repeats_late_in_a_long_text_count():
+    fresh = " ".join(f"w{k}x" for k in range(1500)).encode()
+    variety = quality.RULES.index("variety")
+    assert quality.describe(fresh)[0][variety] == quality.GOOD
+    assert quality.describe(fresh + b" one two" * 20000)[0][variety] == quality.BAD
+
+
 def test_quality_of_odd_rows(docs, texts, nothing):
     assert quality.quality_scores(docs).where("bad between 0 and 1").count() == len(texts)
     assert quality.quality_scores(nothing).count() == 0
