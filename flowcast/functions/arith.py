@@ -22,6 +22,13 @@ def ratio_floor_one(num: str | Column, den: str | Column) -> Column:
     return col_of(num).cast("double") / F.greatest(col_of(den).cast("double"), F.lit(1.0))
 
 
+def mean_of_positive(values: list[Column]) -> Column:
+    """Mean of the positive values; 0 when there are none."""
+    total = sum((F.when(v > 0, v.cast("double")).otherwise(F.lit(0.0)) for v in values), F.lit(0.0))
+    count = sum((F.coalesce((v > 0).cast("int"), F.lit(0)) for v in values), F.lit(0))
+    return F.when(count > 0, total / count).otherwise(F.lit(0.0))
+
+
 def mean_of_present(values: list[Column]) -> Column:
     """Mean of the non-NULL values (zeros counted); NULL when all are NULL."""
     total = sum((F.coalesce(v.cast("double"), F.lit(0.0)) for v in values), F.lit(0.0))

@@ -104,7 +104,7 @@ def series_columns(keys: tuple[str, ...], spec: FeatureSpec = FeatureSpec(), cau
     return (
         series.lag_columns(w, spec)
         + series.rolling_columns(w, spec)
-        + series.same_weekday_columns(w, spec)
+        + series.same_weekday_columns(w, spec, positive_only=causal)
         + structure
         + trend
     )
@@ -120,7 +120,8 @@ def feature_table(
     """The 80-column wide table (plus ``keys``), one row per series and day.
 
     ``causal=True`` replaces the same-day trend and structure columns with
-    their leak-free forms computed from earlier days only.
+    their leak-free forms computed from earlier days only, and takes
+    same-weekday means as a recursive forecast does.
     """
     per_series = daily.select(*keys, "report_date", *LABELS, *series_columns(keys, spec, causal))
     # One row per calendar date: bounded by the period, safe to broadcast.

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowcast.config import TARGETS, FeatureSpec
+from flowcast.functions.arith import mean_of_positive
 from flowcast.functions.dates import date_lit
 
 
@@ -75,16 +76,9 @@ def array_std(a: Column) -> Column:
     return F.when(F.size(a) > 1, F.sqrt(ss / F.size(a))).otherwise(F.lit(0.0))
 
 
-def positive_mean(values: list[Column]) -> Column:
-    """Mean of the positive values; 0 when there are none."""
-    total = reduce(lambda a, b: a + b, [F.when(v > 0, v).otherwise(F.lit(0.0)) for v in values])
-    count = reduce(lambda a, b: a + b, [(v > 0).cast("int") for v in values])
-    return F.when(count > 0, total / count).otherwise(F.lit(0.0))
-
-
 def weekday_rule(h: Column, weeks: int = 4) -> Column:
     """Mean of the positive same-weekday values 7, 14, ... days back (0 if none)."""
-    return positive_mean([back(h, 7 * k) for k in range(1, weeks + 1)])
+    return mean_of_positive([back(h, 7 * k) for k in range(1, weeks + 1)])
 
 
 def history_features(hp: Column, hr: Column, spec: FeatureSpec = FeatureSpec()) -> dict[str, Column]:
@@ -108,7 +102,7 @@ def history_features(hp: Column, hr: Column, spec: FeatureSpec = FeatureSpec())
         weeks = [back(h, 7 * k) for k in range(1, spec.weekday_weeks + 1)]
         for k, v in enumerate(weeks, start=1):
             out[f"{t}_weekday_{k}w"] = v
-        out[f"{t}_weekday_mean"] = positive_mean(weeks)
+        out[f"{t}_weekday_mean"] = mean_of_positive(weeks)
         out[f"{t}_change_1d"] = (back(h, 1) - back(h, 2)) / F.greatest(back(h, 2), F.lit(1.0))
         out[f"{t}_change_7d"] = (back(h, 1) - back(h, 7)) / F.greatest(back(h, 7), F.lit(1.0))
     out["flow_ratio"] = back(hp, 1) / F.greatest(back(hr, 1), F.lit(1.0))
@@ -178,15 +172,11 @@ def carry_forward(dated: DataFrame, cols: tuple[str, ...], as_of: dt.date, keys:
     return dated.where(F.col("report_date") == date_lit(as_of)).select(*keys, F.col("report_date").alias("as_of"), *cols)
 
 
-def format_forecast(forecast: DataFrame, keys: tuple[str, ...] = (), whole_type: str = "long") -> DataFrame:
-    """Submission form: ``yyyyMMdd`` date text and amounts rounded half to even.
-
-    ``whole_type`` is the type of the rounded amounts; ``double`` holds
-    forecasts beyond the range of any integer type.
-    """
+def format_forecast(forecast: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Submission form: ``yyyyMMdd`` date text and amounts rounded half to even."""
     return forecast.select(
         *keys,
         F.date_format("report_date", "yyyyMMdd").alias("report_date"),
-        F.bround("purchase").cast(whole_type).alias("purchase"),
-        F.bround("redeem").cast(whole_type).alias("redeem"),
+        F.bround("purchase").cast("long").alias("purchase"),
+        F.bround("redeem").cast("long").alias("redeem"),
     )

@@ -37,6 +37,19 @@ def validation_rows(df: DataFrame, start, end) -> DataFrame:
     return df.where(F.col("report_date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
 
 
+def mean_days(observed: DataFrame, forecast: DataFrame) -> DataFrame:
+    """Per target: the mean of the observed daily totals and of the forecast's rows."""
+    last = observed.select(*[F.col(c).alias(f"last_{t}") for t, c in TARGETS])
+    ahead = forecast.select(*[F.col(t).alias(f"ahead_{t}") for t, _ in TARGETS])
+    both = last.unionByName(ahead, allowMissingColumns=True)
+
+    def mean(c: str) -> Column:
+        return F.sum(c).cast("double") / F.nullif(F.count(c), F.lit(0))
+
+    rows = [F.struct(F.lit(t).alias("target"), mean(f"last_{t}").alias("last_month_mean"), mean(f"ahead_{t}").alias("forecast_mean")) for t, _ in TARGETS]
+    return both.agg(F.array(*rows).alias("means")).select(F.inline("means"))
+
+
 def daily_errors(df: DataFrame, predictions: dict[str, str], spec: ScoreSpec = ScoreSpec(), keys=()) -> DataFrame:
     """One row per (keys, date, target): actual, prediction, relative error and daily score.
 

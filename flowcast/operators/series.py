@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from flowcast.config import TARGETS, FeatureSpec
-from flowcast.functions.arith import mean_of_present, ratio_floor_one, ratio_if_positive
+from flowcast.functions.arith import mean_of_positive, mean_of_present, ratio_floor_one, ratio_if_positive
 
 
 def series_window(keys: tuple[str, ...] = ()) -> WindowSpec:
@@ -58,13 +58,17 @@ def weekday_mean(col: str, w: WindowSpec, spec: FeatureSpec = FeatureSpec()) ->
     return mean_of_present([F.lag(col, 7 * k).over(w) for k in range(1, spec.weekday_weeks + 1)])
 
 
-def same_weekday_columns(w: WindowSpec, spec: FeatureSpec = FeatureSpec()) -> list[Column]:
-    """The same weekday one to four weeks back, and the mean of those present (zeros counted)."""
+def same_weekday_columns(w: WindowSpec, spec: FeatureSpec = FeatureSpec(), positive_only: bool = False) -> list[Column]:
+    """The same weekday one to four weeks back, and the mean of those present (zeros counted).
+
+    With ``positive_only`` the mean skips idle days, as a recursive forecast does.
+    """
+    mean = mean_of_positive if positive_only else mean_of_present
     out = []
     for t, col in TARGETS:
         back = [F.lag(col, 7 * k).over(w) for k in range(1, spec.weekday_weeks + 1)]
         out += [b.alias(f"{t}_weekday_{k}w") for k, b in enumerate(back, start=1)]
-        out.append(mean_of_present(back).alias(f"{t}_weekday_mean"))
+        out.append(mean(back).alias(f"{t}_weekday_mean"))
     return out
 
 

@@ -10,12 +10,15 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from dataclasses import replace
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowcast.config import TARGETS
+from flowcast.config import TARGETS, Period
+from flowcast.functions.arith import col_of
+from flowcast.functions.dates import date_lit
 from flowcast.functions.scoring import daily_score
 from flowcast.operators import features as feat
 from flowcast.operators import forecast as fc
@@ -32,11 +35,22 @@ from flowcast.parallel import in_parallel
 
 BUDGET = M.RoundBudget()  # up to 2000 rounds, stopping after 100 without gain
 BLEND_MODELS = ("boosted_a", "boosted_b", "ridge")
+#: Features made of amounts, which the forecasting models see on a log scale.
+LOGGED = tuple(c for family in ("lag", "rolling", "same_weekday", "structure", "trend") for c in feat.FAMILIES[family])
 
 
-def _labelled(inp: Inputs, causal: bool = False) -> DataFrame:
+def on_log_scale(x: str | Column) -> Column:
+    """asinh, which is 0 at 0 and ln(2x) for large x; ``sinh`` undoes it.
+
+    Amounts and their ratios are hardly ever negative, and Spark's asinh is
+    infinite far below zero, so it stops at -1000.
+    """
+    return F.asinh(F.greatest(col_of(x).cast("double"), F.lit(-1000.0)))
+
+
+def _labelled(inp: Inputs) -> DataFrame:
     p = inp.period
-    wide = reliable_checkpoint(wide_table(inp, causal=causal))
+    wide = reliable_checkpoint(wide_table(inp))
     return M.split_by_date(wide, p.warmup_end, p.valid_start)
 
 
@@ -120,12 +134,16 @@ def ridge_r2(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def fit_models(inp: Inputs, budget: M.RoundBudget = BUDGET, causal: bool = False, presets=(M.PRESET_A, M.PRESET_B)) -> tuple[DataFrame, dict[str, M.TargetModels]]:
-    labelled = _labelled(inp, causal)
+def fit_split(labelled: DataFrame, budget: M.RoundBudget = BUDGET, presets=(M.PRESET_A, M.PRESET_B)) -> dict[str, M.TargetModels]:
+    """The models of both targets, fitted on the training days and stopped by the validation days."""
     train = labelled.where(F.col("split") == "train")
     valid = labelled.where(F.col("split") == "valid")
-    fits = in_parallel({t: (lambda t=t, label=label: M.fit_target(train, valid, t, label, feat.target_features(t), budget, presets)) for t, label in TARGETS})
-    return labelled, fits
+    return in_parallel({t: (lambda t=t, label=label: M.fit_target(train, valid, t, label, feat.target_features(t), budget, presets)) for t, label in TARGETS})
+
+
+def fit_models(inp: Inputs, budget: M.RoundBudget = BUDGET, presets=(M.PRESET_A, M.PRESET_B)) -> tuple[DataFrame, dict[str, M.TargetModels]]:
+    labelled = _labelled(inp)
+    return labelled, fit_split(labelled, budget, presets)
 
 
 def _curve_rows(spark, models: dict[str, M.TargetModels], patience: int) -> DataFrame:
@@ -184,8 +202,7 @@ def _validation_predictions(labelled: DataFrame, models: dict[str, M.TargetModel
     return out
 
 
-def choose_blend(labelled: DataFrame, models: dict[str, M.TargetModels], inp: Inputs) -> tuple[tuple[float, float, float], DataFrame]:
-    preds = _validation_predictions(labelled, models)
+def choose_blend(preds: DataFrame, inp: Inputs) -> tuple[tuple[float, float, float], DataFrame]:
     cols = [(f"purchase_{m}", f"redeem_{m}") for m in BLEND_MODELS]
     table = sc.blend_search(preds, *cols, spec=inp.settings.score)
     best = table.where("chosen").select("w1", "w2", "w3").first()
@@ -225,12 +242,13 @@ def model_refit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_with_models(
     inp: Inputs,
-    labelled: DataFrame,
+    observed: DataFrame,
     models: dict[str, M.TargetModels],
     weights: tuple[float, float, float],
+    p: Period,
     keys: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Recursive forecast with the blended models, all series advancing together.
+    """Recursive forecast with blended models of a log scale, all series advancing together.
 
     One row per series carries both histories and the frozen market and
     structure values. Each day projects the forecast-time features, scores
@@ -238,15 +256,15 @@ def forecast_with_models(
     stages the state in the shared folder, so the plan never grows with the horizon. The
     number of jobs follows the horizon, not the number of series.
     """
-    p = inp.period
     spec = inp.settings.features
     frozen = feat.MARKET_COLUMNS + feat.STRUCTURE_COLUMNS
-    state = reliable_checkpoint(fc.history_state(labelled, p.cutoff, spec.history_depth, keys, carry=frozen))
+    state = reliable_checkpoint(fc.history_state(observed, p.cutoff, spec.history_depth, keys, carry=frozen))
+    state = state.withColumns({c: on_log_scale(c) for c in feat.STRUCTURE_COLUMNS})
     # The horizon's calendar: one row per forecast day, bounded by the horizon.
     calendar = future_calendar(inp.spark, inp.holidays(), p.forecast_start, p.horizon, spec.paydays).orderBy("report_date").collect()
     # Expressions are built once and reused by every step.
-    hist = [v.alias(k) for k, v in fc.history_features(F.col("purchase_history"), F.col("redeem_history"), spec).items()]
-    preds = {t: M.blend([F.col(f"{t}_{m}") for m in BLEND_MODELS], weights, floor=True) for t, _ in TARGETS}
+    hist = [on_log_scale(v).alias(k) for k, v in fc.history_features(F.col("purchase_history"), F.col("redeem_history"), spec).items()]
+    preds = {t: M.blend([F.sinh(f"{t}_{m}") for m in BLEND_MODELS], weights, floor=True) for t, _ in TARGETS}
     advance = [
         *[F.col(k) for k in keys],
         F.concat("purchase_history", F.array(preds["purchase"])).alias("purchase_history"),
@@ -270,20 +288,59 @@ def forecast_with_models(
     )
 
 
+def learned_forecast(inp: Inputs, period: Period, budget: M.RoundBudget = BUDGET) -> DataFrame:
+    """The days after ``period.cutoff``, forecast by blended models that saw nothing later.
+
+    Models learn from features that are known before the day, as a recursive
+    forecast has no others, and on a log scale, so a few extreme days can't
+    drive the recursion away from the history. The days from
+    ``period.valid_start`` on choose round counts and blend weights; the refit
+    then learns from them too.
+    """
+    daily = reliable_checkpoint(inp.daily())
+    known = F.col("report_date") <= date_lit(period.cutoff)
+    causal = M.split_by_date(wide_table(inp, daily, causal=True).where(known), period.warmup_end, period.valid_start)
+    logged = reliable_checkpoint(causal.withColumns({c: on_log_scale(c) for c in LOGGED + feat.LABELS}))
+    models = fit_split(logged, budget)
+    predicted = _validation_predictions(logged, models)
+    amounts = predicted.withColumns({c: F.sinh(c) for c in feat.LABELS + tuple(f"{t}_{m}" for t, _ in TARGETS for m in BLEND_MODELS)})
+    weights, _ = choose_blend(amounts, inp)
+    # In this form of the table, structure columns hold the last known day's own values.
+    observed = wide_table(inp, daily).where(known)
+    return forecast_with_models(inp, observed, refit(logged, models, budget), weights, period)
+
+
 def train_and_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole modelling job; returns the exported 30-day forecast."""
+    """The whole modelling job; returns the exported 30-day forecast in whole amounts."""
     inp = Inputs(spark, data_dir)
-    labelled, models = fit_models(inp)
-    weights, _ = choose_blend(labelled, models, inp)
-    final = refit(labelled, models)
-    forecast = forecast_with_models(inp, labelled, final, weights)
-    # A recursive model forecast can grow past any integer type when the
-    # history holds extreme days, so the rounded amounts stay double.
-    formatted = fc.format_forecast(forecast, whole_type="double")
+    formatted = reliable_checkpoint(fc.format_forecast(learned_forecast(inp, inp.period)))
     write_forecast_csv(formatted, inp.store().path("model_forecast_csv"))
     return formatted
 
 
+def learned_forecast_vs_last_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per target: the mean day of the last observed month and of the learned forecast."""
+    inp = Inputs(spark, data_dir)
+    p = inp.period
+    return sc.mean_days(sc.validation_rows(inp.daily(), p.valid_start, p.cutoff), train_and_forecast(spark, data_dir))
+
+
+def blend_backtest(spark: SparkSession, data_dir: str, budget: M.RoundBudget = BUDGET) -> DataFrame:
+    """Honest accuracy of the blended models: the last month forecast from the day before it, against what happened.
+
+    The modelling job moved back by a month: the month before the forecast one
+    chooses round counts and blend weights.
+    """
+    inp = Inputs(spark, data_dir)
+    p = inp.period
+    cutoff = p.valid_start - dt.timedelta(days=1)
+    earlier = replace(p, valid_start=cutoff.replace(day=1), cutoff=cutoff, horizon=(p.cutoff - cutoff).days)
+    forecast = learned_forecast(inp, earlier, budget)
+    actual = sc.validation_rows(inp.daily(), p.valid_start, p.cutoff).select("report_date", *feat.LABELS)
+    errors = sc.daily_errors(actual.join(forecast, "report_date"), {t: t for t, _ in TARGETS}, inp.settings.score)
+    return errors.withColumn("actual", F.col("actual").cast("double"))
+
+
 # ------------------------------------------------------------------ many series
 
 
@@ -370,7 +427,7 @@ def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
     labelled, models = fit_models(inp)
     preds = _validation_predictions(labelled, models)
-    weights, _ = choose_blend(labelled, models, inp)
+    weights, _ = choose_blend(preds, inp)
     blended = preds.select(
         "*", *[M.blend([F.col(f"{t}_{m}") for m in BLEND_MODELS], weights).alias(f"{t}_blend") for t, _ in TARGETS]
     )

@@ -320,18 +320,8 @@ def export_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_vs_last_month(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
     p = inp.period
-    last = sc.validation_rows(inp.daily(), p.valid_start, p.cutoff).agg(
-        *[(F.sum(c).cast("double") / F.count(F.lit(1))).alias(t) for t, c in TARGETS]
-    )
-    fcst = fc.format_forecast(recursive_seasonal_forecast(spark, data_dir)).agg(
-        *[F.avg(F.col(t).cast("double")).alias(t) for t, _ in TARGETS]
-    )
-    both = last.select(F.lit("last").alias("k"), *[t for t, _ in TARGETS]).unionByName(fcst.select(F.lit("fc").alias("k"), *[t for t, _ in TARGETS]))
-    long = both.select("k", F.explode(F.array(*[F.struct(F.lit(t).alias("target"), F.col(t).alias("v")) for t, _ in TARGETS])).alias("x"))
-    return long.groupBy(F.col("x.target").alias("target")).agg(
-        F.max(F.when(F.col("k") == "last", F.col("x.v"))).alias("last_month_mean"),
-        F.max(F.when(F.col("k") == "fc", F.col("x.v"))).alias("forecast_mean"),
-    )
+    last = sc.validation_rows(inp.daily(), p.valid_start, p.cutoff)
+    return sc.mean_days(last, fc.format_forecast(recursive_seasonal_forecast(spark, data_dir)))
 
 
 def seasonal_backtest_score(spark: SparkSession, data_dir: str) -> DataFrame:

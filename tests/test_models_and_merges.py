@@ -157,3 +157,29 @@ def test_raw_scale_coefficients_reproduce_the_model(spark):
     raw = M.raw_scale_coefficients(model, stats)
     got = raw["intercept"] + x @ np.array([raw[c] for c in cols])
     assert np.allclose(got, want, rtol=1e-9, atol=1e-9)
+
+
+def test_learned_forecast_stays_near_the_history(spark, sf001, monkeypatch):
+    from flowcast.operators.models import RoundBudget
+    from flowcast.plans import modelling
+
+    # Trees never leave the range of their labels, so the linear model, which could, forecasts alone.
+    monkeypatch.setattr(modelling, "choose_blend", lambda predictions, inp: ((0.0, 0.0, 1.0), None))
+    rows = modelling.blend_backtest(spark, sf001, RoundBudget(max_rounds=2, first_rounds=2)).collect()
+    daily = modelling.Inputs(spark, sf001).daily().where("report_date < '2014-08-01'")
+    most = daily.agg(F.max("total_purchase").cast("double").alias("purchase"), F.max("total_redeem").cast("double").alias("redeem")).first()
+    assert len({(r["report_date"], r["target"]) for r in rows}) == 62
+    assert all(0 < r["predicted"] <= 2 * most[r["target"]] for r in rows)
+
+
+def test_causal_weekday_means_match_the_recursion(spark):
+    from flowcast.operators import forecast as fc, series
+
+    totals = [0, 5, 0, 0, 9, 0, 0] * 3 + [4, 0, 2, 0, 0, 0, 1] * 3
+    start = dt.date(2014, 1, 1)
+    rows = [(start + dt.timedelta(days=k), float(v), float(v)) for k, v in enumerate(totals)]
+    daily = spark.createDataFrame(rows, "report_date date, total_purchase double, total_redeem double")
+    means = daily.select("report_date", *series.same_weekday_columns(series.series_window(), positive_only=True))
+    got = [r["purchase_weekday_mean"] for r in means.orderBy("report_date").collect()]
+    histories = spark.createDataFrame([(k, [float(v) for v in totals[:k]]) for k in range(len(totals))], "k int, h array<double>")
+    assert got == [r["m"] for r in histories.select("k", fc.weekday_rule(F.col("h")).alias("m")).orderBy("k").collect()]
