@@ -151,8 +151,8 @@ def incremental_ledger_merge(spark: SparkSession, data_dir: str, at: dt.datetime
 def daily_refresh_changes(spark: SparkSession, data_dir: str, at: dt.datetime = SPLIT_AT) -> DataFrame:
     """Daily totals that change when the increment is merged, with old and new values.
 
-    Only the days the increment touches are recomputed, and only those whose
-    totals changed are rewritten in the stored daily table.
+    Only the days the increment touches are recomputed, and only those that
+    differ in any column are rewritten in the stored daily table.
     """
     inp = Inputs(spark, data_dir)
     p = inp.period
@@ -173,8 +173,8 @@ def daily_refresh_changes(spark: SparkSession, data_dir: str, at: dt.datetime =
         | (F.col("o.total_redeem") != F.col("n.total_redeem"))
         | (F.col("o.active_users") != F.col("n.active_users"))
     )
-    changed_days = changed.select("report_date")
-    ledger.write_daily(new.join(changed_days, "report_date", "left_semi"))
+    # A balance or a category may change while these totals don't: such days are rewritten too.
+    ledger.write_daily(new.join(new.subtract(old).select("report_date"), "report_date", "left_semi"))
     return changed.select(
         "report_date",
         F.col("o.total_purchase").alias("old_purchase"),
