@@ -183,3 +183,11 @@ def test_causal_weekday_means_match_the_recursion(spark):
     got = [r["purchase_weekday_mean"] for r in means.orderBy("report_date").collect()]
     histories = spark.createDataFrame([(k, [float(v) for v in totals[:k]]) for k in range(len(totals))], "k int, h array<double>")
     assert got == [r["m"] for r in histories.select("k", fc.weekday_rule(F.col("h")).alias("m")).orderBy("k").collect()]
+
+
+def test_mean_days_of_both_tables(spark):
+    from flowcast.operators.scoring import mean_days
+
+    observed = spark.createDataFrame([(Decimal(2), Decimal(0)), (Decimal(4), Decimal(1))], "total_purchase decimal(30,2), total_redeem decimal(30,2)")
+    forecast = spark.createDataFrame([("20140901", 7, 1), ("20140902", 8, 1), ("20140903", 9, 4)], "report_date string, purchase long, redeem long")
+    assert sorted(map(tuple, mean_days(observed, forecast).collect())) == [("purchase", 3.0, 8.0), ("redeem", 0.5, 2.0)]
