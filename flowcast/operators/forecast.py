@@ -15,7 +15,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowcast.config import TARGETS, FeatureSpec
@@ -141,6 +141,38 @@ def seasonal_forecast(state: DataFrame, start: dt.date, horizon: int = 30, keys:
     return explode_forecast(state, _advance(state, step, horizon), start, horizon, keys)
 
 
+def seasonal_bands(daily: DataFrame, cutoff: dt.date, horizon: int = 30, depth: int = 30, percents: tuple[int, int] = (5, 95)) -> DataFrame:
+    """The same-weekday forecast after ``cutoff`` with the range that its past errors suggest.
+
+    The rule is applied at every day of a gap-free daily series that has
+    ``depth`` days of history. The errors it made ``h`` days ahead, at the
+    given percentiles (nearest rank), bound the forecast ``h`` days ahead.
+    Bounds are floored at 0.
+    """
+    recent = Window.orderBy("report_date").rowsBetween(1 - depth, 0)
+    totals = daily.where(F.col("report_date") <= date_lit(cutoff)).select("report_date", *[F.col(c).cast("double").alias(t) for t, c in TARGETS])
+    histories = totals.select(F.col("report_date").alias("made_on"), *[F.collect_list(t).over(recent).alias(f"{t}_history") for t, _ in TARGETS])
+    first = cutoff + dt.timedelta(days=1)
+    made = seasonal_forecast(histories.where(F.size("purchase_history") == depth), first, horizon, ("made_on",))
+    ahead = F.datediff("report_date", date_lit(cutoff))
+    pairs = F.array(*[F.struct(F.lit(t).alias("target"), F.col(t).alias("value")) for t, _ in TARGETS])
+    made = made.select("made_on", ahead.alias("horizon"), F.inline(pairs)).withColumnRenamed("value", "forecast")
+    made = made.withColumn("report_date", F.date_add("made_on", F.col("horizon")))
+    actual = totals.select("report_date", F.inline(pairs)).withColumnRenamed("value", "actual")
+    # At most one error per day of the series and horizon.
+    errors = made.join(actual, ["report_date", "target"]).groupBy("target", "horizon").agg(F.array_sort(F.collect_list(F.col("actual") - F.col("forecast"))).alias("errors"))
+
+    def bound(percent: int) -> Column:
+        rank = F.floor((F.size("errors") * percent + 99) / 100).cast("int")
+        return F.greatest(F.col("forecast") + F.element_at("errors", rank), F.lit(0.0))
+
+    return (
+        made.where(F.col("made_on") == date_lit(cutoff))
+        .join(errors, ["target", "horizon"])
+        .select("report_date", "target", "horizon", "forecast", bound(percents[0]).alias("lower"), bound(percents[1]).alias("upper"))
+    )
+
+
 def linear_forecast(
     state: DataFrame,
     coefficients: dict[str, dict[str, float]],

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from flowcast.functions.dates import utc_day
-from flowcast.operators.ingest import with_parsed_date
+from flowcast.operators.daily import densify
+from flowcast.operators.ingest import fill_money_defaults, in_span, latest_version, raw_day_between, valid_ledger_rows, with_parsed_date
 from flowcast.sources.schemas import CATEGORY_COLUMNS, MONEY_COLUMNS
 
 WIDE = DecimalType(30, 2)
@@ -164,26 +165,69 @@ def restatements(raw: DataFrame) -> DataFrame:
     A repeat is a row identical in every column to one that came before it
     (all but one copy of a group). A restatement is a non-repeat row for
     which some earlier-loaded row of its (user, day) carries other money
-    values. With ``rank`` over the key, ``rank - 1`` rows came strictly
-    earlier; the same rank within (key, money values) counts the earlier rows
-    with equal values, so a gap between the two means an earlier different
-    version. The data is partitioned once by (user, day); every window's
-    partitioning refines it, so the windows add sorts but no shuffle.
+    values.
+
+    Of each (user, day), only the two versions that came first matter: a row
+    restates if the first version, or the second where the row is of the
+    first, was loaded before it. Copies and versions are aggregated before
+    each shuffle, so a key that is delivered very often is never gathered.
     """
-    rows = with_parsed_date(raw).where(F.col("day").isNotNull()).repartition("user_id", "day")
-    key = ["user_id", "day"]
-    by_key = Window.partitionBy(*key).orderBy("loaded_at")
-    by_version = Window.partitionBy(*key, *MONEY_COLUMNS).orderBy("loaded_at")
-    by_copy = Window.partitionBy(*key, *MONEY_COLUMNS, "loaded_at").orderBy("loaded_at")
-    flagged = rows.select(
-        utc_day("loaded_at").alias("arrival_date"),
-        (F.row_number().over(by_copy) > 1).alias("repeat"),
-        (F.rank().over(by_key) > F.rank().over(by_version)).alias("different_before"),
+    rows = with_parsed_date(raw).where(F.col("day").isNotNull())
+    version = F.struct(*MONEY_COLUMNS).alias("version")
+    delivered = rows.groupBy("user_id", "day", version, "loaded_at").agg(F.count(F.lit(1)).alias("copies"))
+    firsts = rows.groupBy("user_id", "day", version).agg(F.min("loaded_at").alias("first_loaded"))
+    turn = F.row_number().over(Window.partitionBy("user_id", "day").orderBy("first_loaded", "version"))
+    # Most keys have one version only, and drop out here.
+    restated = (
+        firsts.withColumn("turn", turn)
+        .where("turn <= 2")
+        .groupBy("user_id", "day")
+        .agg(
+            F.min(F.when(F.col("turn") == 1, F.col("first_loaded"))).alias("first"),
+            F.min(F.when(F.col("turn") == 2, F.col("first_loaded"))).alias("second"),
+            F.min(F.when(F.col("turn") == 1, F.col("version"))).alias("first_version"),
+        )
+        .where(F.col("second").isNotNull())
     )
-    return flagged.groupBy("arrival_date").agg(
-        F.count(F.lit(1)).alias("raw_rows"),
-        F.count_if("repeat").alias("repeats"),
-        F.count_if(~F.col("repeat") & F.col("different_before")).alias("restatements"),
+    other = F.when(F.col("version").eqNullSafe(F.col("first_version")), F.col("second")).otherwise(F.col("first"))
+    return (
+        delivered.join(restated, ["user_id", "day"], "left")
+        .groupBy(utc_day("loaded_at").alias("arrival_date"))
+        .agg(
+            F.sum("copies").alias("raw_rows"),
+            F.sum(F.col("copies") - 1).alias("repeats"),
+            F.count_if(other < F.col("loaded_at")).alias("restatements"),
+        )
+    )
+
+
+def totals_as_known(raw: DataFrame, start, end, ages: tuple[int, ...] = (1, 7, 30, 60)) -> DataFrame:
+    """Each day's totals from the rows that had arrived ``ages`` days later, next to its final totals.
+
+    A user-day keeps its latest version of each age range; a version counts
+    until the next one replaces it. So the ledger is reduced before it is
+    shuffled, and every age is summed in the same pass.
+    """
+    valid = in_span(valid_ledger_rows(raw_day_between(raw, start, end)), start, end)
+    lateness = F.datediff(utc_day("loaded_at"), F.col("report_date"))
+    # Range k holds what arrived after the k-th age; the last one counts in the final totals only.
+    arrived = valid.withColumn("age_range", reduce(lambda a, b: a + b, [(lateness > a).cast("int") for a in ages]))
+    versions = fill_money_defaults(latest_version(arrived, ("user_id", "report_date", "age_range")))
+    replaced = F.lead("age_range").over(Window.partitionBy("user_id", "report_date").orderBy("age_range"))
+    versions = versions.select("report_date", "total_purchase", "total_redeem", "age_range", F.coalesce(replaced, F.lit(len(ages) + 1)).alias("replaced"))
+    sums = []
+    for k in range(len(ages) + 1):
+        counts = (F.col("age_range") <= k) & (F.col("replaced") > k)
+        sums += [F.coalesce(F.sum(F.when(counts, F.col(c))), F.lit(0)).cast(WIDE).alias(f"{c}_{k}") for c in ("total_purchase", "total_redeem")]
+        sums.append(F.count_if(counts).alias(f"active_users_{k}"))
+    daily = densify(versions.groupBy("report_date").agg(*sums), start, end)
+    known = [
+        F.struct(F.lit(age).alias("age_days"), *[F.col(f"{c}_{k}").alias(c) for c in ("total_purchase", "total_redeem", "active_users")])
+        for k, age in enumerate(ages)
+    ]
+    last = len(ages)
+    return daily.select(
+        "report_date", F.inline(F.array(*known)), F.col(f"total_purchase_{last}").alias("final_purchase"), F.col(f"total_redeem_{last}").alias("final_redeem")
     )
 
 

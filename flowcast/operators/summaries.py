@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from flowcast.operators.daily import SUM_TYPE
+from flowcast.config import TARGETS
+from flowcast.functions.dates import date_lit
+from flowcast.operators.daily import SUM_TYPE, densify
 
 NET_TYPE = DecimalType(31, 2)
 RUNNING_TYPE = DecimalType(38, 2)
@@ -153,3 +155,98 @@ def approx_monthly_quantiles(ledger: DataFrame, quantiles=(0.5, 0.9, 0.99), accu
     agg = rows.groupBy("month").agg(F.count(F.lit(1)).alias("rows"), q.alias("q"))
     names = [f"p{round(x * 100):d}" for x in quantiles]
     return agg.select("month", "rows", *[F.col("q")[i].alias(n) for i, n in enumerate(names)])
+
+
+def balance_history(ledger: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Per day of the period: the sum of all users' last known balances, the users known by then and those with money.
+
+    A user's balance holds until their next row, so each row adds what it
+    changes. Changes are summed per day, and the days are summed up in order.
+    """
+    before = F.lag("today_balance").over(Window.partitionBy("user_id").orderBy("report_date"))
+    had_money = F.coalesce(F.col("before") > 0, F.lit(False))
+    changes = (
+        ledger.select("report_date", "today_balance", before.alias("before"))
+        .groupBy("report_date")
+        .agg(
+            F.sum(F.col("today_balance") - F.coalesce("before", F.lit(0))).cast(RUNNING_TYPE).alias("fund_balance"),
+            F.count_if(F.col("before").isNull()).alias("users"),
+            F.sum((F.col("today_balance") > 0).cast("long") - had_money.cast("long")).alias("holders"),
+        )
+    )
+    upto = Window.orderBy("report_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return densify(changes, start, end).select(
+        "report_date",
+        F.sum("fund_balance").over(upto).cast(SUM_TYPE).alias("fund_balance"),
+        F.sum("users").over(upto).alias("users"),
+        F.sum("holders").over(upto).alias("holders"),
+    )
+
+
+def cohort_retention(ledger: DataFrame, end: dt.date) -> DataFrame:
+    """Per month of first appearance and month since: users still active and the money they moved.
+
+    The ledger is reduced to one row per user and month before cohorts are
+    known. Months without an active user of the cohort get zeros.
+    """
+    sums = [F.sum(c).cast(SUM_TYPE).alias(c) for _, c in TARGETS]
+    user_months = ledger.groupBy("user_id", F.trunc("report_date", "month").alias("month")).agg(*sums)
+    cohort = F.min("month").over(Window.partitionBy("user_id"))
+    since = F.months_between("month", "cohort").cast("int")
+    months = user_months.withColumn("cohort", cohort).groupBy("cohort", since.alias("months_since")).agg(F.count(F.lit(1)).alias("active_users"), *sums)
+    values = F.struct("active_users", *[c for _, c in TARGETS])
+    # One entry per month of the period.
+    cohorts = months.groupBy("cohort").agg(F.map_from_entries(F.collect_list(F.struct("months_since", values))).alias("by_month"))
+    age = F.months_between(F.trunc(date_lit(end), "month"), "cohort").cast("int")
+    rows = cohorts.select("cohort", F.explode(F.sequence(F.lit(0), age)).alias("months_since"), "by_month")
+    found, users = F.try_element_at("by_month", F.col("months_since")), F.col("by_month")[0]["active_users"]
+    active = F.coalesce(found["active_users"], F.lit(0))
+    return rows.select(
+        "cohort",
+        "months_since",
+        users.alias("cohort_users"),
+        active.alias("active_users"),
+        (active / users).alias("retention"),
+        *[F.coalesce(found[c], F.lit(0)).cast(SUM_TYPE).alias(c) for _, c in TARGETS],
+    )
+
+
+def flow_spikes(ledger: DataFrame, start: dt.date, end: dt.date, days: int = 28, factor: int = 2) -> DataFrame:
+    """Days whose total is over ``factor`` times the median of the ``days`` days before, with the user who moved most.
+
+    Totals and top users come from one aggregation of the ledger; the rest
+    works on one row per day. ``days`` is even, so a median is the mean of two
+    totals, and the comparison with it is exact.
+    """
+    per_day = ledger.groupBy("report_date").agg(
+        *[F.sum(c).cast(SUM_TYPE).alias(f"{t}_total") for t, c in TARGETS],
+        *[F.max(F.struct(F.col(c).alias("amount"), (-F.col("user_id")).alias("user"))).alias(f"{t}_top") for t, c in TARGETS],
+    )
+    flat = per_day.select(
+        "report_date",
+        *[F.col(f"{t}_total") for t, _ in TARGETS],
+        *[(-F.col(f"{t}_top.user")).alias(f"{t}_user") for t, _ in TARGETS],
+        *[F.col(f"{t}_top.amount").alias(f"{t}_amount") for t, _ in TARGETS],
+    )
+    preceding = Window.orderBy("report_date").rowsBetween(-days, -1)
+    targets = [
+        F.struct(
+            F.lit(t).alias("target"),
+            F.col(f"{t}_total").alias("total"),
+            F.array_sort(F.collect_list(f"{t}_total").over(preceding)).alias("before"),
+            F.col(f"{t}_user").alias("top_user"),
+            F.col(f"{t}_amount").alias("top_amount"),
+        )
+        for t, _ in TARGETS
+    ]
+    rows = densify(flat, start, end).select("report_date", F.array(*targets).alias("targets")).select("report_date", F.inline("targets"))
+    middle = F.col("before")[days // 2 - 1] + F.col("before")[days // 2]
+    return rows.where(F.size("before") == days).where((F.col("total") > 0) & (F.col("total") * 2 > middle * factor)).select(
+        "report_date",
+        "target",
+        "total",
+        (middle.cast("double") / 2).alias("usual"),
+        "top_user",
+        "top_amount",
+        (F.col("top_amount").cast("double") / F.col("total").cast("double")).alias("top_share"),
+    )

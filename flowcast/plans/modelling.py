@@ -23,6 +23,7 @@ from flowcast.functions.scoring import daily_score
 from flowcast.operators import features as feat
 from flowcast.operators import forecast as fc
 from flowcast.operators import models as M
+from flowcast.operators import propensity
 from flowcast.operators import scoring as sc
 from flowcast.operators.daily import daily_aggregates, densify
 from flowcast.operators.dates import future_calendar
@@ -435,6 +436,14 @@ def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return sc.model_scores(blended, names, inp.settings.score)
 
 
+def user_redeem_propensity(spark: SparkSession, data_dir: str, months: int = 3) -> DataFrame:
+    """How likely each user is to take money out in the last observed month, learned from the ``months`` before it."""
+    inp = Inputs(spark, data_dir)
+    cutoff = inp.period.valid_start - dt.timedelta(days=1)
+    histories = propensity.user_histories(inp.span_ledger(), propensity.month_ends(cutoff, months + 1))
+    return propensity.redeem_propensity(reliable_checkpoint(histories), cutoff)
+
+
 def city_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Honest accuracy of one global model per target for every city series.
 

@@ -84,6 +84,24 @@ def cumulative_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.cumulative_net_flow(Inputs(spark, data_dir).daily())
 
 
+def fund_balance_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fund's whole balance per day; users without a row that day count with their last known balance."""
+    inp = Inputs(spark, data_dir)
+    return summaries.balance_history(inp.span_ledger(), inp.period.start, inp.period.cutoff)
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users by the month they first appear: how many stay active, and what they pay in and take out."""
+    inp = Inputs(spark, data_dir)
+    return summaries.cohort_retention(inp.span_ledger(), inp.period.cutoff)
+
+
+def flow_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days whose purchases or redemptions leap above the preceding four weeks, and who moved most."""
+    inp = Inputs(spark, data_dir)
+    return summaries.flow_spikes(inp.span_ledger(), inp.period.start, inp.period.cutoff)
+
+
 def city_user_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
     return summaries.city_user_counts(inp.profiles(), inp.current_ledger())
@@ -187,6 +205,12 @@ def ledger_restatement_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.restatements(Inputs(spark, data_dir).raw("ledger"))
 
 
+def daily_totals_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's totals as they stood 1, 7, 30 and 60 days later: how incomplete recent days are."""
+    inp = Inputs(spark, data_dir)
+    return quality.totals_as_known(inp.raw("ledger"), inp.period.start, inp.period.cutoff)
+
+
 # ---------------------------------------------------------------- scoring
 
 
@@ -286,6 +310,12 @@ def recursive_seasonal_forecast(spark: SparkSession, data_dir: str) -> DataFrame
     return fc.seasonal_forecast(history_state(spark, data_dir), p.forecast_start, p.horizon)
 
 
+def forecast_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 30-day forecast with the range that holds 90% of the rule's past errors."""
+    inp = Inputs(spark, data_dir)
+    return fc.seasonal_bands(inp.daily(), inp.period.cutoff, inp.period.horizon, inp.settings.features.history_depth)
+
+
 # Fixed coefficients of the linear recursion, on forecast-time features.
 LINEAR_COEFFICIENTS = {
     "purchase": {"purchase_lag_1": 0.2, "purchase_lag_2": -0.2, "purchase_lag_7": 0.5, "purchase_mean_7": 0.5},
