@@ -23,8 +23,8 @@ from flowcast.llm.words import WordIndex
 
 #: Sequences of a step hold this many tokens together, whatever their context size.
 STEP_TOKENS = 65536
-#: Documents that wait to be packed together, and bytes of text that are tokenized together.
-POOL, SLICE = 2048, 8 << 20
+#: Documents that wait to be packed together, and bytes of text and new words that are tokenized together.
+POOL, SLICE, WORDS = 2048, 2 << 20, 4096
 
 PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, context int, step bigint, ids binary"
 
@@ -36,7 +36,7 @@ class WordIds:
     no result.
     """
 
-    def __init__(self, tokenizer, most: int = 2_000_000):
+    def __init__(self, tokenizer, most: int = 1_000_000):
         self.tokenizer, self.most = tokenizer, most
         self._forget()
 
@@ -52,10 +52,13 @@ class WordIds:
         coded = pc.dictionary_encode(words)
         places, new = self.index.places(coded.dictionary)
         if len(new):
-            encoded = [x.ids for x in self.tokenizer.encode_batch(new.to_pylist(), add_special_tokens=False)]
-            lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
-            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(encoded), "<u4", int(lengths.sum()))])
-            self.lengths = np.concatenate([self.lengths, lengths])
+            ids, lengths = [self.ids], [self.lengths]
+            # The tokenizer returns far more than ids, so few words are encoded at a time.
+            for at in range(0, len(new), WORDS):
+                encoded = [x.ids for x in self.tokenizer.encode_batch(new[at : at + WORDS].to_pylist(), add_special_tokens=False)]
+                lengths.append(np.fromiter(map(len, encoded), np.int64, len(encoded)))
+                ids.append(np.fromiter(chain.from_iterable(encoded), "<u4", int(lengths[-1].sum())))
+            self.ids, self.lengths = np.concatenate(ids), np.concatenate(lengths)
         return places[coded.indices.to_numpy(zero_copy_only=False)]
 
 
