@@ -198,6 +198,15 @@ def test_shards_are_even_and_keep_copies_together(docs, texts, nothing):
     assert sharding.assign_shards(nothing).count() == 0
 
 
+def test_shards_of_copies_only(spark):
+    rows = sharding.assign_shards(spark.createDataFrame([(k, f"text {k % 600}") for k in range(1200)], "doc_id bigint, text string"), shards=10).collect()
+    assert set(Counter(r["shard"] for r in rows).values()) == {120}
+    homes = defaultdict(set)
+    for r in rows:
+        homes[r["doc_id"] % 600].add(r["shard"])
+    assert sum(len(h) > 1 for h in homes.values()) < 10  # fewer than there are shards
+
+
 def test_vectors_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(vectors, "SHARD", 16)
     r = np.random.default_rng(2)
