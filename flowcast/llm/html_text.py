@@ -1,10 +1,12 @@
 """The main text of web pages by tag-path ratios.
 
 A page's text is cut into blocks, each with the path of tags that leads to it.
-Text length and punctuation are summed per path, because the parts of an
-article share a path while menus and notices have their own. Both ratios are
-smoothed over the paths of one parent, fused into a score, and paths above a
-threshold are the content.
+The parts of an article share a path while menus and notices have their own, so
+the path with most text and punctuation is the article's. Other paths are scored
+by their text and punctuation per block, relative to it, so that the length of
+the article doesn't matter. Scores are smoothed towards the part of the page
+around them: in the article, short lists, tables, quotes and captions belong to
+the content. Paths above a threshold are the content.
 """
 
 from __future__ import annotations
@@ -13,10 +15,21 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from html import unescape
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+class Block(NamedTuple):
+    """A block of text, the path of the element around its own, where that element begins, and how much of the text is in links."""
+
+    parent: str
+    tag: str
+    text: str
+    holder: int
+    linked: int
+
+
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _WORDS = re.compile(r"[a-z]+")
@@ -39,6 +52,8 @@ BLOCKS = frozenset(
 ) | AROUND
 #: Elements of running text: they share the score of their neighbours under one parent.
 FLOW = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd blockquote pre td th figcaption caption summary".split())
+#: Elements that a text has inside: they are part of what is around them.
+INNER = (FLOW - {"td", "th"}) | frozenset("ul ol dl table thead tbody tfoot tr figure details hgroup".split())
 EMPTY = frozenset("br hr img input meta link area base col embed source track wbr".split())
 #: What an opening tag ends if it is still open, within the nearest of the second set.
 _CLOSES = {
@@ -51,7 +66,7 @@ _CLOSES = {
 }
 _PARAGRAPH = (frozenset(["p"]), frozenset(["td", "th", "li", "div", "article", "section", "body"]))
 
-#: Share of the best path's score from which a path is content.
+#: Score from which a path is content; the article's own path has 1.
 THRESHOLD = 0.15
 
 
@@ -63,19 +78,22 @@ def _is_around(tag: str, attributes: str, inside: list) -> bool:
     return any(not AROUND_NAMES.isdisjoint(_WORDS.findall("".join(found).lower())) for found in _NAMED.findall(attributes))
 
 
-def text_blocks(html: str) -> list[tuple[str, str, str]]:
-    """(parent path, tag, text) of each block of a page in order, without the parts that surround an article."""
-    blocks: list[tuple[str, str, str]] = []
-    opened: list[tuple[str, str, bool]] = []  # tag, path, whether it is around the article; block elements only
+def text_blocks(html: str) -> list[Block]:
+    """The blocks of a page in order, without the parts that surround an article."""
+    blocks: list[Block] = []
+    opened: list[tuple[str, str, bool, int]] = []  # tag, path, whether it is around the article, beginning; block elements only
     parts: list[str] = []
+    links: list[tuple[int, int]] = []  # the parts from and to which a link goes
 
     def end_block() -> None:
         if parts:
             text = " ".join(unescape("".join(parts)).split())
+            linked = sum(len(" ".join(unescape("".join(parts[a:b])).split())) for a, b in links)
             parts.clear()
             if text and not (opened and opened[-1][2]):
                 tag, path = opened[-1][:2] if opened else ("", "")
-                blocks.append((path.rpartition("/")[0], tag, text))
+                blocks.append(Block(path.rpartition("/")[0], tag, text, opened[-2][3] if len(opened) > 1 else -1, linked))
+        links.clear()
 
     at, end = 0, len(html)
     while at < end:
@@ -93,6 +111,11 @@ def text_blocks(html: str) -> list[tuple[str, str, str]]:
                 at = closing.end() if closing else end
         elif tag == "br":
             parts.append(" ")
+        elif tag == "a":
+            if not token[1]:
+                links.append((len(parts), len(parts)))
+            elif links and links[-1][0] == links[-1][1]:
+                links[-1] = (links[-1][0], len(parts))
         elif tag in BLOCKS:
             end_block()
             if token[1]:
@@ -109,32 +132,64 @@ def text_blocks(html: str) -> list[tuple[str, str, str]]:
                         if opened[k][0] in within:
                             break
                 hidden = bool(opened and opened[-1][2]) or _is_around(tag, token[3], opened)
-                opened.append((tag, f"{opened[-1][1] if opened else ''}/{tag}", hidden))
+                opened.append((tag, f"{opened[-1][1] if opened else ''}/{tag}", hidden, start))
     end_block()
     return blocks
 
 
+def _article(parent: str, tag: str) -> str:
+    """The path of the element that holds the whole article, given the path of most of its text."""
+    steps = (parent if tag in FLOW else f"{parent}/{tag}").split("/")
+    for name in ("article", "main"):
+        if name in steps:
+            return "/".join(steps[: len(steps) - steps[::-1].index(name)])
+    while steps[-1] in INNER:
+        steps.pop()
+    return "/".join(steps)
+
+
 def main_text(html: str) -> str:
-    """The blocks of the content paths, one per line; empty if the page has no text outside its surroundings."""
+    """The blocks of the content paths, one per line; empty if the page has no text outside its surroundings.
+
+    Lists of links count as menus unless they are in an ``article`` or ``main`` element.
+    """
     blocks = text_blocks(html)
-    sums: dict[tuple[str, str], list[int]] = defaultdict(lambda: [0, 0])
-    for parent, tag, text in blocks:
-        own = sums[parent, tag]
-        own[0] += len(text)
-        own[1] += len(_MARKS.findall(text))
-    flow: dict[str, list[int]] = defaultdict(lambda: [0, 0])
-    for (parent, tag), (length, marks) in sums.items():
-        if tag in FLOW:
-            flow[parent][0] += length
-            flow[parent][1] += marks
-
-    def score(parent: str, tag: str) -> float:
-        length, marks = flow[parent] if tag in FLOW else sums[parent, tag]
-        return length * (marks + 1) ** 0.5
-
-    scores = {path: score(*path) for path in sums}
-    least = THRESHOLD * max(scores.values(), default=0)
-    return "\n".join(text for parent, tag, text in blocks if scores[parent, tag] >= least)
+    if not blocks:
+        return ""
+    sums: dict[tuple[str, str], list[int]] = defaultdict(lambda: [0, 0, 0])  # blocks, length, punctuation
+    lists: dict[int, list[int]] = defaultdict(lambda: [0, 0])  # length, length in links
+
+    def path(parent: str, tag: str) -> tuple[str, str]:
+        return parent, "p" if tag in FLOW else tag
+
+    for block in blocks:
+        own = sums[path(block.parent, block.tag)]
+        for k, value in enumerate((1, len(block.text), len(_MARKS.findall(block.text)))):
+            own[k] += value
+        lists[block.holder][0] += len(block.text)
+        lists[block.holder][1] += block.linked
+    best = max(sums, key=lambda x: sums[x][1] * (sums[x][2] + 1) ** 0.5)
+    article = _article(*best)
+    marked = article.endswith(("/article", "/main"))
+    whole = article in ("", "/html", "/html/body", "/body")
+
+    def ratio(n: int, length: int, marks: int) -> float:
+        return length / n * (marks / n + 1) ** 0.5
+
+    def inside(parent: str, tag: str) -> bool:
+        at = f"{parent}/{tag}"
+        # The body of a page holds everything, so only what a text has inside is part of one that is directly there.
+        return f"{at}/".startswith(f"{article}/") and (not whole or all(x in INNER or x in FLOW for x in at[len(article) + 1 :].split("/")))
+
+    def score(block: Block) -> float:
+        own = path(block.parent, block.tag)
+        if own == best:
+            return 1
+        length, linked = lists[block.holder]
+        around = inside(block.parent, block.tag) * (1 if marked else max(1 - linked / length, 0))
+        return (min(ratio(*sums[own]) / ratio(*sums[best]), 1) + around) / 2
+
+    return "\n".join(block.text for block in blocks if score(block) >= THRESHOLD)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

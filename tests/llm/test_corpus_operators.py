@@ -258,6 +258,17 @@ def test_main_text():
     assert html_text.main_text("") == "" and html_text.main_text("<p>a < b, c") == "a < b, c"
 
 
+def test_short_parts_of_a_long_article():
+    text = "".join(f"<p>{prose(k, 70).capitalize()}, and so on. More, then.</p>" for k in range(40))
+    inner = """<ul><li>A short point<li>Another</ul><table><caption>Sizes</caption><tr><th>Name<th>cm<tr><td>Oak<td>900</table>
+    <blockquote>Well said</blockquote><figure><img src="x"><figcaption>An oak</figcaption></figure>"""
+    short = ["A short point", "Another", "Sizes", "Name", "cm", "Oak", "900", "Well said", "An oak"]
+    menu = "<ul><li><a href='/'>Home</a><li><a href='/b'>Blog</a></ul>"
+    for page in (f"{menu}<article>{text}{inner}</article>", f"{menu}<div><div>{text}</div>{menu}</div>{menu}", f"{menu}<div>{text}{inner}{menu}</div>", f"{menu}{text}{inner}"):
+        lines = html_text.main_text(f"<html><body>{page}</body></html>").split("\n")
+        assert len(lines) == 40 + len(short) * (inner in page) and lines[40:] == short * (inner in page)
+
+
 def test_quality_against_labels(spark, sf001):
     documents = spark.read.parquet(os.path.join(sf001, "documents.parquet"))
     labels = spark.read.parquet(os.path.join(sf001, "labels.parquet"))
