@@ -12,7 +12,7 @@ the content. Paths above a threshold are the content.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from html import unescape
 from typing import NamedTuple
@@ -21,30 +21,51 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 class Block(NamedTuple):
-    """A block of text, the path of the element around its own, where that element begins, and how much of the text is in links."""
+    """A block of text, the path of the element around its own, where that element begins, and how much of the text is in links.
+
+    ``named`` has the beginnings of the elements around it whose names say that they aren't part of the article.
+    """
 
     parent: str
     tag: str
     text: str
     holder: int
     linked: int
+    named: tuple[int, ...]
+
+
+class Opened(NamedTuple):
+    """An element that isn't closed yet, where it begins, and whether its tag says that it is around the article.
+
+    ``named`` has the beginnings of the elements, up to this one, whose names say so.
+    """
+
+    tag: str
+    path: str
+    start: int
+    around: bool
+    named: tuple[int, ...]
 
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
-_WORDS = re.compile(r"[a-z]+")
+_PARTS = re.compile(r"[a-z]+")
 _MARKS = re.compile(r"[.,;:!?。，、！？؟]")
 
 #: Elements whose content isn't text of the page.
 RAW = frozenset("script style noscript template title textarea svg math iframe object select datalist".split())
 #: Elements that hold what surrounds an article.
 AROUND = frozenset("nav footer aside form button dialog menu".split())
-#: Words of class, id and role that name such parts.
+#: Names in class, id and role of such parts: whole ones, or their last part.
 AROUND_NAMES = frozenset(
     "ad ads advert adverts advertisement sponsor sponsored promo banner nav navbar navigation menu breadcrumb breadcrumbs header masthead footer "
     "sidebar aside widget related recommended cookie cookies consent notice alert popup modal overlay newsletter subscribe signup login "
     "share sharing social comment comments disqus respond replies reply form search pagination pager toolbar skip hidden copyright".split()
 )
+#: Last parts of names that only say that something is held.
+HOLDERS = frozenset("wrap wrapper container box inner outer area section block list item items".split())
+#: First parts of names that say what an element has or lacks, not what it is.
+STATES = frozenset("no not non has have with without hide show".split())
 #: Elements that begin and end a block of text.
 BLOCKS = frozenset(
     "html head body article section main div p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table caption thead tbody tfoot tr td th blockquote pre "
@@ -70,18 +91,44 @@ _PARAGRAPH = (frozenset(["p"]), frozenset(["td", "th", "li", "div", "article", "
 THRESHOLD = 0.15
 
 
-def _is_around(tag: str, attributes: str, inside: list) -> bool:
-    if tag in AROUND or tag == "header" and not any(x[0] in ("article", "main") for x in inside):
+def _is_around(name: str) -> bool:
+    parts = _PARTS.findall(name)
+    while len(parts) > 1 and parts[-1] in HOLDERS:
+        parts.pop()
+    return bool(parts) and parts[-1] in AROUND_NAMES and parts[0] not in STATES
+
+
+def _named_around(tag: str, attributes: str) -> bool:
+    """Whether an element's names say that it is around the article; a form may also be around the whole page."""
+    if tag == "form":
         return True
     if "=" not in attributes or tag in ("html", "body", "article", "main"):
         return False
-    return any(not AROUND_NAMES.isdisjoint(_WORDS.findall("".join(found).lower())) for found in _NAMED.findall(attributes))
+    return any(_is_around(name) for found in _NAMED.findall(attributes) for name in "".join(found).lower().split())
+
+
+def _without_named(blocks: list[Block], articles: dict[str, tuple[int, ...]]) -> list[Block]:
+    """Leaves out what is in elements named as around the article, unless they hold it.
+
+    That are those around the first ``article`` and ``main`` elements with text,
+    and those with more than half of the page's text; where there is such an
+    element, more than nine tenths, as comments can be longer than the article.
+    """
+    holding = {start for named in articles.values() for start in named}
+    lengths: Counter[int] = Counter()
+    for block in blocks:
+        for start in block.named:
+            lengths[start] += len(block.text)
+    most = sum(len(block.text) for block in blocks) * (0.9 if articles else 0.5)
+    holding |= {start for start, length in lengths.items() if length > most}
+    return [block for block in blocks if holding.issuperset(block.named)]
 
 
 def text_blocks(html: str) -> list[Block]:
     """The blocks of a page in order, without the parts that surround an article."""
     blocks: list[Block] = []
-    opened: list[tuple[str, str, bool, int]] = []  # tag, path, whether it is around the article, beginning; block elements only
+    opened: list[Opened] = []  # block elements only
+    articles: dict[str, tuple[int, ...]] = {}  # of the first article and main elements with text: the named elements around them
     parts: list[str] = []
     links: list[tuple[int, int]] = []  # the parts from and to which a link goes
 
@@ -90,9 +137,13 @@ def text_blocks(html: str) -> list[Block]:
             text = " ".join(unescape("".join(parts)).split())
             linked = sum(len(" ".join(unescape("".join(parts[a:b])).split())) for a, b in links)
             parts.clear()
-            if text and not (opened and opened[-1][2]):
-                tag, path = opened[-1][:2] if opened else ("", "")
-                blocks.append(Block(path.rpartition("/")[0], tag, text, opened[-2][3] if len(opened) > 1 else -1, linked))
+            if text and not (opened and opened[-1].around):
+                tag, path, _, _, named = opened[-1] if opened else Opened("", "", -1, False, ())
+                blocks.append(Block(path.rpartition("/")[0], tag, text, opened[-2].start if len(opened) > 1 else -1, linked, named))
+                for element in opened:
+                    # What stands in the element itself counts, not a form or notice in it.
+                    if element.tag in ("article", "main") and element.named == named:
+                        articles.setdefault(element.tag, named)
         links.clear()
 
     at, end = 0, len(html)
@@ -120,21 +171,23 @@ def text_blocks(html: str) -> list[Block]:
             end_block()
             if token[1]:
                 for k in range(len(opened) - 1, -1, -1):
-                    if opened[k][0] == tag:
+                    if opened[k].tag == tag:
                         del opened[k:]
                         break
             elif tag not in EMPTY:
                 for ends, within in (_PARAGRAPH, _CLOSES.get(tag, _PARAGRAPH)):
                     for k in range(len(opened) - 1, -1, -1):
-                        if opened[k][0] in ends:
+                        if opened[k].tag in ends:
                             del opened[k:]
                             break
-                        if opened[k][0] in within:
+                        if opened[k].tag in within:
                             break
-                hidden = bool(opened and opened[-1][2]) or _is_around(tag, token[3], opened)
-                opened.append((tag, f"{opened[-1][1] if opened else ''}/{tag}", hidden, start))
+                outer = opened[-1] if opened else Opened("", "", -1, False, ())
+                around = outer.around or tag in AROUND - {"form"} or tag == "header" and not any(x.tag in ("article", "main") for x in opened)
+                named = (*outer.named, start) if _named_around(tag, token[3]) else outer.named
+                opened.append(Opened(tag, f"{outer.path}/{tag}", start, around, named))
     end_block()
-    return blocks
+    return _without_named(blocks, articles)
 
 
 def _article(parent: str, tag: str) -> str:

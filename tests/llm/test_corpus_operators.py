@@ -269,6 +269,18 @@ def test_short_parts_of_a_long_article():
         assert len(lines) == 40 + len(short) * (inner in page) and lines[40:] == short * (inner in page)
 
 
+def test_names_of_elements_around_the_article():
+    text, rest = "<h1>Oaks</h1><p>They grow old, and tall.</p><p>They are trees, too.</p>", "<div class='comment-list'><p>Nice, very nice.</p></div>"
+    want = ["Oaks", "They grow old, and tall.", "They are trees, too."]
+    for name in ("layout has-sidebar", "no-comments", "widget", "search-page", "ad"):
+        for inner in (f"<article>{text}</article>", f"<main><div class='{name}'>{text}</div></main>", text):
+            for page in (f"<div class='{name}'>{inner}{rest}</div>", f"<form id=all><div class='{name}'>{inner}</div>{rest}</form>"):
+                assert html_text.main_text(f"<html><body>{page}</body></html>").split("\n") == want, page
+    long = "<p>All of this is in the widget, as it happens.</p>" * 20
+    assert html_text.main_text(f"<main><h1>Oaks</h1><div class='widget'>{long}</div></main>").count("\n") == 20
+    assert html_text.main_text(f"<main><article>{text}</article><div class='comments'>{rest * 9}</div></main>").split("\n") == want
+
+
 def test_quality_against_labels(spark, sf001):
     documents = spark.read.parquet(os.path.join(sf001, "documents.parquet"))
     labels = spark.read.parquet(os.path.join(sf001, "labels.parquet"))
