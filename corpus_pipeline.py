@@ -11,24 +11,28 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from flowcast.llm import exact_dedup, mixing, packing, quality, simhash
 from flowcast.llm.queries import tokenizer_file
-from flowcast.llm.selection import without
+from flowcast.llm.selection import selected
 from flowcast.llm.staging import staged
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops the documents that the quality classifier rejects."""
-    return without(docs, quality.quality_scores(docs))
+    return selected(docs, quality.quality_scores)
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keeps one document of each group of equal texts."""
-    return without(docs, exact_dedup.exact_duplicates(docs))
+    return selected(docs, exact_dedup.exact_duplicates)
 
 
 def keep_different(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keeps the first document of each group of near duplicates."""
-    groups = simhash.simhash_components(docs, shingle=3, radius=3)
-    return without(docs, groups.select("doc_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")))
+
+    def first_of_group(rows: DataFrame) -> DataFrame:
+        groups = simhash.simhash_components(rows, shingle=3, radius=3)
+        return groups.select("doc_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+
+    return selected(docs, first_of_group)
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

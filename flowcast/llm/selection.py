@@ -2,27 +2,31 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, functions as F
 
 from flowcast.llm.staging import staged
 
 
-def without(docs: DataFrame, decisions: DataFrame) -> DataFrame:
-    """``docs`` less the documents whose row in ``decisions`` isn't ``kept``.
+def selected(docs: DataFrame, decide: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows of ``docs`` that ``decide`` keeps, with all their columns.
 
-    ``decisions`` has a row (``doc_id``, ``kept``) per row of ``docs``. Texts move
-    only if the list of dropped ids is too long to be sent to every executor.
-    If several rows have one id and one of them is kept, one row of that id
-    stays: the one with the longest text. All columns of ``docs`` are kept.
+    ``decide`` gets the documents and returns a row (``doc_id``, ``kept``) for
+    each. Every row is decided on its own: if ids repeat or are missing,
+    ``decide`` sees numbers in their place, in the order of the ids. Texts move
+    only then, or if the list of dropped ids is too long to be sent to every
+    executor.
     """
-    decisions = staged(decisions.select("doc_id", "kept"))
-    per_id = decisions.groupBy("doc_id").agg(F.count("*").alias("rows"), F.max("kept").alias("kept"))
-    odd = staged(per_id.where("rows > 1 and kept").select(F.col("doc_id").alias("_id")))
-    dropped = staged(per_id.where("not kept").select(F.col("doc_id").alias("_id")))
-    out = docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["_id"]), "left_anti")
-    if odd.isEmpty():
-        return out
-    several = out.join(odd, out["doc_id"].eqNullSafe(odd["_id"]), "left_semi")
-    rows = [F.col(f"`{c}`") for c in docs.columns]
-    longest = several.groupBy("doc_id").agg(F.max_by(F.struct(*rows), F.coalesce(F.length("text"), F.lit(-1))).alias("_row"))
-    return out.join(odd, out["doc_id"].eqNullSafe(odd["_id"]), "left_anti").unionByName(longest.select("_row.*"))
+    ids = docs.select(F.col("doc_id").cast("bigint").alias("id")).groupBy("id").agg(F.count("*").alias("n"))
+    if ids.where("n > 1 or id is null").isEmpty():
+        return docs.join(_dropped(decide(docs)), F.col("doc_id").cast("bigint") == F.col("_id"), "left_anti")
+    # Numbers of the rows as they are read keep many rows of one id from being sorted in one task.
+    ordered = docs.withColumn("_read", F.monotonically_increasing_id()).orderBy(F.asc_nulls_last("doc_id"), "_read").drop("_read")
+    rows = staged(ordered.withColumn("_row", F.monotonically_increasing_id()))
+    dropped = _dropped(decide(rows.withColumn("doc_id", F.col("_row")).drop("_row")))
+    return rows.join(dropped, F.col("_row") == F.col("_id"), "left_anti").drop("_row")
+
+
+def _dropped(decisions: DataFrame) -> DataFrame:
+    return staged(decisions.where("not kept").select(F.col("doc_id").alias("_id")))

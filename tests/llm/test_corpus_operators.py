@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from flowcast.llm import chat, exact_dedup, html_text, language_model, mixing, packing, quality, sharding, simhash, vectors
 from flowcast.llm.components import components
 from flowcast.llm.queries import tokenizer_file
+from flowcast.llm.selection import selected
 
 DOCS = "doc_id bigint, text string, lang string, source string, n_chars bigint, shard int, bits string"
 
@@ -301,6 +302,15 @@ def test_quality_of_odd_rows(docs, texts, nothing):
     assert quality.quality_scores(nothing).count() == 0
 
 
+def test_selection_decides_per_row(spark):
+    rows = [(1, "good"), (1, "bad and long"), (1, "good too"), (2, "bad"), (None, "good"), (None, "fine"), (None, "bad"), (None, "fine")]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = selected(table, lambda d: d.select("doc_id", (~F.col("text").startswith("bad")).alias("kept"))).collect()
+    assert Counter(map(tuple, kept)) == Counter(r for r in rows if not r[1].startswith("bad"))
+    distinct = selected(table, exact_dedup.exact_duplicates).collect()
+    assert sorted(r["text"] for r in distinct) == sorted({t for _, t in rows}) and (1, "good") in map(tuple, distinct)
+
+
 def test_text_scores(docs, texts, nothing):
     rows = {r["doc_id"]: r for r in language_model.score_texts(docs).collect()}
     tokens = [re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or "")) + [""] for t in texts]
