@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from flowcast.llm import exact_dedup, html_text, language_model, mixing, packing, quality, sharding, simhash, vectors
+from flowcast.llm import credentials, exact_dedup, html_text, language_model, mixing, packing, quality, sharding, simhash, vectors
 from flowcast.llm.staging import staged
 
 
@@ -72,3 +72,8 @@ def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability of every document under a model learned from six sevenths of them."""
     return language_model.score_texts(_table(spark, data_dir, "documents"))
+
+
+def document_credentials(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document, and the credentials that their parts make."""
+    return credentials.credential_counts(_table(spark, data_dir, "documents"))
