@@ -1,10 +1,10 @@
-"""Models of the daily targets with MLlib: ridge and two boosted-tree presets.
+"""Models of the daily targets: ridge and two boosted-tree presets.
 
-Training data is the wide feature table (one row per series and day). Every
-fit is an MLlib estimator over a DataFrame, so one global model per target
-trains data-parallel across any number of series. Only model parameters,
-per-feature statistics and validation curves (bounded by the feature count
-and the round budget) reach the driver.
+Training data is the wide feature table (one row per series and day), so one
+global model per target trains across any number of series. Ridge is an MLlib
+estimator, boosted trees are those of ``flowcast.operators.boosting``. Only
+model parameters, per-feature statistics and validation curves (bounded by the
+feature count and the round budget) reach the driver.
 """
 
 from __future__ import annotations
@@ -12,39 +12,22 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, LinearRegression, LinearRegressionModel
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowcast.functions.dates import date_lit
+from flowcast.operators.boosting import Boosted, BoostPreset, fit_boosted
 from flowcast.parallel import in_parallel
 
 RIDGE_ALPHA = 100.0
 
-
-@dataclass(frozen=True)
-class BoostPreset:
-    """Settings of one boosted-tree model.
-
-    MLlib trees have no leaf-count cap and no L1/L2 leaf penalties; depth,
-    minimum leaf size, row and column sampling carry over.
-    """
-
-    name: str
-    max_depth: int
-    subsampling_rate: float
-    feature_subset: str
-    step_size: float = 0.05
-    min_instances_per_node: int = 10
-    seed: int = 42
-
-
-# Preset a: 31-leaf trees of depth 6 without row sampling (depth 5 keeps
-# within 32 leaves); preset b: depth 6 with 0.8 row sampling. Both sample
-# 0.8 of the features.
-PRESET_A = BoostPreset("boosted_a", max_depth=5, subsampling_rate=1.0, feature_subset="0.8")
-PRESET_B = BoostPreset("boosted_b", max_depth=6, subsampling_rate=0.8, feature_subset="0.8")
+# Both presets sample 0.8 of the features for each tree.
+PRESET_A = BoostPreset("boosted_a", max_leaves=31, l2=0.1)
+PRESET_B = BoostPreset("boosted_b", row_share=0.8, l2=1.0)
 
 
 @dataclass(frozen=True)
@@ -53,7 +36,6 @@ class RoundBudget:
 
     max_rounds: int = 2000
     patience: int = 100
-    first_rounds: int = 128  # length of the first fit
 
 
 def standardization_stats(train: DataFrame, features: list[str]) -> dict[str, tuple[float, float]]:
@@ -73,11 +55,6 @@ def standardization_stats(train: DataFrame, features: list[str]) -> dict[str, tu
     return out
 
 
-def raw_vector_column(features: list[str]) -> Column:
-    """A dense vector of the raw features (NULL as 0), built in the projection itself."""
-    return array_to_vector(F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in features]))
-
-
 def z_vector_column(stats: dict[str, tuple[float, float]]) -> Column:
     """A dense vector of z-scores ``(x - mean) / scale`` (NULL as 0)."""
     return array_to_vector(
@@ -90,11 +67,6 @@ def standardized(df: DataFrame, stats: dict[str, tuple[float, float]], out_col:
     return df.select("*", z_vector_column(stats).alias(out_col))
 
 
-def raw_vector(df: DataFrame, features: list[str], out_col: str = "x") -> DataFrame:
-    """Adds a vector of the raw features (NULL as 0)."""
-    return df.select("*", raw_vector_column(features).alias(out_col))
-
-
 def fit_ridge(train_z: DataFrame, label: str, alpha: float = RIDGE_ALPHA, n_rows: int | None = None, label_std: float | None = None) -> LinearRegressionModel:
     """L2 regression with an unpenalised intercept on standardised features.
 
@@ -132,157 +104,65 @@ def raw_scale_coefficients(model: LinearRegressionModel, stats: dict[str, tuple[
     return raw
 
 
-def boosted(preset: BoostPreset, label: str, rounds: int, weight_col: str | None = None) -> GBTRegressor:
-    gbt = GBTRegressor(
-        featuresCol="x",
-        labelCol=label,
-        lossType="squared",
-        maxIter=rounds,
-        stepSize=preset.step_size,
-        maxDepth=preset.max_depth,
-        minInstancesPerNode=preset.min_instances_per_node,
-        subsamplingRate=preset.subsampling_rate,
-        featureSubsetStrategy=preset.feature_subset,
-        seed=preset.seed,
-    )
-    if weight_col:
-        gbt.setWeightCol(weight_col)
-    return gbt
-
-
-def validation_curve(model: GBTRegressionModel, valid_x: DataFrame, label: str) -> list[float]:
-    """Validation mean absolute percentage error after each round.
-
-    Validation rows carry the weight ``1 / max(1, |y|)``; the weighted mean
-    absolute error per round, times the mean weight, is the MAPE.
-    """
-    w = F.lit(1.0) / F.greatest(F.abs(F.col(label).cast("double")), F.lit(1.0))
-    weighted = valid_x.withColumn("_w", w).withColumn(label, F.col(label).cast("double"))
-    mean_w = weighted.agg(F.avg("_w")).first()[0] or 0.0
-    curve = model.copy({model.weightCol: "_w"}).evaluateEachIteration(weighted, "absolute")
-    return [float(v) * mean_w for v in curve]
-
-
-def best_round(curve: list[float], patience: int) -> int:
-    """Round count chosen by early stopping: the best round before ``patience`` rounds without gain."""
-    best_i, best_v = 0, float("inf")
-    for i, v in enumerate(curve):
-        if v < best_v:
-            best_i, best_v = i, v
-        elif i - best_i >= patience:
-            break
-    return best_i + 1
-
-
-def fit_with_stopping(preset: BoostPreset, train_x: DataFrame, valid_x: DataFrame, label: str, budget: RoundBudget) -> tuple[GBTRegressionModel, list[float], int]:
-    """The model at its best round, its validation curve up to the stop, and the round.
-
-    MLlib can't stop a fit early, so fits double in length until the best
-    round is old enough. A seed gives the same first trees at any length, so
-    this is what one long fit with early stopping would choose.
-    """
-    n = min(budget.first_rounds, budget.max_rounds)
-    while True:
-        model = boosted(preset, label, n).fit(train_x)
-        curve = validation_curve(model, valid_x, label)
-        best = best_round(curve, budget.patience)
-        if n >= budget.max_rounds or n - best >= budget.patience:
-            break
-        n = min(2 * n, budget.max_rounds)
-    if best < n:
-        model = boosted(preset, label, best).fit(train_x)
-    return model, curve[: best + budget.patience], best
-
-
-def predict_at_round(model: GBTRegressionModel, df: DataFrame, rounds: int, out_col: str) -> DataFrame:
-    """Predictions of the first ``rounds`` trees of a boosted model.
-
-    The weighted sum of the kept trees' predictions, which is what the
-    ensemble predicts when truncated at that round.
-    """
-    trees = model.trees[:rounds]
-    weights = model.treeWeights[:rounds]
-    out = df
-    for i, tree in enumerate(trees):
-        out = tree.setFeaturesCol(model.getFeaturesCol()).setPredictionCol(f"_tree_{i}").transform(out)
-    total = sum((F.lit(float(w)) * F.col(f"_tree_{i}") for i, w in enumerate(weights)), F.lit(0.0))
-    return out.withColumn(out_col, total).drop(*[f"_tree_{i}" for i in range(len(trees))])
-
-
 @dataclass
 class TargetModels:
-    """The three models of one target and what they need to score new rows."""
+    """The three models of one target. ``ridge`` holds a weight for each raw feature and the intercept."""
 
     target: str
-    label: str
     features: list[str]
-    stats: dict[str, tuple[float, float]]
-    ridge: LinearRegressionModel
-    boosted: dict[str, GBTRegressionModel] = field(default_factory=dict)
-    rounds: dict[str, int] = field(default_factory=dict)
-    curves: dict[str, list[float]] = field(default_factory=dict)
-    vectors: tuple[Column, Column] | None = field(default=None, repr=False)
+    ridge: dict[str, float]
+    boosted: dict[str, Boosted]
+    scorer: tuple[Column, list[Column]] | None = field(default=None, repr=False)
 
-    def model_names(self) -> list[str]:
-        return list(self.boosted) + ["ridge"]
+    def _score(self, x: pd.Series) -> pd.DataFrame:
+        rows = np.stack(x.to_numpy()) if len(x) else np.empty((0, len(self.features)))
+        out = {name: model.predict(rows) for name, model in self.boosted.items()}
+        out["ridge"] = rows @ np.array([self.ridge[f] for f in self.features]) + self.ridge["intercept"]
+        return pd.DataFrame(out)
 
     def predict(self, df: DataFrame) -> DataFrame:
-        """Adds ``{target}_{model}`` prediction columns; boosted models stop at their chosen round.
+        """Adds ``{target}_{model}`` prediction columns; missing features count as 0.
 
-        The input vectors are column expressions built once per model set, so
-        scoring in a loop does not rebuild them.
+        The scoring expression is built once per model set, so a loop does not rebuild it.
         """
-        if self.vectors is None:
-            self.vectors = (raw_vector_column(self.features).alias("x"), z_vector_column(self.stats).alias("z"))
-        x = df.select("*", *self.vectors)
-        out = self.ridge.copy().setPredictionCol(f"{self.target}_ridge").transform(x)
-        for name, model in self.boosted.items():
-            k = self.rounds.get(name, len(model.trees))
-            if k >= len(model.trees):
-                out = model.copy().setPredictionCol(f"{self.target}_{name}").transform(out)
-            else:
-                out = predict_at_round(model, out, k, f"{self.target}_{name}")
-        return out.drop("x", "z")
+        if self.scorer is None:
+            names = [*self.boosted, "ridge"]
+            plain = TargetModels(self.target, self.features, self.ridge, self.boosted)
+            score = F.pandas_udf(lambda x: plain._score(x), ", ".join(f"{n} double" for n in names))
+            x = F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in self.features])
+            self.scorer = score(x).alias("_scores"), [F.col(f"_scores.{n}").alias(f"{self.target}_{n}") for n in names]
+        scores, named = self.scorer
+        return df.select("*", scores).select(*[F.col(c) for c in df.columns], *named)
 
 
 def fit_target(
-    train: DataFrame,
-    valid: DataFrame | None,
+    data: DataFrame,
     target: str,
     label: str,
     features: list[str],
     budget: RoundBudget,
     presets=(PRESET_A, PRESET_B),
+    valid: Column | None = None,
     rounds: dict[str, int] | None = None,
 ) -> TargetModels:
-    """Fits ridge and the boosted presets of one target.
+    """Fits ridge and the boosted presets of one target on the rows that aren't ``valid``.
 
-    With ``valid``, each boosted model trains until its best round is
-    ``budget.patience`` rounds old, and is then fitted with just that many
-    (see ``fit_with_stopping``). With ``rounds``, the boosted models train exactly those counts (the refit).
+    The valid rows choose each boosted model's number of rounds. With ``rounds``,
+    the boosted models train exactly those counts (the refit).
     """
-    stats = standardization_stats(train, features)
-    train_v = raw_vector(standardized(train, stats), features).withColumn(label, F.col(label).cast("double")).cache()
-    valid_v = raw_vector(standardized(valid, stats), features) if valid is not None else None
-
-    def fit_preset(p: BoostPreset):
-        if valid_v is not None:
-            return fit_with_stopping(p, train_v, valid_v, label, budget)
-        n = (rounds or {}).get(p.name, budget.max_rounds)
-        return boosted(p, label, n).fit(train_v), None, n
-
-    jobs = {"ridge": lambda: fit_ridge(train_v, label)}
-    jobs.update({p.name: (lambda p=p: fit_preset(p)) for p in presets})
-    done = in_parallel(jobs)
-    tm = TargetModels(target, label, features, stats, done["ridge"])
-    for p in presets:
-        model, curve, k = done[p.name]
-        tm.boosted[p.name] = model
-        tm.rounds[p.name] = k
-        if curve is not None:
-            tm.curves[p.name] = curve
-    train_v.unpersist()
-    return tm
+
+    def ridge() -> dict[str, float]:
+        train = data if valid is None else data.where(~valid)
+        stats = standardization_stats(train, features)
+        return raw_scale_coefficients(fit_ridge(standardized(train, stats), label), stats)
+
+    def trees(p: BoostPreset) -> Boosted:
+        if rounds is not None:
+            return fit_boosted(data, features, label, p, rounds[p.name])
+        return fit_boosted(data, features, label, p, budget.max_rounds, budget.patience, valid)
+
+    done = in_parallel({"ridge": ridge} | {p.name: (lambda p=p: trees(p)) for p in presets})
+    return TargetModels(target, features, done["ridge"], {p.name: done[p.name] for p in presets})
 
 
 def split_by_date(df: DataFrame, warmup_end: dt.date, valid_start: dt.date) -> DataFrame:

@@ -1,9 +1,9 @@
 """The modelling job: split, standardise, fit, blend, refit and forecast.
 
-Training reads the wide feature table, written once to the shared folder so
-the many MLlib passes read stored rows instead of re-planning the roll-up.
-Boosted models train until 100 rounds bring no gain, at most 2000. MLlib runs
-several jobs per tree, so a report that fits them takes minutes, not seconds.
+Training reads the stored feature table, and builds it only when a feed has
+changed since. Boosted models train until 100 rounds bring no gain, at most 2000.
+The models of the forecast are stored with their blend weights, so reports and
+later runs that need the same ones load them.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ import uuid
 from dataclasses import replace
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowcast.config import TARGETS, Period
@@ -27,8 +27,9 @@ from flowcast.operators import propensity
 from flowcast.operators import scoring as sc
 from flowcast.operators.daily import daily_aggregates, densify
 from flowcast.operators.dates import future_calendar
+from flowcast.plans.bundles import Bundle, bundle_rows, read_bundle
 from flowcast.plans.context import Inputs
-from flowcast.plans.features import date_level_table, wide_table
+from flowcast.plans.features import FEATURE_FEEDS, date_level_table, stored_features, wide_table
 from flowcast.sources.export import write_forecast_csv
 from flowcast.sources.schemas import DAILY_SUM_COLUMNS
 from flowcast.sources.store import Store, reliable_checkpoint
@@ -51,8 +52,7 @@ def on_log_scale(x: str | Column) -> Column:
 
 def _labelled(inp: Inputs) -> DataFrame:
     p = inp.period
-    wide = reliable_checkpoint(wide_table(inp))
-    return M.split_by_date(wide, p.warmup_end, p.valid_start)
+    return M.split_by_date(stored_features(inp), p.warmup_end, p.valid_start)
 
 
 def train_validation_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,9 +137,8 @@ def ridge_r2(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_split(labelled: DataFrame, budget: M.RoundBudget = BUDGET, presets=(M.PRESET_A, M.PRESET_B)) -> dict[str, M.TargetModels]:
     """The models of both targets, fitted on the training days and stopped by the validation days."""
-    train = labelled.where(F.col("split") == "train")
-    valid = labelled.where(F.col("split") == "valid")
-    return in_parallel({t: (lambda t=t, label=label: M.fit_target(train, valid, t, label, feat.target_features(t), budget, presets)) for t, label in TARGETS})
+    valid = F.col("split") == "valid"
+    return in_parallel({t: (lambda t=t, label=label: M.fit_target(labelled, t, label, feat.target_features(t), budget, presets, valid)) for t, label in TARGETS})
 
 
 def fit_models(inp: Inputs, budget: M.RoundBudget = BUDGET, presets=(M.PRESET_A, M.PRESET_B)) -> tuple[DataFrame, dict[str, M.TargetModels]]:
@@ -147,12 +146,13 @@ def fit_models(inp: Inputs, budget: M.RoundBudget = BUDGET, presets=(M.PRESET_A,
     return labelled, fit_split(labelled, budget, presets)
 
 
-def _curve_rows(spark, models: dict[str, M.TargetModels], patience: int) -> DataFrame:
-    rows = []
-    for t, tm in models.items():
-        for name, curve in tm.curves.items():
-            for i, v in enumerate(curve, start=1):
-                rows.append((t, name, i, float(v), i == tm.rounds[name]))
+def _curve_rows(spark, models: dict[str, M.TargetModels]) -> DataFrame:
+    rows = [
+        (t, name, i, error, i == len(model.trees))
+        for t, tm in models.items()
+        for name, model in tm.boosted.items()
+        for i, error in enumerate(model.errors, start=1)
+    ]
     return spark.createDataFrame(rows, "target string, model string, round int, valid_mape double, chosen boolean")
 
 
@@ -162,16 +162,16 @@ def _boosted_report(spark: SparkSession, data_dir: str, preset: M.BoostPreset) -
     valid = labelled.where(F.col("split") == "valid")
     parts = []
     for t, label in TARGETS:
-        tm = models[t]
-        scored = tm.predict(valid)
+        model = models[t].boosted[preset.name]
+        scored = models[t].predict(valid)
         p = F.col(f"{t}_{preset.name}")
         parts.append(
             scored.agg(
                 F.lit(t).alias("target"),
                 F.lit(preset.name).alias("model"),
-                F.lit(len(tm.curves[preset.name])).alias("rounds_trained"),
-                F.lit(tm.rounds[preset.name]).alias("best_round"),
-                F.lit(min(tm.curves[preset.name])).alias("best_valid_mape"),
+                F.lit(len(model.errors)).alias("rounds_trained"),
+                F.lit(len(model.trees)).alias("best_round"),
+                F.lit(min(model.errors)).alias("best_valid_mape"),
                 F.sum(daily_score(F.col(label), p, inp.settings.score)).alias("valid_score"),
             )
         )
@@ -192,7 +192,7 @@ def early_stopping_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation error curve of every tree model with the round early stopping keeps."""
     inp = Inputs(spark, data_dir)
     _, models = fit_models(inp)
-    return _curve_rows(spark, models, BUDGET.patience)
+    return _curve_rows(spark, models)
 
 
 def _validation_predictions(labelled: DataFrame, models: dict[str, M.TargetModels]) -> DataFrame:
@@ -212,9 +212,8 @@ def choose_blend(preds: DataFrame, inp: Inputs) -> tuple[tuple[float, float, flo
 
 def refit(labelled: DataFrame, models: dict[str, M.TargetModels], budget: M.RoundBudget = BUDGET) -> dict[str, M.TargetModels]:
     """All models again on training plus validation days, with the chosen round counts."""
-    return in_parallel(
-        {t: (lambda t=t, label=label: M.fit_target(labelled, None, t, label, feat.target_features(t), budget, rounds=dict(models[t].rounds))) for t, label in TARGETS}
-    )
+    rounds = {t: {name: len(model.trees) for name, model in models[t].boosted.items()} for t, _ in TARGETS}
+    return in_parallel({t: (lambda t=t, label=label: M.fit_target(labelled, t, label, feat.target_features(t), budget, rounds=rounds[t])) for t, label in TARGETS})
 
 
 def model_refit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -230,7 +229,7 @@ def model_refit(spark: SparkSession, data_dir: str) -> DataFrame:
                 scored.agg(
                     F.lit(t).alias("target"),
                     F.lit(m).alias("model"),
-                    F.lit(final[t].rounds.get(m, 0)).cast("int").alias("rounds"),
+                    F.lit(len(final[t].boosted[m].trees) if m in final[t].boosted else 0).alias("rounds"),
                     F.count(F.lit(1)).alias("rows"),
                     F.sum(daily_score(F.col(label), F.col(f"{t}_{m}"), inp.settings.score)).alias("fit_score"),
                 )
@@ -258,14 +257,17 @@ def forecast_with_models(
     number of jobs follows the horizon, not the number of series.
     """
     spec = inp.settings.features
-    frozen = feat.MARKET_COLUMNS + feat.STRUCTURE_COLUMNS
+    caps = tuple(f"{t}_cap" for t, _ in TARGETS)
+    frozen = feat.MARKET_COLUMNS + feat.STRUCTURE_COLUMNS + caps
+    # No forecast exceeds twice the greatest day of the series; series are short, one row per day.
+    observed = observed.withColumns({f"{t}_cap": 2 * F.max(label).over(Window.partitionBy(*keys)).cast("double") for t, label in TARGETS})
     state = reliable_checkpoint(fc.history_state(observed, p.cutoff, spec.history_depth, keys, carry=frozen))
     state = state.withColumns({c: on_log_scale(c) for c in feat.STRUCTURE_COLUMNS})
     # The horizon's calendar: one row per forecast day, bounded by the horizon.
     calendar = future_calendar(inp.spark, inp.holidays(), p.forecast_start, p.horizon, spec.paydays).orderBy("report_date").collect()
     # Expressions are built once and reused by every step.
     hist = [on_log_scale(v).alias(k) for k, v in fc.history_features(F.col("purchase_history"), F.col("redeem_history"), spec).items()]
-    preds = {t: M.blend([F.sinh(f"{t}_{m}") for m in BLEND_MODELS], weights, floor=True) for t, _ in TARGETS}
+    preds = {t: F.least(M.blend([F.sinh(f"{t}_{m}") for m in BLEND_MODELS], weights, floor=True), f"{t}_cap") for t, _ in TARGETS}
     advance = [
         *[F.col(k) for k in keys],
         F.concat("purchase_history", F.array(preds["purchase"])).alias("purchase_history"),
@@ -289,8 +291,15 @@ def forecast_with_models(
     )
 
 
-def learned_forecast(inp: Inputs, period: Period, budget: M.RoundBudget = BUDGET) -> DataFrame:
-    """The days after ``period.cutoff``, forecast by blended models that saw nothing later.
+def logged_features(inp: Inputs, daily: DataFrame, period: Period) -> DataFrame:
+    """Features of the days up to ``period.cutoff`` that are known before each day, amounts on a log scale."""
+    known = wide_table(inp, daily, causal=True).where(F.col("report_date") <= date_lit(period.cutoff))
+    causal = M.split_by_date(known, period.warmup_end, period.valid_start)
+    return causal.withColumns({c: on_log_scale(c) for c in LOGGED + feat.LABELS})
+
+
+def train_bundle(inp: Inputs, daily: DataFrame, period: Period, budget: M.RoundBudget = BUDGET) -> Bundle:
+    """The forecasting models and their blend weights, which saw nothing after ``period.cutoff``.
 
     Models learn from features that are known before the day, as a recursive
     forecast has no others, and on a log scale, so a few extreme days can't
@@ -298,17 +307,38 @@ def learned_forecast(inp: Inputs, period: Period, budget: M.RoundBudget = BUDGET
     ``period.valid_start`` on choose round counts and blend weights; the refit
     then learns from them too.
     """
-    daily = reliable_checkpoint(inp.daily())
-    known = F.col("report_date") <= date_lit(period.cutoff)
-    causal = M.split_by_date(wide_table(inp, daily, causal=True).where(known), period.warmup_end, period.valid_start)
-    logged = reliable_checkpoint(causal.withColumns({c: on_log_scale(c) for c in LOGGED + feat.LABELS}))
+    logged = reliable_checkpoint(logged_features(inp, daily, period))
     models = fit_split(logged, budget)
     predicted = _validation_predictions(logged, models)
     amounts = predicted.withColumns({c: F.sinh(c) for c in feat.LABELS + tuple(f"{t}_{m}" for t, _ in TARGETS for m in BLEND_MODELS)})
     weights, _ = choose_blend(amounts, inp)
+    return Bundle(refit(logged, models, budget), weights)
+
+
+def stored_bundle(inp: Inputs, daily: DataFrame, period: Period, budget: M.RoundBudget = BUDGET) -> Bundle:
+    """The stored models of a period if they were trained on the current feeds; otherwise they are trained and stored."""
+    feeds = inp.fingerprint(FEATURE_FEEDS)
+    source = f"{feeds}+{period}+{budget}" if feeds else ""
+    table = f"models_{period.cutoff:%Y%m%d}"
+    stored = inp.store().read_fresh(table, source)
+    if stored is not None:
+        return read_bundle(stored)
+    bundle = train_bundle(inp, daily, period, budget)
+    inp.store().write(bundle_rows(inp.spark, bundle), table, source=source)
+    return bundle
+
+
+def bundle_forecast(inp: Inputs, daily: DataFrame, bundle: Bundle, period: Period) -> DataFrame:
+    """The days after ``period.cutoff``, forecast from the daily totals up to then."""
     # In this form of the table, structure columns hold the last known day's own values.
-    observed = wide_table(inp, daily).where(known)
-    return forecast_with_models(inp, observed, refit(logged, models, budget), weights, period)
+    observed = wide_table(inp, daily).where(F.col("report_date") <= date_lit(period.cutoff))
+    return forecast_with_models(inp, observed, bundle.models, bundle.weights, period)
+
+
+def learned_forecast(inp: Inputs, period: Period, budget: M.RoundBudget = BUDGET) -> DataFrame:
+    """The days after ``period.cutoff``, forecast by the blended models of that period."""
+    daily = reliable_checkpoint(inp.daily())
+    return bundle_forecast(inp, daily, stored_bundle(inp, daily, period, budget), period)
 
 
 def train_and_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,36 +48,6 @@ def test_ridge_matches_closed_form(spark):
     assert np.allclose(model.coefficients.toArray(), beta[1:], rtol=1e-8, atol=1e-10)
 
 
-def test_best_round_patience():
-    assert M.best_round([5, 4, 3, 3.5, 3.2, 2.9], patience=10) == 6
-    assert M.best_round([5, 4, 3, 3.5, 3.2, 2.9], patience=2) == 3
-    assert M.best_round([1.0], patience=100) == 1
-
-
-def test_fit_stops_before_its_limit(spark):
-    """A step of one feature is learned in few rounds, and validation days with noise stop the fit."""
-    rng = np.random.default_rng(4)
-    rows = [([float(x)], 100.0 + 50.0 * float(x > 0.5) + float(e)) for x, e in zip(rng.random(120), rng.normal(0, 20, 120))]
-    df = M.raw_vector(spark.createDataFrame([(k, x[0], float(y)) for k, (x, y) in enumerate(rows)], "k int, f double, y double"), ["f"]).coalesce(1)
-    budget = M.RoundBudget(max_rounds=200, patience=5, first_rounds=8)
-    preset = M.BoostPreset("quick", max_depth=3, subsampling_rate=1.0, feature_subset="all", step_size=0.5, min_instances_per_node=2)
-    model, curve, best = M.fit_with_stopping(preset, df.where("k < 60"), df.where("k >= 60"), "y", budget)
-    assert len(model.trees) == best < 200 and len(curve) == best + 5 and min(curve) == curve[best - 1]
-
-
-def test_truncated_prediction_equals_shorter_fit(spark):
-    df, cols, _, _ = _xy(spark, n=120)
-    data = M.raw_vector(df, cols)
-    preset = M.BoostPreset("t", max_depth=3, subsampling_rate=1.0, feature_subset="all")
-    long = M.boosted(preset, "y", 6).fit(data)
-    short = M.boosted(preset, "y", 3).fit(data)
-    a = M.predict_at_round(long, data, 3, "p").select("p").collect()
-    b = short.transform(data).select("prediction").collect()
-    assert np.allclose([r[0] for r in a], [r[0] for r in b], rtol=1e-9)
-    curve = M.validation_curve(long, data, "y")
-    assert len(curve) == 6 and all(v >= 0 for v in curve)
-
-
 def _raw_rows(spark):
     rows = []
     for u in range(1, 8):
@@ -165,7 +135,7 @@ def test_learned_forecast_stays_near_the_history(spark, sf001, monkeypatch):
 
     # Trees never leave the range of their labels, so the linear model, which could, forecasts alone.
     monkeypatch.setattr(modelling, "choose_blend", lambda predictions, inp: ((0.0, 0.0, 1.0), None))
-    rows = modelling.blend_backtest(spark, sf001, RoundBudget(max_rounds=2, first_rounds=2)).collect()
+    rows = modelling.blend_backtest(spark, sf001, RoundBudget(max_rounds=2)).collect()
     daily = modelling.Inputs(spark, sf001).daily().where("report_date < '2014-08-01'")
     most = daily.agg(F.max("total_purchase").cast("double").alias("purchase"), F.max("total_redeem").cast("double").alias("redeem")).first()
     assert len({(r["report_date"], r["target"]) for r in rows}) == 62
