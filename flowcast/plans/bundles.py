@@ -1,48 +1,47 @@
-"""The models of a forecast as a stored table: one row per target and model."""
+"""The models of a forecast as a stored table, and their predictions as column expressions."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from flowcast.operators.models import PRESET_A, PRESET_B, TargetModels
 
-from flowcast.operators.boosting import Boosted, Tree
-from flowcast.operators.models import TargetModels
+SCHEMA = """target string, model string, blend_weight double, start double, weights array<double>,
+    trees array<struct<feature:array<int>,cut:array<double>,left:array<int>,value:array<double>>>"""
+DEPTH = max(PRESET_A.max_depth, PRESET_B.max_depth)
 
-SCHEMA = """target string, features array<string>, model string, blend_weight double, start double, weights array<double>,
-    errors array<double>, trees array<struct<feature:array<int>,cut:array<double>,left:array<int>,value:array<double>>>"""
 
+def bundle_rows(spark: SparkSession, models: dict[str, TargetModels], blend: dict[str, float]) -> DataFrame:
+    """One row per target and model; ``blend`` gives the weight of each model.
 
-@dataclass
-class Bundle:
-    """The models of all targets, and the weight of each model in the blend."""
+    A prediction is ``start``, plus the ``weights`` times the features, plus the
+    value of the leaf that they reach in each of ``trees``.
+    """
+    rows = []
+    for target, tm in models.items():
+        rows.append((target, "ridge", float(blend["ridge"]), tm.ridge["intercept"], [tm.ridge[f] for f in tm.features], []))
+        for name, m in tm.boosted.items():
+            rows.append((target, name, float(blend[name]), float(m.start), [], [tuple(part.tolist() for part in t) for t in m.trees]))
+    return spark.createDataFrame(rows, SCHEMA).coalesce(1)
 
-    models: dict[str, TargetModels]
-    weights: tuple[float, ...]
 
+def models_by_name(bundle: DataFrame) -> DataFrame:
+    """A single row with the map ``models`` from ``{target}_{model}`` to that model."""
+    model = F.struct("blend_weight", "start", "weights", "trees")
+    return bundle.agg(F.map_from_entries(F.collect_list(F.struct(F.concat_ws("_", "target", "model"), model))).alias("models"))
 
-def bundle_rows(spark: SparkSession, bundle: Bundle) -> DataFrame:
-    """A table from which ``read_bundle`` makes equal models. ``weights`` are those of a linear model, ``start`` its intercept."""
-    rows = []
-    for target, tm in bundle.models.items():
-        linear = (tm.ridge["intercept"], [tm.ridge[f] for f in tm.features], [], [])
-        trees = {name: (float(m.start), [], m.errors, [tuple(part.tolist() for part in t) for t in m.trees]) for name, m in tm.boosted.items()}
-        for (name, parts), weight in zip((trees | {"ridge": linear}).items(), bundle.weights):
-            rows.append((target, tm.features, name, float(weight), *parts))
-    return spark.createDataFrame(rows, SCHEMA).coalesce(1)
 
+def model_value(model: Column, x: Column) -> Column:
+    """What a stored model predicts for an array of features."""
+
+    def value(tree: Column) -> Column:
+        def below(node: Column, _: Column) -> Column:
+            feature = F.get(tree["feature"], node)
+            right = (F.get(x, feature) > F.get(tree["cut"], node)).cast("int")
+            return F.when(feature < 0, node).otherwise(F.get(tree["left"], node) + right)
+
+        return F.get(tree["value"], F.aggregate(F.sequence(F.lit(1), F.lit(DEPTH)), F.lit(0), below))
 
-def read_bundle(stored: DataFrame) -> Bundle:
-    """The models of a stored table. Its size is bounded by the round budget and the leaves of a tree."""
-    models: dict[str, TargetModels] = {}
-    weights: dict[str, float] = {}
-    for row in stored.collect():
-        weights[row["model"]] = row["blend_weight"]
-        tm = models.setdefault(row["target"], TargetModels(row["target"], row["features"], {}, {}))
-        if row["model"] == "ridge":
-            tm.ridge |= dict(zip(row["features"], row["weights"])) | {"intercept": row["start"]}
-        else:
-            trees = [Tree(*(np.array(t[part]) for part in Tree._fields)) for t in row["trees"]]
-            tm.boosted[row["model"]] = Boosted(row["start"], trees, row["errors"])
-    return Bundle(models, tuple(weights.values()))
+    linear = F.aggregate(F.zip_with(model["weights"], x, lambda w, v: F.coalesce(w * v, F.lit(0.0))), F.lit(0.0), lambda a, b: a + b)
+    return F.aggregate(model["trees"], model["start"] + linear, lambda total, tree: total + value(tree))

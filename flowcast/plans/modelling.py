@@ -9,7 +9,6 @@ later runs that need the same ones load them.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 from dataclasses import replace
 from functools import reduce
 
@@ -27,12 +26,12 @@ from flowcast.operators import propensity
 from flowcast.operators import scoring as sc
 from flowcast.operators.daily import daily_aggregates, densify
 from flowcast.operators.dates import future_calendar
-from flowcast.plans.bundles import Bundle, bundle_rows, read_bundle
+from flowcast.plans.bundles import bundle_rows, model_value, models_by_name
 from flowcast.plans.context import Inputs
 from flowcast.plans.features import FEATURE_FEEDS, date_level_table, stored_features, wide_table
 from flowcast.sources.export import write_forecast_csv
 from flowcast.sources.schemas import DAILY_SUM_COLUMNS
-from flowcast.sources.store import Store, reliable_checkpoint
+from flowcast.sources.store import reliable_checkpoint
 from flowcast.parallel import in_parallel
 
 BUDGET = M.RoundBudget()  # up to 2000 rounds, stopping after 100 without gain
@@ -240,55 +239,50 @@ def model_refit(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ forecasting with models
 
 
-def forecast_with_models(
-    inp: Inputs,
-    observed: DataFrame,
-    models: dict[str, M.TargetModels],
-    weights: tuple[float, float, float],
-    p: Period,
-    keys: tuple[str, ...] = (),
-) -> DataFrame:
-    """Recursive forecast with blended models of a log scale, all series advancing together.
-
-    One row per series carries both histories and the frozen market and
-    structure values. Each day projects the forecast-time features, scores
-    the six models, blends and floors the predictions, appends them and
-    stages the state in the shared folder, so the plan never grows with the horizon. The
-    number of jobs follows the horizon, not the number of series.
+def forecast_with_models(inp: Inputs, observed: DataFrame, bundle: DataFrame, p: Period, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Recursive forecast by the blended models of a stored ``bundle``, which learned on a log scale.
+
+    Each series is one row with both histories, the models and its frozen market
+    and structure values, and advances through all days in one projection. A day's
+    forecast is at least 0 and at most twice the greatest day of its series.
     """
     spec = inp.settings.features
     caps = tuple(f"{t}_cap" for t, _ in TARGETS)
-    frozen = feat.MARKET_COLUMNS + feat.STRUCTURE_COLUMNS + caps
-    # No forecast exceeds twice the greatest day of the series; series are short, one row per day.
-    observed = observed.withColumns({f"{t}_cap": 2 * F.max(label).over(Window.partitionBy(*keys)).cast("double") for t, label in TARGETS})
-    state = reliable_checkpoint(fc.history_state(observed, p.cutoff, spec.history_depth, keys, carry=frozen))
+    frozen = feat.MARKET_COLUMNS + feat.STRUCTURE_COLUMNS
+    # Series are short: one row per day.
+    whole = Window.partitionBy(*keys)
+    observed = observed.withColumns({f"{t}_cap": 2 * F.max(label).over(whole).cast("double") for t, label in TARGETS})
+    state = fc.history_state(observed, p.cutoff, spec.history_depth, keys, carry=frozen + caps)
     state = state.withColumns({c: on_log_scale(c) for c in feat.STRUCTURE_COLUMNS})
-    # The horizon's calendar: one row per forecast day, bounded by the horizon.
-    calendar = future_calendar(inp.spark, inp.holidays(), p.forecast_start, p.horizon, spec.paydays).orderBy("report_date").collect()
-    # Expressions are built once and reused by every step.
-    hist = [on_log_scale(v).alias(k) for k, v in fc.history_features(F.col("purchase_history"), F.col("redeem_history"), spec).items()]
-    preds = {t: F.least(M.blend([F.sinh(f"{t}_{m}") for m in BLEND_MODELS], weights, floor=True), f"{t}_cap") for t, _ in TARGETS}
-    advance = [
-        *[F.col(k) for k in keys],
-        F.concat("purchase_history", F.array(preds["purchase"])).alias("purchase_history"),
-        F.concat("redeem_history", F.array(preds["redeem"])).alias("redeem_history"),
-        F.col("last_date"),
-        *[F.col(c) for c in frozen],
-    ]
-    # The state alternates between two staging tables in the shared folder:
-    # one write per step cuts the lineage, and a step never overwrites the
-    # table it reads.
-    store = Store(inp.spark, inp.store().path(f"forecast/{uuid.uuid4().hex[:12]}"))
-    for i, day in enumerate(calendar):
-        cal = [F.lit(day[c]).alias(c) for c in feat.CALENDAR_COLUMNS + feat.HOLIDAY_COLUMNS]
-        step = state.select("*", *cal, *hist)
+    dated = feat.CALENDAR_COLUMNS + feat.HOLIDAY_COLUMNS
+    horizon = future_calendar(inp.spark, inp.holidays(), p.forecast_start, p.horizon, spec.paydays)
+    days = horizon.agg(F.array_sort(F.collect_list(F.struct("report_date", *dated))).alias("days"))
+    # The models and the calendar are one row each.
+    state = reliable_checkpoint(state.crossJoin(F.broadcast(models_by_name(bundle))).crossJoin(F.broadcast(days)))
+
+    def step(purchases: Column, redemptions: Column, day: Column) -> dict[str, Column]:
+        known = {c: F.col(c) for c in frozen} | {c: day[c] for c in dated}
+        known |= {k: on_log_scale(v) for k, v in fc.history_features(purchases, redemptions, spec).items()}
+
+        def blended(target: str, x: Column) -> Column:
+            models = [F.col("models")[f"{target}_{m}"] for m in BLEND_MODELS]
+            return sum((m["blend_weight"] * F.sinh(model_value(m, x)) for m in models), F.lit(0.0))
+
+        out = {}
         for t, _ in TARGETS:
-            step = models[t].predict(step)
-        state = store.stage(step.select(*advance), f"state_{i % 2}")
-    h = p.horizon
-    return fc.explode_forecast(
-        state, F.struct(F.col("purchase_history").alias("p"), F.col("redeem_history").alias("r")), p.forecast_start, h, keys
-    )
+            x = F.array(*[F.coalesce(known[f].cast("double"), F.lit(0.0)) for f in feat.target_features(t)])
+            # The features are bound to a variable, so they are computed once for all trees.
+            value = F.get(F.transform(F.array(x), lambda v: blended(t, v)), F.lit(0))
+            out[t] = F.least(F.greatest(value, F.lit(0.0)), f"{t}_cap")
+        return out
+
+    def advance(done: Column, day: Column) -> Column:
+        new = step(done["p"], done["r"], day)
+        return F.struct(F.concat(done["p"], F.array(new["purchase"])).alias("p"), F.concat(done["r"], F.array(new["redeem"])).alias("r"))
+
+    start = F.struct(F.col("purchase_history").alias("p"), F.col("redeem_history").alias("r"))
+    advanced = state.select(*keys, F.aggregate("days", start, advance).alias("done"))
+    return fc.explode_forecast(advanced, F.col("done"), p.forecast_start, p.horizon, keys)
 
 
 def logged_features(inp: Inputs, daily: DataFrame, period: Period) -> DataFrame:
@@ -298,8 +292,8 @@ def logged_features(inp: Inputs, daily: DataFrame, period: Period) -> DataFrame:
     return causal.withColumns({c: on_log_scale(c) for c in LOGGED + feat.LABELS})
 
 
-def train_bundle(inp: Inputs, daily: DataFrame, period: Period, budget: M.RoundBudget = BUDGET) -> Bundle:
-    """The forecasting models and their blend weights, which saw nothing after ``period.cutoff``.
+def train_bundle(inp: Inputs, daily: DataFrame, period: Period, budget: M.RoundBudget = BUDGET) -> DataFrame:
+    """The forecasting models and their blend weights as a table. They saw nothing after ``period.cutoff``.
 
     Models learn from features that are known before the day, as a recursive
     forecast has no others, and on a log scale, so a few extreme days can't
@@ -312,27 +306,25 @@ def train_bundle(inp: Inputs, daily: DataFrame, period: Period, budget: M.RoundB
     predicted = _validation_predictions(logged, models)
     amounts = predicted.withColumns({c: F.sinh(c) for c in feat.LABELS + tuple(f"{t}_{m}" for t, _ in TARGETS for m in BLEND_MODELS)})
     weights, _ = choose_blend(amounts, inp)
-    return Bundle(refit(logged, models, budget), weights)
+    return bundle_rows(inp.spark, refit(logged, models, budget), dict(zip(BLEND_MODELS, weights)))
 
 
-def stored_bundle(inp: Inputs, daily: DataFrame, period: Period, budget: M.RoundBudget = BUDGET) -> Bundle:
+def stored_bundle(inp: Inputs, daily: DataFrame, period: Period, budget: M.RoundBudget = BUDGET) -> DataFrame:
     """The stored models of a period if they were trained on the current feeds; otherwise they are trained and stored."""
     feeds = inp.fingerprint(FEATURE_FEEDS)
     source = f"{feeds}+{period}+{budget}" if feeds else ""
     table = f"models_{period.cutoff:%Y%m%d}"
     stored = inp.store().read_fresh(table, source)
     if stored is not None:
-        return read_bundle(stored)
-    bundle = train_bundle(inp, daily, period, budget)
-    inp.store().write(bundle_rows(inp.spark, bundle), table, source=source)
-    return bundle
+        return stored
+    return inp.store().write(train_bundle(inp, daily, period, budget), table, source=source)
 
 
-def bundle_forecast(inp: Inputs, daily: DataFrame, bundle: Bundle, period: Period) -> DataFrame:
+def bundle_forecast(inp: Inputs, daily: DataFrame, bundle: DataFrame, period: Period) -> DataFrame:
     """The days after ``period.cutoff``, forecast from the daily totals up to then."""
     # In this form of the table, structure columns hold the last known day's own values.
     observed = wide_table(inp, daily).where(F.col("report_date") <= date_lit(period.cutoff))
-    return forecast_with_models(inp, observed, bundle.models, bundle.weights, period)
+    return forecast_with_models(inp, observed, bundle, period)
 
 
 def learned_forecast(inp: Inputs, period: Period, budget: M.RoundBudget = BUDGET) -> DataFrame:

@@ -42,7 +42,7 @@ def ledger_stream(spark: SparkSession, s: StreamSettings) -> DataFrame:
     return spark.readStream.schema(LEDGER_RAW).option("maxFilesPerTrigger", s.max_files_per_trigger).parquet(s.landing)
 
 
-def _days_touched(batch: DataFrame, period: Period) -> list[dt.date]:
+def days_touched(batch: DataFrame, period: Period) -> list[dt.date]:
     """Valid in-span days present in a batch (bounded by the period's length)."""
     days = batch.select(parse_yyyymmdd("report_date").alias("d")).where(
         F.col("d").between(date_lit(period.start), date_lit(period.cutoff))
@@ -61,7 +61,7 @@ def run_ledger_stream(spark: SparkSession, s: StreamSettings, ledger: LedgerStor
     def apply(batch: DataFrame, batch_id: int) -> None:
         ledger.upsert(batch, tag=f"batch_{batch_id}")
         if daily:
-            days = _days_touched(batch, period)
+            days = days_touched(batch, period)
             if days:
                 ledger.write_daily(ledger.daily_for(days, period.start, period.cutoff))
 
@@ -160,7 +160,7 @@ def daily_refresh_changes(spark: SparkSession, data_dir: str, at: dt.datetime =
     base, increment = split_by_arrival(inp.raw("ledger"), at)
     ledger.load(base)
     ledger.write_daily(daily_totals(ledger.current(), p.start, p.cutoff), full=True)
-    days = _days_touched(increment, p)
+    days = days_touched(increment, p)
     if not days:
         return spark.createDataFrame([], CHANGES_SCHEMA)
     old = reliable_checkpoint(ledger.daily().where(F.col("report_date").isin(days)))
@@ -195,6 +195,7 @@ __all__ = [
     "StreamSettings",
     "arrival_report",
     "daily_refresh_changes",
+    "days_touched",
     "dense_daily",
     "incremental_ledger_merge",
     "run_arrival_monitor",

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from flowcast.operators import models as M
 from flowcast.operators.boosting import BoostPreset, fit_boosted
-from flowcast.plans.bundles import Bundle, bundle_rows, read_bundle
+from flowcast.plans.bundles import bundle_rows, model_value, models_by_name
 
 PLAIN = BoostPreset("plain", max_depth=3, max_leaves=6, column_share=1.0, l1=0.5, l2=2.0, rate=0.3, least_rows=4)
 FEATURES = ["a", "b", "c"]
@@ -96,9 +96,11 @@ def test_no_rows_and_constant_labels(spark, table):
 def test_stored_models_predict_the_same(spark, table, tmp_path):
     df, _, _ = table
     models = {t: M.fit_target(df.withColumn("y", F.col("y") * k), t, "y", FEATURES, M.RoundBudget(20, 5), valid=F.col("k") > 250) for k, t in enumerate(("purchase", "redeem"), 1)}
-    bundle_rows(spark, Bundle(models, (0.2, 0.3, 0.5))).write.parquet(str(tmp_path / "models"))
-    loaded = read_bundle(spark.read.parquet(str(tmp_path / "models")))
-    assert loaded.weights == (0.2, 0.3, 0.5)
+    bundle_rows(spark, models, {"boosted_a": 0.2, "boosted_b": 0.3, "ridge": 0.5}).write.parquet(str(tmp_path / "models"))
+    stored = df.crossJoin(models_by_name(spark.read.parquet(str(tmp_path / "models"))))
+    x = F.array(*[F.coalesce(F.col(f).cast("double"), F.lit(0.0)) for f in FEATURES])
     for t, model in models.items():
         names = [f"{t}_{m}" for m in ("boosted_a", "boosted_b", "ridge")]
-        assert model.predict(df).select("k", *names).exceptAll(loaded.models[t].predict(df).select("k", *names)).isEmpty()
+        want = model.predict(df).select("k", *names).orderBy("k").toPandas()
+        got = stored.select("k", *[model_value(F.col("models")[n], x).alias(n) for n in names]).orderBy("k").toPandas()
+        assert np.allclose(got, want, rtol=1e-9)
