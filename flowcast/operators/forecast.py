@@ -6,13 +6,14 @@ expressions over that history (``history_features``). Rule-based forecasts
 (the same-weekday rule, fixed linear coefficients) advance all days inside a
 single ``aggregate`` higher-order function per row: every series is forecast
 in one projection, in parallel across partitions, with no job per step and
-no state on the driver. Model-based forecasts advance step by step in
-``flowcast.operators.models``.
+no state on the driver. Forecasts of stored models do the same with the
+models as columns.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -120,6 +121,29 @@ def _advance(state: DataFrame, step, horizon: int) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.lit(horizon)), init, merge)
 
 
+def with_once(x: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(x)``, where ``x`` is computed once, however often it is used."""
+    return F.get(F.transform(F.array(x), use), F.lit(0))
+
+
+def linear_value(start: Column, weights: Column, x: Column) -> Column:
+    """``start`` plus the ``weights`` times the features ``x``. Without weights, it is ``start``."""
+    return F.aggregate(F.zip_with(weights, x, lambda w, v: F.coalesce(w * v, F.lit(0.0))), start, lambda a, b: a + b)
+
+
+def advance_days(predict: Callable[[Column, Column, Column], dict[str, Column]]) -> Column:
+    """Both histories (``p`` and ``r``) after all entries of the column ``days``.
+
+    ``predict`` gives each target's total on a day from the two histories before it and its entry.
+    """
+
+    def add(done: Column, day: Column) -> Column:
+        new = predict(done["p"], done["r"], day)
+        return F.struct(F.concat(done["p"], F.array(new["purchase"])).alias("p"), F.concat(done["r"], F.array(new["redeem"])).alias("r"))
+
+    return F.aggregate("days", F.struct(F.col("purchase_history").alias("p"), F.col("redeem_history").alias("r")), add)
+
+
 def explode_forecast(state: DataFrame, advanced: Column, start: dt.date, horizon: int, keys) -> DataFrame:
     fc = state.select(
         *keys,

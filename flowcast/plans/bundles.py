@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowcast.operators.forecast import linear_value
 from flowcast.operators.models import PRESET_A, PRESET_B, TargetModels
 
 SCHEMA = """target string, model string, blend_weight double, start double, weights array<double>,
@@ -43,5 +44,4 @@ def model_value(model: Column, x: Column) -> Column:
 
         return F.get(tree["value"], F.aggregate(F.sequence(F.lit(1), F.lit(DEPTH)), F.lit(0), below))
 
-    linear = F.aggregate(F.zip_with(model["weights"], x, lambda w, v: F.coalesce(w * v, F.lit(0.0))), F.lit(0.0), lambda a, b: a + b)
-    return F.aggregate(model["trees"], model["start"] + linear, lambda total, tree: total + value(tree))
+    return F.aggregate(model["trees"], linear_value(model["start"], model["weights"], x), lambda total, tree: total + value(tree))

@@ -22,6 +22,7 @@ from flowcast.functions.scoring import daily_score
 from flowcast.operators import features as feat
 from flowcast.operators import forecast as fc
 from flowcast.operators import models as M
+from flowcast.operators import own_models as own
 from flowcast.operators import propensity
 from flowcast.operators import scoring as sc
 from flowcast.operators.daily import daily_aggregates, densify
@@ -29,6 +30,7 @@ from flowcast.operators.dates import future_calendar
 from flowcast.plans.bundles import bundle_rows, model_value, models_by_name
 from flowcast.plans.context import Inputs
 from flowcast.plans.features import FEATURE_FEEDS, date_level_table, stored_features, wide_table
+from flowcast.sources.calendar import date_spine
 from flowcast.sources.export import write_forecast_csv
 from flowcast.sources.schemas import DAILY_SUM_COLUMNS
 from flowcast.sources.store import reliable_checkpoint
@@ -271,17 +273,10 @@ def forecast_with_models(inp: Inputs, observed: DataFrame, bundle: DataFrame, p:
         out = {}
         for t, _ in TARGETS:
             x = F.array(*[F.coalesce(known[f].cast("double"), F.lit(0.0)) for f in feat.target_features(t)])
-            # The features are bound to a variable, so they are computed once for all trees.
-            value = F.get(F.transform(F.array(x), lambda v: blended(t, v)), F.lit(0))
-            out[t] = F.least(F.greatest(value, F.lit(0.0)), f"{t}_cap")
+            out[t] = F.least(F.greatest(fc.with_once(x, lambda v: blended(t, v)), F.lit(0.0)), f"{t}_cap")
         return out
 
-    def advance(done: Column, day: Column) -> Column:
-        new = step(done["p"], done["r"], day)
-        return F.struct(F.concat(done["p"], F.array(new["purchase"])).alias("p"), F.concat(done["r"], F.array(new["redeem"])).alias("r"))
-
-    start = F.struct(F.col("purchase_history").alias("p"), F.col("redeem_history").alias("r"))
-    advanced = state.select(*keys, F.aggregate("days", start, advance).alias("done"))
+    advanced = state.select(*keys, fc.advance_days(step).alias("done"))
     return fc.explode_forecast(advanced, F.col("done"), p.forecast_start, p.horizon, keys)
 
 
@@ -415,6 +410,38 @@ def global_model_many_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return fc.linear_forecast(state, coefficients, p.forecast_start, p.horizon, ("city",), spec)
 
 
+def _own_models(inp: Inputs, daily: DataFrame, cutoffs: list[dt.date], keys: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Past totals of each series, its own linear models at each cutoff, and their forecasts of the month after it."""
+    p, spec = inp.period, inp.settings.features
+    dated = own.dated_features(date_spine(inp.spark, p.start, p.spine_end), inp.holidays(), spec.paydays)
+    past = reliable_checkpoint(own.histories(daily, keys, spec.history_depth))
+    models = reliable_checkpoint(own.fit_series(past, dated, p.warmup_end, cutoffs, keys, M.RIDGE_ALPHA, spec))
+    return past, models, own.own_forecasts(past, models, dated, keys, spec)
+
+
+def rolling_origin_backtest(spark: SparkSession, data_dir: str, months: int = 10) -> DataFrame:
+    """Scores of the last ``months`` observed months, each forecast from its eve by a linear model fitted then and by the seasonal rule."""
+    inp = Inputs(spark, data_dir)
+    cutoffs = propensity.month_ends(inp.period.valid_start - dt.timedelta(days=1), months)
+    daily = inp.daily()
+    past, _, ridge = _own_models(inp, daily, cutoffs)
+    start = inp.period.forecast_start
+    rule = fc.seasonal_forecast(past.where(F.col("cutoff").isin(cutoffs)), start, 31, ("cutoff",))
+    rule = rule.withColumn("report_date", F.date_add("cutoff", F.datediff("report_date", date_lit(start)) + 1))
+    both = ridge.join(rule.withColumnsRenamed({t: f"{t}_rule" for t, _ in TARGETS}), ["cutoff", "report_date"])
+    names = {"ridge": ("purchase", "redeem"), "seasonal": ("purchase_rule", "redeem_rule")}
+    return sc.model_scores(both.join(daily.select("report_date", *feat.LABELS), "report_date"), names, inp.settings.score, keys=("cutoff",))
+
+
+def city_own_model_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every city forecast 30 days ahead by linear models of its own, which are stored."""
+    inp = Inputs(spark, data_dir)
+    _, models, forecast = _own_models(inp, inp.city_daily(), [inp.period.cutoff], ("city",))
+    names = F.when(F.col("target") == "purchase", F.lit(own.model_features("purchase"))).otherwise(F.lit(own.model_features("redeem")))
+    inp.store().write(models.withColumn("features", names), "city_models")
+    return forecast.select("city", "report_date", "purchase", "redeem")
+
+
 def causal_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 80-column table with trend and structure columns computed from earlier days only."""
     inp = Inputs(spark, data_dir)
