@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowcast.config import TARGETS
+from flowcast.functions.dates import date_lit
+from flowcast.operators import audience, quality, reconcile, series, summaries
 from flowcast.operators import forecast as fc
-from flowcast.operators import quality, series, summaries
 from flowcast.operators import scoring as sc
 from flowcast.operators.asof import market_features
 from flowcast.operators.daily import daily_aggregates, densify
@@ -24,6 +25,7 @@ from flowcast.operators.ingest import current_ledger, raw_day_between, stored_pr
 from flowcast.plans.context import Inputs
 from flowcast.sources.calendar import date_spine
 from flowcast.sources.schemas import MARKET_FEATURE_RATES, MARKET_FEATURE_YIELDS, RATE_COLUMNS, YIELD_COLUMNS
+from flowcast.sources.store import reliable_checkpoint
 
 # ---------------------------------------------------------------- series
 
@@ -367,3 +369,41 @@ def seasonal_backtest_score(spark: SparkSession, data_dir: str) -> DataFrame:
     joined = actual.join(fcst, "report_date", "left")
     scores = sc.model_scores(joined, {"seasonal": ("purchase", "redeem")}, inp.settings.score)
     return scores.select("purchase_score", "redeem_score", "total_score")
+
+
+def active_user_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated users that each city kept, won and lost from month to month, from stored daily summaries."""
+    inp = Inputs(spark, data_dir)
+    source = inp.fingerprint(("ledger", "profiles"))
+    stored = inp.store().read_fresh("daily_users", source)
+    if stored is None:
+        stored = inp.store().write(audience.daily_users(inp.ledger_with(("city",)), ("city",)), "daily_users", source=source)
+    months = audience.users_by(F.trunc("report_date", "month"), stored, ("city",))
+    changes = audience.user_changes(months, F.add_months("period", 1), ("city",))
+    p = inp.period
+    return changes.where(F.col("period").between(date_lit(p.warmup_end), date_lit(p.cutoff))).withColumnRenamed("period", "month")
+
+
+def reconciled_city_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """City forecasts that add up to the fund's; the least reliable series move most."""
+    inp = Inputs(spark, data_dir)
+    p, depth = inp.period, inp.settings.features.history_depth
+    eve = p.valid_start - dt.timedelta(days=1)
+
+    def by_target(df: DataFrame, columns: dict[str, str], keys: tuple[str, ...]) -> DataFrame:
+        pairs = F.array(*[F.struct(F.lit(t).alias("target"), F.col(c).cast("double").alias("amount")) for t, c in columns.items()])
+        return df.select(*keys, "report_date", F.inline(pairs))
+
+    def own_forecasts(daily: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+        daily = reliable_checkpoint(daily.select(*keys, "report_date", *[c for _, c in TARGETS]))
+        same = {t: t for t, _ in TARGETS}
+        past = by_target(fc.seasonal_forecast(fc.history_state(daily, eve, depth, keys), p.valid_start, (p.cutoff - eve).days, keys), same, keys)
+        errors = reconcile.squared_error(past, by_target(daily, dict(TARGETS), keys), keys)
+        ahead = by_target(fc.seasonal_forecast(fc.history_state(daily, p.cutoff, depth, keys), p.forecast_start, p.horizon, keys), same, keys)
+        on = F.col("x.target") == F.col("e.target")
+        for k in keys:
+            on &= F.col(f"x.{k}").eqNullSafe(F.col(f"e.{k}"))
+        return ahead.alias("x").join(errors.alias("e"), on).select("x.*", "e.uncertainty")
+
+    both = reconcile.reconciled(own_forecasts(inp.city_daily(), ("city",)), own_forecasts(inp.daily(), ()), ("city",))
+    return both.withColumnsRenamed({"amount": "own_forecast", "whole_forecast": "fund_forecast"})

@@ -9,7 +9,7 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from flowcast.sources import schemas
@@ -34,23 +34,22 @@ def read_feed(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Comma-separated feed with one header row, optional quotes and CRLF ends.
-
-    Empty fields become NULL; a malformed line fails the read.
-    """
+def csv_options(reader: DataFrameReader) -> DataFrameReader:
+    """Comma-separated with one header row, optional quotes and any line ends; empty fields become NULL."""
     return (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("mode", "FAILFAST")
+        reader.option("header", True)
         .option("quote", '"')
         .option("emptyValue", None)
         .option("nullValue", "")
         .option("timestampFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS][XXX]")
-        .csv(path)
     )
 
 
+def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A comma-separated feed. A malformed line fails the read; ``flowcast.sources.delimited`` keeps such lines aside."""
+    return csv_options(spark.read.schema(schema)).option("mode", "FAILFAST").csv(path)
+
+
 def read_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_feed(spark, data_dir, "ledger")
 
