@@ -8,13 +8,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from flowcast.config import TARGETS
 from flowcast.functions.dates import date_lit
 from flowcast.operators.daily import SUM_TYPE, densify
+from flowcast.sources.schemas import MONEY_COLUMNS
 
 NET_TYPE = DecimalType(31, 2)
 RUNNING_TYPE = DecimalType(38, 2)
@@ -250,3 +251,35 @@ def flow_spikes(ledger: DataFrame, start: dt.date, end: dt.date, days: int = 28,
         "top_amount",
         (F.col("top_amount").cast("double") / F.col("total").cast("double")).alias("top_share"),
     )
+
+
+def yield_credits(ledger: DataFrame, yields: DataFrame) -> DataFrame:
+    """Per user: the yield credited, and what the fund's yield grants on the balances, over the days with both.
+
+    ``yields`` has the latest known ``yield_per_10k`` of each date.
+    """
+    known = ledger.join(F.broadcast(yields.where("yield_per_10k is not null")), "report_date")
+    due = F.greatest(F.col("yesterday_balance"), F.lit(0)).cast("double") * F.col("yield_per_10k") / 10000
+    sums = known.groupBy("user_id").agg(F.count("*").alias("days"), F.sum("share_amount").cast(SUM_TYPE).alias("credited"), F.sum(due).alias("due"))
+    return sums.withColumn("difference", F.col("credited").cast("double") - F.col("due"))
+
+
+def monthly_bookings(rows: DataFrame, first_close: dt.date) -> DataFrame:
+    """What each monthly close books for each business month: the change of its totals since the close before.
+
+    ``rows`` are all versions of the ledger's rows, with ``close_month`` for the
+    close that first knows them. Each (user, day) is reduced to its latest
+    version per close, and a version books its difference from the last one.
+    """
+    flows = [c for _, c in TARGETS]
+    close = F.greatest("close_month", date_lit(first_close)).alias("close_month")
+    latest = F.max(F.struct("loaded_at", *MONEY_COLUMNS)).alias("v")
+    versions = rows.groupBy("user_id", "report_date", close).agg(latest)
+    before = Window.partitionBy("user_id", "report_date").orderBy("close_month")
+
+    def amount(c: str) -> Column:
+        return F.coalesce(F.col(f"v.{c}"), F.lit(0))
+
+    changes = versions.select("close_month", F.trunc("report_date", "month").alias("business_month"), *[(amount(c) - F.coalesce(F.lag(amount(c)).over(before), F.lit(0))).alias(c) for c in flows])
+    booked = changes.groupBy("close_month", "business_month").agg(*[F.sum(c).cast(SUM_TYPE).alias(f"booked_{t}") for t, c in TARGETS])
+    return booked.where("booked_purchase != 0 or booked_redeem != 0")

@@ -7,21 +7,22 @@ DataFrame; nothing is collected.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowcast.config import TARGETS
-from flowcast.functions.dates import date_lit
-from flowcast.operators import audience, quality, reconcile, series, summaries
+from flowcast.functions.dates import date_lit, utc_day
+from flowcast.operators import audience, holders, quality, reconcile, series, summaries
 from flowcast.operators import forecast as fc
 from flowcast.operators import scoring as sc
-from flowcast.operators.asof import market_features
+from flowcast.operators.asof import asof_join, market_features
 from flowcast.operators.daily import daily_aggregates, densify
 from flowcast.operators.dates import calendar_features, future_calendar as future_calendar_op
 from flowcast.operators.features import MARKET_COLUMNS
-from flowcast.operators.ingest import current_ledger, raw_day_between, stored_profiles, with_parsed_date
+from flowcast.operators.ingest import current_ledger, raw_day_between, stored_profiles, valid_ledger_rows, with_parsed_date
 from flowcast.plans.context import Inputs
 from flowcast.sources.calendar import date_spine
 from flowcast.sources.schemas import MARKET_FEATURE_RATES, MARKET_FEATURE_YIELDS, RATE_COLUMNS, YIELD_COLUMNS
@@ -407,3 +408,35 @@ def reconciled_city_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
     both = reconcile.reconciled(own_forecasts(inp.city_daily(), ("city",)), own_forecasts(inp.daily(), ()), ("city",))
     return both.withColumnsRenamed({"amount": "own_forecast", "whole_forecast": "fund_forecast"})
+
+
+def holder_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """At each month's end, how much of the customers' money the largest holders own."""
+    inp = Inputs(spark, data_dir)
+    p = inp.period
+    return holders.concentration(reliable_checkpoint(holders.month_end_balances(inp.span_ledger(), p.cutoff)), p.start, p.cutoff)
+
+
+def yield_credit_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The yield credited to each user against what the published fund yield grants."""
+    inp = Inputs(spark, data_dir)
+    p = inp.period
+    return summaries.yield_credits(inp.span_ledger(), asof_join(date_spine(spark, p.start, p.cutoff), inp.fund_yields(), ("yield_per_10k",)))
+
+
+def monthly_close_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Books each month's flows once, and late or restated amounts as corrections in the next close.
+
+    A month closes on the second of the next, at 00:00 UTC. Bookings are stored
+    per close; closes that are stored already are left as they are.
+    """
+    inp = Inputs(spark, data_dir)
+    p, store = inp.period, inp.store()
+    rows = valid_ledger_rows(raw_day_between(inp.raw("ledger"), p.start, p.cutoff)).where(F.col("report_date").between(date_lit(p.start), date_lit(p.cutoff)))
+    closed_by = F.trunc(F.date_sub(utc_day("loaded_at"), 1), "month")
+    bookings = summaries.monthly_bookings(rows.withColumn("close_month", closed_by), p.start)
+    books = f"books_{hashlib.sha1(inp.fingerprint(('ledger',)).encode()).hexdigest()[:12]}"
+    if store.has_partitioned(books):
+        bookings = bookings.join(F.broadcast(store.read_partitioned(books).select("close_month").distinct()), "close_month", "left_anti")
+    store.overwrite_partitions(bookings.coalesce(1), books, ("close_month",))
+    return store.read_partitioned(books).select("close_month", "business_month", "booked_purchase", "booked_redeem")
