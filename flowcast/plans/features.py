@@ -107,11 +107,11 @@ def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return inp.store().write(wide_table(inp), "features", source=inp.fingerprint(FEATURE_FEEDS))
 
 
-def stored_features(inp: Inputs) -> DataFrame:
-    """The stored feature table if it was built from the current feeds; otherwise it is rebuilt."""
-    source = inp.fingerprint(FEATURE_FEEDS)
-    stored = inp.store().read_fresh("features", source)
-    return stored if stored is not None else inp.store().write(wide_table(inp), "features", source=source)
+def stored_features(inp: Inputs, causal: bool = False) -> DataFrame:
+    """The stored feature table, or its leak-free form, if it was built from the current feeds; otherwise it is rebuilt."""
+    source, table = inp.fingerprint(FEATURE_FEEDS), "causal_features" if causal else "features"
+    stored = inp.store().read_fresh(table, source)
+    return stored if stored is not None else inp.store().write(wide_table(inp, causal=causal), table, source=source)
 
 
 def audit(features: DataFrame) -> DataFrame:

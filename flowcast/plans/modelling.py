@@ -142,8 +142,20 @@ def fit_split(labelled: DataFrame, budget: M.RoundBudget = BUDGET, presets=(M.PR
     return in_parallel({t: (lambda t=t, label=label: M.fit_target(labelled, t, label, feat.target_features(t), budget, presets, valid)) for t, label in TARGETS})
 
 
+def on_model_scale(features: DataFrame, period: Period) -> DataFrame:
+    """Modelling days up to ``period.cutoff``, each in its split, with amounts on a log scale."""
+    days = M.split_by_date(features.where(F.col("report_date") <= date_lit(period.cutoff)), period.warmup_end, period.valid_start)
+    return days.withColumns({c: on_log_scale(c) for c in LOGGED + feat.LABELS})
+
+
+def in_amounts(predicted: DataFrame) -> DataFrame:
+    """Labels and predictions back as amounts."""
+    return predicted.withColumns({c: F.sinh(c) for c in feat.LABELS + tuple(f"{t}_{m}" for t, _ in TARGETS for m in BLEND_MODELS)})
+
+
 def fit_models(inp: Inputs, budget: M.RoundBudget = BUDGET, presets=(M.PRESET_A, M.PRESET_B)) -> tuple[DataFrame, dict[str, M.TargetModels]]:
-    labelled = _labelled(inp)
+    """Models of the stored features that are known before each day, and the rows that they were fitted on."""
+    labelled = reliable_checkpoint(on_model_scale(stored_features(inp, causal=True), inp.period))
     return labelled, fit_split(labelled, budget, presets)
 
 
@@ -154,7 +166,7 @@ def _curve_rows(spark, models: dict[str, M.TargetModels]) -> DataFrame:
         for name, model in tm.boosted.items()
         for i, error in enumerate(model.errors, start=1)
     ]
-    return spark.createDataFrame(rows, "target string, model string, round int, valid_mape double, chosen boolean")
+    return spark.createDataFrame(rows, "target string, model string, round int, valid_error double, chosen boolean")
 
 
 def _boosted_report(spark: SparkSession, data_dir: str, preset: M.BoostPreset) -> DataFrame:
@@ -172,8 +184,8 @@ def _boosted_report(spark: SparkSession, data_dir: str, preset: M.BoostPreset) -
                 F.lit(preset.name).alias("model"),
                 F.lit(len(model.errors)).alias("rounds_trained"),
                 F.lit(len(model.trees)).alias("best_round"),
-                F.lit(min(model.errors)).alias("best_valid_mape"),
-                F.sum(daily_score(F.col(label), p, inp.settings.score)).alias("valid_score"),
+                F.lit(min(model.errors)).alias("best_valid_error"),
+                F.sum(daily_score(F.sinh(label), F.sinh(p), inp.settings.score)).alias("valid_score"),
             )
         )
     return reduce(DataFrame.unionByName, parts)
@@ -201,7 +213,7 @@ def _validation_predictions(labelled: DataFrame, models: dict[str, M.TargetModel
     out = valid
     for t, _ in TARGETS:
         out = models[t].predict(out)
-    return out
+    return in_amounts(out)
 
 
 def choose_blend(preds: DataFrame, inp: Inputs) -> tuple[tuple[float, float, float], DataFrame]:
@@ -232,7 +244,7 @@ def model_refit(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.lit(m).alias("model"),
                     F.lit(len(final[t].boosted[m].trees) if m in final[t].boosted else 0).alias("rounds"),
                     F.count(F.lit(1)).alias("rows"),
-                    F.sum(daily_score(F.col(label), F.col(f"{t}_{m}"), inp.settings.score)).alias("fit_score"),
+                    F.sum(daily_score(F.sinh(label), F.sinh(f"{t}_{m}"), inp.settings.score)).alias("fit_score"),
                 )
             )
     return reduce(DataFrame.unionByName, parts)
@@ -280,13 +292,6 @@ def forecast_with_models(inp: Inputs, observed: DataFrame, bundle: DataFrame, p:
     return fc.explode_forecast(advanced, F.col("done"), p.forecast_start, p.horizon, keys)
 
 
-def logged_features(inp: Inputs, daily: DataFrame, period: Period) -> DataFrame:
-    """Features of the days up to ``period.cutoff`` that are known before each day, amounts on a log scale."""
-    known = wide_table(inp, daily, causal=True).where(F.col("report_date") <= date_lit(period.cutoff))
-    causal = M.split_by_date(known, period.warmup_end, period.valid_start)
-    return causal.withColumns({c: on_log_scale(c) for c in LOGGED + feat.LABELS})
-
-
 def train_bundle(inp: Inputs, daily: DataFrame, period: Period, budget: M.RoundBudget = BUDGET) -> DataFrame:
     """The forecasting models and their blend weights as a table. They saw nothing after ``period.cutoff``.
 
@@ -296,11 +301,9 @@ def train_bundle(inp: Inputs, daily: DataFrame, period: Period, budget: M.RoundB
     ``period.valid_start`` on choose round counts and blend weights; the refit
     then learns from them too.
     """
-    logged = reliable_checkpoint(logged_features(inp, daily, period))
+    logged = reliable_checkpoint(on_model_scale(wide_table(inp, daily, causal=True), period))
     models = fit_split(logged, budget)
-    predicted = _validation_predictions(logged, models)
-    amounts = predicted.withColumns({c: F.sinh(c) for c in feat.LABELS + tuple(f"{t}_{m}" for t, _ in TARGETS for m in BLEND_MODELS)})
-    weights, _ = choose_blend(amounts, inp)
+    weights, _ = choose_blend(_validation_predictions(logged, models), inp)
     return bundle_rows(inp.spark, refit(logged, models, budget), dict(zip(BLEND_MODELS, weights)))
 
 
