@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from flowcast.config import TARGETS
 from flowcast.functions.dates import date_lit, utc_day
-from flowcast.operators import audience, holders, quality, reconcile, series, summaries
+from flowcast.operators import audience, holders, holding, quality, reconcile, series, summaries
 from flowcast.operators import forecast as fc
 from flowcast.operators import scoring as sc
 from flowcast.operators.asof import asof_join, market_features
@@ -440,3 +440,8 @@ def monthly_close_job(spark: SparkSession, data_dir: str) -> DataFrame:
         bookings = bookings.join(F.broadcast(store.read_partitioned(books).select("close_month").distinct()), "close_month", "left_anti")
     store.overwrite_partitions(bookings.coalesce(1), books, ("close_month",))
     return store.read_partitioned(books).select("close_month", "business_month", "booked_purchase", "booked_redeem")
+
+
+def money_holding_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each month's purchases stay in the fund, oldest money first."""
+    return holding.holding_times(Inputs(spark, data_dir).span_ledger())

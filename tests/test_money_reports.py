@@ -86,3 +86,35 @@ def test_monthly_bookings(spark, folder, ledger):
     july = dt.date(2013, 7, 1)
     assert [x[2] for x in first if x[:2] == (july, july)] == [sum(latest.values())]
     assert {tuple(r) for r in reports.monthly_close_job(spark, folder).collect()} == first
+
+
+def test_money_holding_time(spark, folder, ledger):
+    users = defaultdict(list)
+    for r in ledger:
+        users[r["user_id"]].append(r)
+    want = defaultdict(lambda: [Decimal(0), Decimal(0)])
+    for rows in users.values():
+        rows.sort(key=lambda r: r["report_date"])
+        held = [[None, max(rows[0]["yesterday_balance"], Decimal(0))]]
+        for r in rows:
+            held.append([r["report_date"], max(r["total_purchase"], Decimal(0))])
+            leaving = max(r["total_redeem"], Decimal(0))
+            while leaving and held:
+                came, amount = held[0]
+                taken = min(amount, leaving)
+                leaving -= taken
+                held[0][1] -= taken
+                if came and taken:
+                    group = want[came.replace(day=1), r["report_date"].replace(day=1)]
+                    group[0] += taken
+                    group[1] += taken * (r["report_date"] - came).days
+                if not held[0][1]:
+                    held.pop(0)
+        for came, amount in held:
+            if came and amount:
+                want[came.replace(day=1), None][0] += amount
+    got = {(r["bought_month"], r["left_month"]): r for r in reports.money_holding_time(spark, folder).collect()}
+    assert {k: r["amount"] for k, r in got.items()} == {k: amount for k, (amount, _) in want.items()}
+    for (month, left), (amount, days) in want.items():
+        mean = got[month, left]["mean_days"]
+        assert mean is None if left is None else mean == pytest.approx(float(days / amount))
