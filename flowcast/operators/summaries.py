@@ -21,8 +21,8 @@ NET_TYPE = DecimalType(31, 2)
 RUNNING_TYPE = DecimalType(38, 2)
 
 
-def monthly_totals(ledger: DataFrame) -> DataFrame:
-    """Per calendar month: exact sums, distinct users of the month and days with rows.
+def monthly_totals(ledger: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Per calendar month of the period: exact sums, distinct users of the month and days with rows; 0 in idle months.
 
     The ledger is unique per (user, day): a month's users are counted from a
     (month, user) de-duplication, which aggregates partially.
@@ -34,7 +34,11 @@ def monthly_totals(ledger: DataFrame) -> DataFrame:
         F.count_distinct("report_date").alias("active_days"),
     )
     users = rows.select("month", "user_id").distinct().groupBy("month").agg(F.count(F.lit(1)).alias("active_users"))
-    return sums.join(users, "month").select("month", "total_purchase", "total_redeem", "active_users", "active_days")
+    found = sums.join(users, "month")
+    each = F.sequence(F.trunc(date_lit(start), "month"), date_lit(end), F.expr("interval 1 month"))
+    months = ledger.sparkSession.range(1).select(F.explode(each).alias("month"))
+    columns = ("total_purchase", "total_redeem", "active_users", "active_days")
+    return months.join(found, "month", "left").select("month", *[F.coalesce(c, F.lit(0).cast(found.schema[c].dataType)).alias(c) for c in columns])
 
 
 def weekday_profile(daily: DataFrame) -> DataFrame:

@@ -67,7 +67,8 @@ def city_idle_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summaries.monthly_totals(Inputs(spark, data_dir).span_ledger())
+    inp = Inputs(spark, data_dir)
+    return summaries.monthly_totals(inp.span_ledger(), inp.period.start, inp.period.cutoff)
 
 
 def weekday_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,13 @@ def _ledger(spark, folder, amount):
     spark.createDataFrame([row], LEDGER_RAW).write.mode("overwrite").parquet(f"{folder}/ledger.parquet")
 
 
+def _only_month(spark, folder) -> Decimal:
+    """The purchases of January 2014; the 13 other months have none, and are reported too."""
+    totals = {r["month"]: r["total_purchase"] for r in reports.monthly_totals(spark, folder).collect()}
+    assert len(totals) == 14 and sum(v == 0 for v in totals.values()) == 13
+    return totals[dt.date(2014, 1, 1)]
+
+
 def test_earlier_result_stays_readable_after_rewrite(spark, tmp_path):
     store = Store(spark, str(tmp_path / "store"))
     first = store.write(spark.range(3), "t")
@@ -34,10 +41,10 @@ def test_reports_use_the_stored_ledger_only_while_the_feed_is_unchanged(spark, t
     ingest.ingest_ledger(spark, folder)
     inp = Inputs(spark, folder)
     assert inp.stored_ledger() is not None
-    assert reports.monthly_totals(spark, folder).first().total_purchase == Decimal("10.00")
+    assert _only_month(spark, folder) == Decimal("10.00")
     _ledger(spark, folder, "25")
     assert inp.stored_ledger() is None
-    assert reports.monthly_totals(spark, folder).first().total_purchase == Decimal("25.00")
+    assert _only_month(spark, folder) == Decimal("25.00")
 
 
 def test_ingest_job_skips_a_missing_feed(spark, sf0001, tmp_path, capsys):
