@@ -1,7 +1,8 @@
 """Conversations of any known layout as one training text each.
 
-The nested field paths of a table are hashed, and the hash selects the
-declarative mapping that turns its rows into canonical turns. Turns are then
+The nested field paths of a table are hashed, and the hashes select the
+declarative mappings that turn its rows into canonical turns; a row follows the
+first one whose fields it fills. Turns are then
 written with control strings around them; control strings inside texts are
 escaped so that the output can be read back exactly.
 """
@@ -73,24 +74,37 @@ def _digest(paths: set[str]) -> str:
     return hashlib.sha256("\n".join(sorted(paths)).encode()).hexdigest()
 
 
-def layout_of(schema: T.StructType) -> Layout:
-    """The first layout whose fingerprint the schema has, leaving out columns that are not its own."""
+def layouts_of(schema: T.StructType) -> list[Layout]:
+    """All layouts whose fingerprint the schema has, leaving out columns that are not their own."""
     paths = field_paths(schema)
-    for layout in LAYOUTS:
-        if _digest(paths & set(layout.paths)) == layout.fingerprint:
-            return layout
-    raise ValueError(f"no layout for the fields {', '.join(sorted(paths))}")
+    found = [layout for layout in LAYOUTS if _digest(paths & set(layout.paths)) == layout.fingerprint]
+    if not found:
+        raise ValueError(f"no layout for the fields {', '.join(sorted(paths))}")
+    return found
+
+
+def _filled(layout: Layout) -> Column:
+    """Whether a row has anything in a layout's columns."""
+    lists = {path.split("[]")[0] for path in layout.paths if "[]" in path}
+    single = {path for path in layout.paths if "[]" not in path}
+    return F.greatest(F.lit(False), *(F.size(x) > 0 for x in sorted(lists)), *(F.col(x).isNotNull() for x in sorted(single)))
 
 
 def canonical_turns(rows: DataFrame, conv_id: str = "conv_id") -> DataFrame:
     """``conv_id`` and ``turns``, an array of role and text, for each conversation of a table in a known layout.
 
-    A null role or text counts as empty, null turns as none. Rows with equal
-    turn numbers come in order of role and text, and repeated rows stay. Other
-    columns are ignored, also those that another layout would use.
+    Where a table has the columns of several layouts, each row follows the first
+    one in which it has a value, or the first of all if it has none. A table with
+    a row per turn follows that layout alone. A null role or text counts as
+    empty, null turns as none. Turns without a number come first, those with equal
+    numbers in order of role and text, and repeated rows stay. Other columns are
+    ignored. An empty table gives an empty result.
     """
-    layout = layout_of(rows.schema)
+    found = layouts_of(rows.schema)
+    layout = found[0]
     turns = F.expr(layout.turns)
+    if len(found) > 1 and not layout.order:
+        turns = F.coalesce(*(F.when(_filled(x), F.expr(x.turns)) for x in found if not x.order), turns)
     if layout.order:
         entries = F.array_sort(F.collect_list(F.struct(F.expr(layout.order).alias("place"), turns.alias("turn"))))
         turned = rows.groupBy(F.col(conv_id).alias("conv_id")).agg(F.transform(entries, lambda x: x["turn"]).alias("turns"))

@@ -37,7 +37,8 @@ class Block(NamedTuple):
 class Opened(NamedTuple):
     """An element that isn't closed yet, where it begins, and whether its tag says that it is around the article.
 
-    ``named`` has the beginnings of the elements, up to this one, whose names say so.
+    ``named`` has the beginnings of the elements, up to this one, whose names say so;
+    ``in_article`` says whether it or one around it is an ``article`` or ``main`` element.
     """
 
     tag: str
@@ -45,15 +46,19 @@ class Opened(NamedTuple):
     start: int
     around: bool
     named: tuple[int, ...]
+    in_article: bool = False
 
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+# A quote begins a value only after an equals sign. If values swallow all that follows, the tag ends at its first >.
+_TOKEN = re.compile(
+    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*+)((?>(?:=\s*+(?:"[^"]*+"|'[^']*+')|[^>])*+(?=>)|[^>]*+))>""", re.S
+)
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _PARTS = re.compile(r"[a-z]+")
 _MARKS = re.compile(r"[.,;:!?。，、！？؟]")
 
 #: Elements whose content isn't text of the page.
-RAW = frozenset("script style noscript template title textarea svg math iframe object select datalist".split())
+RAW = frozenset("script style noscript template title textarea svg annotation iframe object select datalist".split())
 #: Elements that hold what surrounds an article.
 AROUND = frozenset("nav footer aside form button dialog menu".split())
 #: Names in class, id and role of such parts: whole ones, or their last part.
@@ -62,6 +67,8 @@ AROUND_NAMES = frozenset(
     "sidebar aside widget related recommended cookie cookies consent notice alert popup modal overlay newsletter subscribe signup login "
     "share sharing social comment comments disqus respond replies reply form search pagination pager toolbar skip hidden copyright".split()
 )
+#: Those of them that, in an article or on a block of running text, name a part of the article.
+OWN_NAMES = frozenset("header masthead search form navigation menu toolbar related copyright".split())
 #: Last parts of names that only say that something is held.
 HOLDERS = frozenset("wrap wrapper container box inner outer area section block list item items".split())
 #: First parts of names that say what an element has or lacks, not what it is.
@@ -85,26 +92,28 @@ _CLOSES = {
     "td": (frozenset(["td", "th"]), frozenset(["tr", "table"])),
     "th": (frozenset(["td", "th"]), frozenset(["tr", "table"])),
 }
-_PARAGRAPH = (frozenset(["p"]), frozenset(["td", "th", "li", "div", "article", "section", "body"]))
 
+#: Open elements that are told apart. In deeper ones, an element takes the place of the last.
+DEPTH = 128
 #: Score from which a path is content; the article's own path has 1.
 THRESHOLD = 0.15
 
 
-def _is_around(name: str) -> bool:
+def _is_around(name: str, own: frozenset[str]) -> bool:
     parts = _PARTS.findall(name)
     while len(parts) > 1 and parts[-1] in HOLDERS:
         parts.pop()
-    return bool(parts) and parts[-1] in AROUND_NAMES and parts[0] not in STATES
+    return bool(parts) and parts[-1] in AROUND_NAMES - own and parts[0] not in STATES
 
 
-def _named_around(tag: str, attributes: str) -> bool:
+def _named_around(tag: str, attributes: str, in_article: bool) -> bool:
     """Whether an element's names say that it is around the article; a form may also be around the whole page."""
     if tag == "form":
         return True
     if "=" not in attributes or tag in ("html", "body", "article", "main"):
         return False
-    return any(_is_around(name) for found in _NAMED.findall(attributes) for name in "".join(found).lower().split())
+    own = OWN_NAMES if in_article or tag in FLOW - {"li", "td", "th"} else frozenset()
+    return any(_is_around(name, own) for found in _NAMED.findall(attributes) for name in "".join(found).lower().split())
 
 
 def _without_named(blocks: list[Block], articles: dict[str, tuple[int, ...]]) -> list[Block]:
@@ -147,14 +156,17 @@ def text_blocks(html: str) -> list[Block]:
         links.clear()
 
     at, end = 0, len(html)
+    last = html.rfind(">") + 1  # no tag ends after it
     while at < end:
-        token = _TOKEN.search(html, at)
+        token = _TOKEN.search(html, at, last) if at < last else None
         start = token.start() if token else end
         if start > at:
             parts.append(html[at:start])
         if not token:
             break
         at = token.end()
+        if token[0].startswith("<!--") and not token[0].endswith("-->"):
+            break
         tag = (token[2] or "").lower()
         if tag in RAW and not token[1]:
             if not token[3].endswith("/"):
@@ -175,17 +187,23 @@ def text_blocks(html: str) -> list[Block]:
                         del opened[k:]
                         break
             elif tag not in EMPTY:
-                for ends, within in (_PARAGRAPH, _CLOSES.get(tag, _PARAGRAPH)):
-                    for k in range(len(opened) - 1, -1, -1):
-                        if opened[k].tag in ends:
-                            del opened[k:]
-                            break
-                        if opened[k].tag in within:
-                            break
+                if opened and opened[-1].tag == "p":  # nothing that begins a block stays in a paragraph
+                    opened.pop()
+                ends, within = _CLOSES.get(tag, (frozenset(), frozenset()))
+                for k in range(len(opened) - 1, -1, -1) if ends else ():
+                    if opened[k].tag in ends:
+                        del opened[k:]
+                        break
+                    if opened[k].tag in within:
+                        break
                 outer = opened[-1] if opened else Opened("", "", -1, False, ())
-                around = outer.around or tag in AROUND - {"form"} or tag == "header" and not any(x.tag in ("article", "main") for x in opened)
-                named = (*outer.named, start) if _named_around(tag, token[3]) else outer.named
-                opened.append(Opened(tag, f"{outer.path}/{tag}", start, around, named))
+                in_article = outer.in_article
+                around = outer.around or tag != "form" and tag in AROUND or tag == "header" and not in_article
+                if len(opened) == DEPTH:
+                    outer = opened[-2]
+                    opened.pop()
+                named = (*outer.named, start) if _named_around(tag, token[3], in_article) else outer.named
+                opened.append(Opened(tag, f"{outer.path}/{tag}", start, around, named, in_article or tag in ("article", "main")))
     end_block()
     return _without_named(blocks, articles)
 
@@ -249,7 +267,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url`` and the main ``text`` of every page.
 
     A null page counts as empty and gives an empty text. Rows that repeat an id
-    are extracted each; extra columns are ignored.
+    are extracted each; extra columns are ignored; an empty table gives an empty
+    result. The time for a page grows with its length, however broken its tags are.
     """
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

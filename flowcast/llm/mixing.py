@@ -18,11 +18,26 @@ WORD = r"[^\x20\x09-\x0D]+"
 PARTS = 1 << 16
 
 
-def word_counts(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``source`` and ``size``, the words of the whole text; a null text has none."""
-    return docs.select(
+def drawn_by() -> list[Column]:
+    """What decides about a document besides its size: ``doc_id``, ``source``, ``key`` and ``weight``.
+
+    The ``key``, a hash of id and text, stands for the document in the draw, so
+    that documents without ids, or with the same one, are drawn apart. By its
+    ``weight`` a long text is preferred to a short one, as it teaches more
+    context: each doubling of its bytes adds one.
+    """
+    return [
         F.col("doc_id").cast("bigint"),
         F.col("source").cast("string"),
+        F.xxhash64(F.col("doc_id").cast("bigint"), "text").alias("key"),
+        F.log2(F.coalesce(F.octet_length("text"), F.lit(0)) + 2).alias("weight"),
+    ]
+
+
+def word_counts(docs: DataFrame) -> DataFrame:
+    """The columns of ``drawn_by`` and ``size``, the words of the whole text; a null text has none."""
+    return docs.select(
+        *drawn_by(),
         F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint").alias("size"),
     )
 
@@ -50,10 +65,10 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (3, 1, 2), sha
     )
 
 
-def pareto_order(inclusion: Column, doc_id: Column, seed: int, preference: Column | None = None) -> Column:
+def pareto_order(inclusion: Column, key: Column, seed: int, preference: Column | None = None) -> Column:
     """A document's place between 0 and 1: its random odds over its inclusion odds, as a probability."""
-    # 52 bits of a hash of the id, never exactly 0 or 1.
-    draw = (F.shiftrightunsigned(F.xxhash64(doc_id, F.lit(seed)), 12).cast("double") + 0.5) / float(1 << 52)
+    # 52 bits of a hash of the key, never exactly 0 or 1.
+    draw = (F.shiftrightunsigned(F.xxhash64(key, F.lit(seed)), 12).cast("double") + 0.5) / float(1 << 52)
     odds = inclusion / (1 - inclusion)
     if preference is not None:
         odds = odds * preference
@@ -67,7 +82,7 @@ def _placed(sizes: DataFrame, plan: DataFrame, seed: int, preference: str | None
     return (
         sizes.join(sources, F.col("source").eqNullSafe(F.col("_source")), "left")
         .drop("_source")
-        .withColumn("place", F.when(F.col("inclusion") > 0, pareto_order(F.col("inclusion"), F.col("doc_id"), seed, F.col(preference) if preference else None)))
+        .withColumn("place", F.when(F.col("inclusion") > 0, pareto_order(F.col("inclusion"), F.col("key"), seed, F.col(preference) if preference else None)))
     )
 
 
@@ -75,8 +90,8 @@ def plan_mixture(sizes: DataFrame, targets: DataFrame, seed: int = 42, preferenc
     """One row per source that decides for each of its documents how often it is taken.
 
     ``whole`` copies go to every document. Of the rest, documents up to
-    (``cut``, ``cut_id``) in the order are taken once more, and so is
-    ``last_id``, the one whose size comes nearest to what is then missing.
+    (``cut``, ``cut_key``) in the order are taken once more, and so is
+    ``last_key``, the one whose size comes nearest to what is then missing.
     ``preference`` names a column of positive numbers by which inclusion odds
     are multiplied.
     """
@@ -84,7 +99,7 @@ def plan_mixture(sizes: DataFrame, targets: DataFrame, seed: int = 42, preferenc
     plan = staged(targets.withColumn("whole", F.floor(rate).cast("bigint")).withColumn("inclusion", rate - F.floor(rate)))
     wanted = F.col("target") - F.col("whole") * F.col("source_size")
     placed = _placed(sizes.where("size > 0"), plan, seed, preference).where("inclusion > 0").withColumn("wanted", wanted)
-    placed = placed.withColumn("part", F.floor(F.col("place") * PARTS)).select("source", "doc_id", "size", "place", "part", "wanted")
+    placed = placed.withColumn("part", F.floor(F.col("place") * PARTS)).select("source", "key", "size", "place", "part", "wanted")
 
     # The part of the order in which each source's words are reached.
     parts = placed.groupBy("source", "part").agg(F.sum("size").alias("size"), F.first("wanted").alias("wanted"))
@@ -98,12 +113,13 @@ def plan_mixture(sizes: DataFrame, targets: DataFrame, seed: int = 42, preferenc
     )
     same_source = F.col("source").eqNullSafe(F.col("_source"))
     inside = placed.join(reached, same_source & (F.col("part") == F.col("last_part")))
-    total = F.col("before") + F.sum("size").over(Window.partitionBy("source").orderBy("place", "doc_id").rowsBetween(Window.unboundedPreceding, 0))
+    # Rows with equal keys are taken together, so each one's total has them all.
+    total = F.col("before") + F.sum("size").over(Window.partitionBy("source").orderBy("place", "key"))
     edge = (
         inside.withColumn("total", total)
         .where("total <= wanted")
         .groupBy("source")
-        .agg(F.max(F.struct("place", "doc_id")).alias("edge"), F.max("total").alias("total"))
+        .agg(F.max(F.struct("place", "key")).alias("edge"), F.max("total").alias("total"))
         .withColumnRenamed("source", "_edge_source")
     )
     # If no document of that part fits, the cut lies before it.
@@ -111,18 +127,21 @@ def plan_mixture(sizes: DataFrame, targets: DataFrame, seed: int = 42, preferenc
         reached.join(edge, F.col("_source").eqNullSafe(F.col("_edge_source")), "left").select(
             "_source",
             F.coalesce("edge.place", F.col("last_part") / PARTS).alias("cut"),
-            F.col("edge.doc_id").alias("cut_id"),
+            F.col("edge.key").alias("cut_key"),
             F.coalesce("total", "before").alias("total"),
         )
     )
     missing = F.col("wanted") - F.col("total")
-    nearest = F.min(F.struct(F.abs(F.col("size") - missing).alias("off"), F.col("place").alias("place"), F.col("doc_id").alias("doc_id")))
+    nearest = F.min(F.struct(F.abs(F.col("size") - missing).alias("off"), F.col("place").alias("place"), F.col("key").alias("key")))
     last = (
         placed.join(cuts, same_source)
-        .where(~_before_cut() & (F.abs(F.col("size") - missing) < missing))
+        .where(~_before_cut() & (F.col("size") < 2 * missing))
+        .groupBy("source", "place", "key", "wanted", "total")
+        .agg(F.sum("size").alias("size"))
+        .where(F.col("size") < 2 * missing)
         .groupBy("source")
         .agg(nearest.alias("last"))
-        .select(F.col("source").alias("_last_source"), F.col("last.doc_id").alias("last_id"))
+        .select(F.col("source").alias("_last_source"), F.col("last.key").alias("last_key"))
     )
     return staged(
         plan.join(cuts.drop("total"), same_source, "left")
@@ -133,7 +152,7 @@ def plan_mixture(sizes: DataFrame, targets: DataFrame, seed: int = 42, preferenc
 
 
 def _before_cut() -> Column:
-    at_cut = (F.col("place") == F.col("cut")) & (F.col("doc_id") <= F.col("cut_id"))
+    at_cut = (F.col("place") == F.col("cut")) & (F.col("key") <= F.col("cut_key"))
     return F.coalesce((F.col("place") < F.col("cut")) | at_cut, F.lit(False))
 
 
@@ -141,15 +160,15 @@ def mix_sources(sizes: DataFrame, plan: DataFrame, seed: int = 42, preference: s
     """``sizes`` with ``source_size``, ``target``, ``copies`` of each document and the words ``taken``.
 
     Only the plan, one row per source, is sent around. The draw depends on the
-    id alone, so reruns agree and rows that repeat an id share their fate. All
+    ``key`` alone, so reruns agree, and rows equal in id and text share their fate. All
     columns of ``sizes`` are kept. Texts without words take nothing from a
     target; a source without words has target zero. An empty table gives an
     empty result.
     """
-    drawn = _before_cut() | F.coalesce(F.col("doc_id") == F.col("last_id"), F.lit(False))
+    drawn = _before_cut() | F.coalesce(F.col("key") == F.col("last_key"), F.lit(False))
     placed = _placed(sizes, plan, seed, preference)
     return (
         placed.withColumn("copies", (F.coalesce("whole", F.lit(0)) + drawn.cast("int")).cast("int"))
         .withColumn("taken", F.col("copies") * F.col("size"))
-        .drop("place", "whole", "inclusion", "cut", "cut_id", "last_id")
+        .drop("place", "whole", "inclusion", "cut", "cut_key", "last_key")
     )

@@ -8,6 +8,7 @@ reads: nothing is shuffled, and a rerun gives the same sequences.
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_right, insort
 from collections import defaultdict
 from collections.abc import Iterator
@@ -38,6 +39,9 @@ class WordIds:
 
     def __init__(self, tokenizer, most: int = 1_000_000):
         self.tokenizer, self.most = tokenizer, most
+        # Texts to leave as they are; special tokens are known by their exact letters.
+        special = [re.escape(x.content) for x in tokenizer.get_added_tokens_decoder().values()]
+        self.exact = "|".join([r"[\p{M}İ]", *(f"(?i:{x})" for x in special)])
         self._forget()
 
     def _forget(self) -> None:
@@ -62,14 +66,14 @@ class WordIds:
         return places[coded.indices.to_numpy(zero_copy_only=False)]
 
 
-def words_apart(texts: pa.StringArray) -> pa.StringArray:
+def words_apart(texts: pa.StringArray, exact: str) -> pa.StringArray:
     """Texts that have the same tokens, with fewer distinct words: in lower case, and without full stops and commas at their ends.
 
-    Texts with combining marks stay as they are, as a mark may join its letter in one case only. So do those with
-    a dotted capital I, whose lower case ends in such a mark.
+    Texts in which the pattern ``exact`` is found stay as they are. It finds combining marks, as a mark may join its
+    letter in one case only, a dotted capital I, whose lower case ends in such a mark, and special tokens in any case.
     """
     plain = pc.ascii_lower(pc.replace_substring_regex(texts, r"(\pL)([.,])(\s|$)", r"\1 \2\3"))
-    return pc.if_else(pc.match_substring_regex(texts, r"[\p{M}İ]"), texts, plain)
+    return pc.if_else(pc.match_substring_regex(texts, exact), texts, plain)
 
 
 def tokenized(texts: pa.StringArray, vocabulary: WordIds, end: int) -> list[np.ndarray]:
@@ -78,7 +82,7 @@ def tokenized(texts: pa.StringArray, vocabulary: WordIds, end: int) -> list[np.n
     The tokenizer ignores case and separates words at white space and between
     letters and punctuation, so texts are put together from the ids of words.
     """
-    words = pc.ascii_split_whitespace(words_apart(texts))
+    words = pc.ascii_split_whitespace(words_apart(texts, vocabulary.exact))
     rows = vocabulary.rows(words.flatten())
     each = vocabulary.lengths[rows]
     upto = np.cumsum(each)

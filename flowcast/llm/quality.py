@@ -137,33 +137,35 @@ def fit_scorer(features: np.ndarray, bad: np.ndarray, rounds: int = 300, penalty
     return weights
 
 
-def _texts(docs: DataFrame) -> DataFrame:
-    return docs.select(F.col("doc_id").cast("bigint"), F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("data"))
+def _texts(docs: DataFrame, seed: int = 0) -> DataFrame:
+    """The texts as bytes, and ``draw``, a hash of id and text."""
+    texts = docs.select(F.col("doc_id").cast("bigint"), F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("data"))
+    return texts.withColumn("draw", F.xxhash64("doc_id", "data", F.lit(seed)))
 
 
-def heuristic_votes(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``pattern``, the votes of RULES as digits to base three."""
+def heuristic_votes(docs: DataFrame, seed: int = 0) -> DataFrame:
+    """``pattern``, the votes of RULES on each document as digits to base three, and ``draw``, its place in the sampling order."""
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers = 3 ** np.arange(len(RULES))
         for batch in batches:
             patterns = [int(powers @ describe(x.as_py())[0]) for x in batch.column("data")]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(patterns, pa.int32())], names=["doc_id", "pattern"])
+            yield pa.RecordBatch.from_arrays([batch.column("draw"), pa.array(patterns, pa.int32())], names=["draw", "pattern"])
 
-    return _texts(docs).mapInArrow(vote, "doc_id bigint, pattern int")
+    return _texts(docs, seed).select("draw", "data").mapInArrow(vote, "draw bigint, pattern int")
 
 
 def quality_scores(docs: DataFrame, sample: int = 8192, threshold: float = 0.5, seed: int = 42) -> DataFrame:
     """One row per document: ``weak_bad``, the rules' posterior, ``bad``, the scorer's probability, and ``kept``.
 
     All documents vote and all are scored; the scorer is fitted on ``sample``
-    documents, drawn by a hash of their ids. A document is kept while ``bad`` is
+    documents, those with the smallest hashes of id and text. A document is kept while ``bad`` is
     below ``threshold``. A null text is judged like an empty one, which has
     nothing to learn from and is rejected. Rows that repeat an id are judged
     each; extra columns are ignored; an empty table gives an empty result.
     """
     spark = docs.sparkSession
-    votes = staged(heuristic_votes(docs))
+    votes = staged(heuristic_votes(docs, seed))
     counted = votes.groupBy("pattern").count().orderBy("pattern").collect()  # at most 3 ** len(RULES) rows
     codes = np.array([r["pattern"] for r in counted], np.int64)
     patterns = codes[:, None] // 3 ** np.arange(len(RULES)) % 3
@@ -176,9 +178,9 @@ def quality_scores(docs: DataFrame, sample: int = 8192, threshold: float = 0.5,
             code = [int(3 ** np.arange(len(RULES)) @ v) for v, _ in found]
             yield pa.RecordBatch.from_arrays([pa.array(code, pa.int32()), pa.array([f.tobytes() for _, f in found], pa.binary())], names=["pattern", "features"])
 
-    total = sum(r["count"] for r in counted)
-    draw = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 32)) < int(min(1.0, sample / max(total, 1)) * (1 << 32))
-    drawn = _texts(docs.where(draw)).mapInArrow(features, "pattern int, features binary").limit(2 * sample).toArrow()
+    # Only equal rows share a hash, so more than the sample are found only where these repeat.
+    last = votes.select("draw").orderBy("draw").limit(sample).agg(F.max("draw")).first()[0]
+    drawn = _texts(docs, seed).where(F.col("draw") <= F.lit(last)).select("data").mapInArrow(features, "pattern int, features binary").limit(2 * sample).toArrow()
     weights = np.zeros(BUCKETS + 1)
     if len(drawn):
         x = np.frombuffer(b"".join(drawn.column("features").to_pylist()), np.float32).reshape(-1, BUCKETS)
@@ -194,5 +196,5 @@ def quality_scores(docs: DataFrame, sample: int = 8192, threshold: float = 0.5,
                 bad.append(float(1 / (1 + np.exp(-(x @ weights[:-1] + weights[-1])))))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(weak, pa.float64()), pa.array(bad, pa.float64())], names=["doc_id", "weak_bad", "bad"])
 
-    scored = _texts(docs).mapInArrow(score, "doc_id bigint, weak_bad double, bad double")
+    scored = _texts(docs).select("doc_id", "data").mapInArrow(score, "doc_id bigint, weak_bad double, bad double")
     return scored.withColumn("kept", F.col("bad") < threshold)

@@ -26,8 +26,8 @@ def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a training mix takes of each document: one and a half times the corpus, by source weights."""
     sizes = staged(mixing.word_counts(_table(spark, data_dir, "documents")))
-    plan = mixing.plan_mixture(sizes, mixing.source_targets(sizes))
-    return mixing.mix_sources(sizes, plan).select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+    plan = mixing.plan_mixture(sizes, mixing.source_targets(sizes), preference="weight")
+    return mixing.mix_sources(sizes, plan, preference="weight").select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -348,3 +348,73 @@ def test_spelling_is_a_distribution():
             p *= float(q[0] if value[0] else 1 - q[0])
         total += p
     assert total == pytest.approx(1)
+
+
+def test_special_tokens_in_any_case():
+    import pyarrow as pa
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(tokenizer_file())
+    special = [x.content for x in tokenizer.get_added_tokens_decoder().values()]
+    texts = [f"A {form(x)}. b{form(x)}C" for x in special for form in (str, str.upper, str.title)]
+    got = packing.tokenized(pa.array(texts), packing.WordIds(tokenizer), end=2)
+    assert special and [x.tolist() for x in got] == [tokenizer.encode(t, add_special_tokens=False).ids + [2] for t in texts]
+
+
+def test_quality_with_one_id_for_all_rows(spark):
+    good = [prose(k, 60) + "." for k in range(60)]
+    bad = ["!! $$ %% ## | | " * 20 + str(k) for k in range(30)]
+    for doc_id in (7, None):
+        rows = spark.createDataFrame([(doc_id, t) for t in good + bad], "doc_id bigint, text string")
+        assert quality.quality_scores(rows, sample=40).where("kept").count() == len(good)
+
+
+@pytest.mark.parametrize("doc_id", [None, 5])
+def test_mixing_without_distinct_ids(spark, doc_id):
+    texts = [prose(k, 20 + k % 9) for k in range(300)]
+    rows = spark.createDataFrame([(doc_id, t, "abc"[k % 3]) for k, t in enumerate(texts)], "doc_id bigint, text string, source string")
+    sizes = mixing.word_counts(rows).cache()
+    plan = mixing.plan_mixture(sizes, mixing.source_targets(sizes), preference="weight")
+    taken = mixing.mix_sources(sizes, plan, preference="weight").groupBy("source").agg(F.sum("taken").alias("taken"), F.first("target").alias("target")).collect()
+    words = sum(len(t.split()) for t in texts)
+    # The first source would get 3/6 of 1.5 times all words, but has only a third of them, to be taken twice at most.
+    want = {"a": 2 * sum(len(t.split()) for t in texts[::3])}
+    want |= {s: (1.5 * words - want["a"]) * w / 3 for s, w in (("b", 1), ("c", 2))}
+    for r in taken:
+        assert r["target"] == pytest.approx(want[r["source"]]) and abs(r["taken"] - r["target"]) <= 14
+
+
+def test_each_row_follows_the_layout_that_it_fills(spark):
+    fields = "conv_id bigint, messages array<struct<role:string,content:string>>, prompt string, response string"
+    rows = spark.createDataFrame([(1, [("user", "a")], None, None), (2, None, "b", "c"), (3, [], "d", None), (4, None, None, None)], fields)
+    got = {r["conv_id"]: [tuple(t) for t in r["turns"]] for r in chat.canonical_turns(rows).collect()}
+    assert got == {1: [("user", "a")], 2: [("user", "b"), ("assistant", "c")], 3: [("user", "d"), ("assistant", "")], 4: []}
+
+
+def test_odd_tags_lose_no_text():
+    long = "A long sentence, with some words. " * 5
+    for part, text in {
+        "<p title=it's>One, two.</p><p>It's three.</p>": ["One, two.", "It's three."],
+        '<p title="x"">One, two.</p>': ["One, two."],
+        '<h2 class="header">Head</h2><div class="section-header">Two, three.</div><p class="search">Four, five.</p>': ["Head", "Two, three.", "Four, five."],
+        "<p>So <math><mi>x</mi></math> holds.</p>": ["So x holds."],
+        "<p>One, two.</p><!-- never closed <p>no</p>": ["One, two."],
+    }.items():
+        assert html_text.main_text(f"<article><p>{long}</p>{part}").split("\n") == [long.strip(), *text], part
+
+
+@pytest.mark.parametrize("tag", ["<a ", "<div>", "<ul>", "<p>", "<div class=ad>", "<li><div>", '<a b="', "<a b='\">", "<!--", "<b", "</ul><div>"])
+def test_long_pages_of_unclosed_tags(tag):
+    import time
+
+    began = time.process_time()
+    for end in ("", ">"):
+        html_text.main_text("<p>One, two.</p>" + tag * (250_000 // len(tag)) + end)
+    assert time.process_time() - began < 5
+
+
+def test_pages_as_a_table(spark):
+    rows = [(1, "u", "<body><p>One, two.</p></body>", "x"), (1, None, None, "x"), (None, "u", "", "x")]
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string, text string")
+    assert Counter(map(tuple, html_text.extract_text(pages).collect())) == Counter([(1, "u", "One, two."), (1, None, ""), (None, "u", "")])
+    assert html_text.extract_text(pages.limit(0)).count() == 0
