@@ -38,10 +38,10 @@ def keep_different(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeats and drops documents so that each source comes near its share of the mix."""
     sizes = staged(mixing.word_counts(docs))
-    plan = mixing.plan_mixture(sizes, mixing.source_targets(sizes))
+    plan = mixing.plan_mixture(sizes, mixing.source_targets(sizes), preference="weight")
     columns = [F.col(f"`{c}`") for c in docs.columns]
-    rows = docs.select(F.struct(*columns).alias("row"), F.col("doc_id").cast("bigint"), F.col("source").cast("string"), F.lit(0).alias("size"))
-    copies = mixing.mix_sources(rows, plan).withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies"))))
+    rows = docs.select(F.struct(*columns).alias("row"), *mixing.drawn_by(), F.lit(0).alias("size"))
+    copies = mixing.mix_sources(rows, plan, preference="weight").withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies"))))
     return copies.where("copy > 0").select("row.*")
 
 
