@@ -147,12 +147,12 @@ def text_blocks(html: str) -> list[Block]:
             linked = sum(len(" ".join(unescape("".join(parts[a:b])).split())) for a, b in links)
             parts.clear()
             if text and not (opened and opened[-1].around):
-                tag, path, _, _, named = opened[-1] if opened else Opened("", "", -1, False, ())
-                blocks.append(Block(path.rpartition("/")[0], tag, text, opened[-2].start if len(opened) > 1 else -1, linked, named))
+                own = opened[-1] if opened else Opened("", "", -1, False, ())
+                blocks.append(Block(own.path.rpartition("/")[0], own.tag, text, opened[-2].start if len(opened) > 1 else -1, linked, own.named))
                 for element in opened:
                     # What stands in the element itself counts, not a form or notice in it.
-                    if element.tag in ("article", "main") and element.named == named:
-                        articles.setdefault(element.tag, named)
+                    if element.tag in ("article", "main") and element.named == own.named:
+                        articles.setdefault(element.tag, own.named)
         links.clear()
 
     at, end = 0, len(html)
