@@ -14,7 +14,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from flowcast.llm import chat, exact_dedup, html_text, language_model, mixing, packing, quality, sharding, simhash, vectors
+from flowcast.llm import chat, exact_dedup, html_text, language_model, mixing, packing, quality, running_text, sharding, simhash, vectors
 from flowcast.llm.components import components
 from flowcast.llm.queries import tokenizer_file
 from flowcast.llm.selection import selected
@@ -418,3 +418,33 @@ def test_pages_as_a_table(spark):
     pages = spark.createDataFrame(rows, "page_id bigint, url string, html string, text string")
     assert Counter(map(tuple, html_text.extract_text(pages).collect())) == Counter([(1, "u", "One, two."), (1, None, ""), (None, "u", "")])
     assert html_text.extract_text(pages.limit(0)).count() == 0
+
+
+def test_codes_of_running_text_are_a_distribution():
+    """After any words, the probabilities of all frequent words and of a rare one sum to one."""
+    import pyarrow as pa
+
+    r = np.random.default_rng(2)
+    counts = r.integers(1, 1000, 40)
+    reader = running_text.Reader(pa.array([f"w{k}" for k in range(39)]), *running_text.prefix_code(counts), 14)
+    assert (counts[np.argsort(reader.lengths, kind="stable")][0]) > np.median(counts)
+    shape = (running_text.PREDICTORS, 1 << 14)
+    mix = running_text.Mix(r.normal(size=shape), r.integers(0, 4, 1 << 14), r.uniform(0, 0.5, (running_text.GATES, running_text.INPUTS)), r.uniform(0.1, 0.9, (8, running_text.REFINED)))
+    last = np.arange(40)
+    texts = np.stack([np.full(40, 7), np.full(40, 39), last], axis=1)
+    logs = running_text.token_logs(texts.ravel(), np.full(40, 3), np.zeros(40, np.int64), reader, mix).reshape(40, 3)
+    assert (10 ** logs[:, 2]).sum() == pytest.approx(1)
+    # A text's logs don't depend on the texts joined before it.
+    alone = running_text.token_logs(texts[5], np.array([3]), np.zeros(1, np.int64), reader, mix)
+    assert alone == pytest.approx(logs[5])
+
+
+def test_word_order_changes_the_score(spark):
+    words = "one two three four five six seven eight".split()
+    held = [k for k in range(400) if zlib.crc32(str(k).encode()) % 7 == 2]
+    r = random.Random(3)
+    rows = [(k, " ".join(words * 20 if k != held[0] else r.sample(words * 20, 160))) for k in range(400)]
+    scores = {x["doc_id"]: x for x in language_model.score_texts(spark.createDataFrame(rows, "doc_id bigint, text string")).where("held_out").collect()}
+    mixed, ordered = scores[held[0]], scores[held[1]]
+    assert mixed["base_score"] == pytest.approx(ordered["base_score"])
+    assert ordered["score"] > mixed["score"] / 3 and ordered["score"] > ordered["base_score"] / 3
