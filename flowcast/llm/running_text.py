@@ -90,29 +90,27 @@ def _contexts(ranks: np.ndarray, place: np.ndarray, classes: np.ndarray) -> np.n
 
 def _decisions(reader: Reader, ranks: np.ndarray, contexts: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
     """For each place in the codes: the tokens that have a bit there, these bits, and the slots of the predictors."""
-    codes, lengths = reader.codes[ranks], reader.lengths[ranks]
-    rows = np.flatnonzero(lengths)
-    place = 0
-    while len(rows):
-        left = (lengths[rows] - place).astype(np.uint64)
-        node = codes[rows] >> left
-        bit = (codes[rows] >> (left - np.uint64(1)) & np.uint64(1)).astype(np.int64)
-        slots = ((contexts[:, rows] ^ node * _K2) * _K1 >> np.uint64(64 - reader.bits)).astype(np.int64)
-        yield min(place, 7), rows, bit, slots
-        place += 1
-        rows = rows[lengths[rows] > place]
+    # Tokens with long codes come first, so those that still have bits are always the first ones.
+    order = np.argsort(-reader.lengths[ranks].astype(np.int8), kind="stable")
+    codes, lengths, contexts = reader.codes[ranks[order]], reader.lengths[ranks[order]].astype(np.uint64), contexts[:, order]
+    with_bits = len(ranks) - np.cumsum(np.bincount(reader.lengths[ranks], minlength=1))
+    for place, n in enumerate(with_bits[:-1].tolist()):
+        begun = codes[:n] >> (lengths[:n] - np.uint64(place + 1))
+        node = (begun >> np.uint64(1)) * _K2
+        slots = ((contexts[:, :n] ^ node) * _K1 >> np.uint64(64 - reader.bits)).view(np.int64)
+        yield min(place, 7), order[:n], (begun & np.uint64(1)).view(np.int64), slots
 
 
 def _logits(counts: np.ndarray) -> np.ndarray:
-    return np.log((counts[..., 1] + np.float32(0.4)) / (counts[..., 0] + np.float32(0.4)))
+    return np.log((counts[:, 1] + np.float32(0.4)) / (counts[:, 0] + np.float32(0.4)))
 
 
 def _probability(logit: np.ndarray) -> np.ndarray:
-    return np.clip(1 / (1 + np.exp(-np.clip(logit, -15, 15))), 1e-6, 1 - 1e-6)
+    return 1 / (1 + np.exp(-np.clip(logit, -13, 13)))
 
 
 def _step(logit: np.ndarray) -> np.ndarray:
-    return np.rint((np.clip(logit, -8, 8) + 8) * (REFINED - 1) / 16).astype(np.int64)
+    return ((np.clip(logit, -8, 8) + 8) * ((REFINED - 1) / 16) + 0.5).astype(np.int64)
 
 
 class Learner:
@@ -120,7 +118,7 @@ class Learner:
 
     def __init__(self, reader: Reader):
         self.reader = reader
-        self.counts = np.zeros((PREDICTORS, 1 << reader.bits, 2), np.float32)
+        self.counts = np.zeros((PREDICTORS, 2, 1 << reader.bits), np.float32)
         self.shape = np.zeros((GATES, INPUTS, INPUTS)) + np.eye(INPUTS)
         self.weights = np.full((GATES, INPUTS), 1 / PREDICTORS)
         self.hits = np.zeros((2, 8 * REFINED))
@@ -129,22 +127,25 @@ class Learner:
         """Predicts the tokens' bits, corrects the weights by the errors, and then counts the bits."""
         steps = list(_decisions(self.reader, ranks, contexts))
         for place, _, bit, slots in steps:
-            seen = np.stack([self.counts[k][slots[k]] for k in range(PREDICTORS)])
-            x = np.full((len(bit), INPUTS), 0.3, np.float32)
-            x[:, :PREDICTORS] = _logits(seen).T
-            gate = place * 4 + np.searchsorted(LEVELS, seen[1].sum(axis=1), side="right")
-            logit = np.einsum("ij,ij->i", x, self.weights[gate])
-            p = _probability(logit)
-            self.hits += np.bincount((bit * 8 + place) * REFINED + _step(logit), minlength=16 * REFINED).reshape(2, -1)
-            for g in range(place * 4, place * 4 + 4):
-                rows = np.flatnonzero(gate == g)
+            x = np.full((INPUTS, len(bit)), 0.3, np.float32)
+            for k in range(PREDICTORS):
+                clear, is_set = self.counts[k, 0].take(slots[k]), self.counts[k, 1].take(slots[k])
+                x[k] = np.log((is_set + np.float32(0.4)) / (clear + np.float32(0.4)))
+                if k == 1:
+                    known = clear + is_set
+            level = sum((known >= least).view(np.int8) for least in LEVELS)
+            for number in range(4):
+                rows = np.flatnonzero(level == number)
                 if len(rows):
-                    part, q = x[rows], p[rows]
-                    self.shape[g] += (part * (q * (1 - q))[:, None]).T @ part
-                    self.weights[g] += np.linalg.solve(self.shape[g], part.T @ (bit[rows] - q))
+                    g, part, value = place * 4 + number, x.take(rows, axis=1), bit.take(rows)
+                    logit = self.weights[g].astype(np.float32) @ part
+                    p = _probability(logit)
+                    self.hits += np.bincount((value * 8 + place) * REFINED + _step(logit), minlength=16 * REFINED).reshape(2, -1)
+                    self.shape[g] += (part * (p * (1 - p))) @ part.T
+                    self.weights[g] += np.linalg.solve(self.shape[g], part @ (value - p).astype(np.float32))
         for _, _, bit, slots in steps:
             for k in range(PREDICTORS):
-                np.add.at(self.counts[k].reshape(-1), slots[k] * 2 + bit, np.float32(1))
+                np.add.at(self.counts[k].reshape(-1), slots[k] + (bit << self.reader.bits), np.float32(1))
 
     def blocks(self) -> Iterator[tuple[int, bytes]]:
         pulled = np.einsum("gij,gj->gi", self.shape, self.weights)
@@ -207,8 +208,8 @@ def learn_mix(texts: DataFrame, reader: Reader, classes_of: Callable[[pa.Array],
     weights = np.linalg.solve(shape.reshape(GATES, INPUTS, INPUTS) + 1e-9 * np.eye(INPUTS), pulled.reshape(GATES, INPUTS, 1))[:, :, 0]
     hits = hits.reshape(2, 8, REFINED)
     prior = _probability(np.linspace(-8, 8, REFINED))
-    counts = counts.reshape(PREDICTORS, -1, 2)
-    levels = np.searchsorted(LEVELS, counts[1].sum(axis=1), side="right").astype(np.uint8)
+    counts = counts.reshape(PREDICTORS, 2, -1)
+    levels = np.searchsorted(LEVELS, counts[1].sum(axis=0), side="right").astype(np.uint8)
     return Mix(_logits(counts), levels, weights.astype(np.float32), (hits[1] + 20 * prior) / (hits.sum(axis=0) + 20))
 
 
@@ -226,10 +227,11 @@ def token_logs(ranks: np.ndarray, lengths: np.ndarray, classes: np.ndarray, read
     logs = np.zeros(len(ranks))
     for a, b, contexts in stretches(ranks, lengths, classes):
         for place, rows, bit, slots in _decisions(reader, ranks[a:b], contexts):
-            weights = mix.weights[place * 4 + mix.levels[slots[1]]]
-            logit = weights[:, PREDICTORS] * np.float32(0.3)
+            level = mix.levels.take(slots[1])
+            weights = mix.weights[place * 4 : place * 4 + 4].T
+            logit = weights[PREDICTORS].take(level) * np.float32(0.3)
             for k in range(PREDICTORS):
-                logit += weights[:, k] * mix.logits[k][slots[k]]
-            p = (_probability(logit) + mix.refined[place, _step(logit)]) / 2
-            logs[a + rows] += np.log10(np.where(bit == 1, p, 1 - p))
+                logit += weights[k].take(level) * mix.logits[k].take(slots[k])
+            p = (_probability(logit) + mix.refined[place].take(_step(logit))) / 2
+            logs[a + rows] += np.log10(np.abs(1 - bit - p))
     return logs
