@@ -305,3 +305,17 @@ def test_causal_features_ignore_the_day_itself(spark):
     assert r1 == r2
     nxt = start + dt.timedelta(days=41)
     assert first.where(F.col("report_date") == F.lit(nxt)).first() != second.where(F.col("report_date") == F.lit(nxt)).first()
+
+
+def T(day):
+    return dt.datetime(2014, 1, day, 8, tzinfo=UTC)
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_ledger_rows_are_gathered_by_key_before_they_are_sorted(spark):
+    raw = spark.createDataFrame([ledger_row(1, 20140101, T(1))], LEDGER_RAW)
+    below = _plan(ingest.current_ledger(raw)).split("Exchange hashpartitioning(user_id", 1)[1]
+    assert "Sort" not in below and "Exchange" not in below
