@@ -167,37 +167,27 @@ def restatements(raw: DataFrame) -> DataFrame:
     which some earlier-loaded row of its (user, day) carries other money
     values.
 
-    Of each (user, day), only the two versions that came first matter: a row
-    restates if the first version, or the second where the row is of the
-    first, was loaded before it. Copies and versions are aggregated before
-    each shuffle, so a key that is delivered very often is never gathered.
+    The rows are shuffled once, by user and day, and sorted once: copies are
+    then neighbours, and the least and the greatest version loaded before a
+    row tell whether any other was.
     """
-    rows = with_parsed_date(raw).where(F.col("day").isNotNull())
-    version = F.struct(*MONEY_COLUMNS).alias("version")
-    delivered = rows.groupBy("user_id", "day", version, "loaded_at").agg(F.count(F.lit(1)).alias("copies"))
-    firsts = rows.groupBy("user_id", "day", version).agg(F.min("loaded_at").alias("first_loaded"))
-    turn = F.row_number().over(Window.partitionBy("user_id", "day").orderBy("first_loaded", "version"))
-    # Most keys have one version only, and drop out here.
-    restated = (
-        firsts.withColumn("turn", turn)
-        .where("turn <= 2")
-        .groupBy("user_id", "day")
-        .agg(
-            F.min(F.when(F.col("turn") == 1, F.col("first_loaded"))).alias("first"),
-            F.min(F.when(F.col("turn") == 2, F.col("first_loaded"))).alias("second"),
-            F.min(F.when(F.col("turn") == 1, F.col("version"))).alias("first_version"),
-        )
-        .where(F.col("second").isNotNull())
+    rows = with_parsed_date(raw).where(F.col("day").isNotNull()).select("user_id", "day", "loaded_at", *MONEY_COLUMNS)
+    version = F.struct(*MONEY_COLUMNS)
+    key = Window.partitionBy("user_id", "day")
+    in_order = key.orderBy("micros", *MONEY_COLUMNS)
+    before = key.orderBy("micros").rangeBetween(Window.unboundedPreceding, -1)
+    compared = (
+        rows.repartition("user_id", "day")
+        .withColumn("micros", F.unix_micros("loaded_at"))
+        .withColumn("repeat", F.coalesce(F.lag(F.struct("micros", version)).over(in_order).eqNullSafe(F.struct("micros", version)), F.lit(False)))
+        .withColumn("least", F.min(version).over(before))
+        .withColumn("greatest", F.max(version).over(before))
     )
-    other = F.when(F.col("version").eqNullSafe(F.col("first_version")), F.col("second")).otherwise(F.col("first"))
-    return (
-        delivered.join(restated, ["user_id", "day"], "left")
-        .groupBy(utc_day("loaded_at").alias("arrival_date"))
-        .agg(
-            F.sum("copies").alias("raw_rows"),
-            F.sum(F.col("copies") - 1).alias("repeats"),
-            F.count_if(other < F.col("loaded_at")).alias("restatements"),
-        )
+    other = F.col("least").isNotNull() & ~(F.col("least").eqNullSafe(version) & F.col("greatest").eqNullSafe(version))
+    return compared.groupBy(utc_day("loaded_at").alias("arrival_date")).agg(
+        F.count(F.lit(1)).alias("raw_rows"),
+        F.count_if("repeat").alias("repeats"),
+        F.count_if(~F.col("repeat") & other).alias("restatements"),
     )
 
 
@@ -205,8 +195,7 @@ def totals_as_known(raw: DataFrame, start, end, ages: tuple[int, ...] = (1, 7, 3
     """Each day's totals from the rows that had arrived ``ages`` days later, next to its final totals.
 
     A user-day keeps its latest version of each age range; a version counts
-    until the next one replaces it. So the ledger is reduced before it is
-    shuffled, and every age is summed in the same pass.
+    until the next one replaces it, so every age is summed in the same pass.
     """
     valid = in_span(valid_ledger_rows(raw_day_between(raw, start, end)), start, end)
     lateness = F.datediff(utc_day("loaded_at"), F.col("report_date"))

@@ -19,7 +19,7 @@ from flowcast.functions.scoring import daily_score
 from flowcast.functions.signs import normalise_sign
 from flowcast.operators import daily as daily_ops
 from flowcast.operators import forecast as fc
-from flowcast.operators import ingest, scoring, series
+from flowcast.operators import ingest, quality, scoring, series
 from flowcast.operators.asof import asof_join
 from flowcast.operators.dates import future_calendar, holiday_features
 from flowcast.sources.calendar import date_spine
@@ -319,3 +319,18 @@ def test_ledger_rows_are_gathered_by_key_before_they_are_sorted(spark):
     raw = spark.createDataFrame([ledger_row(1, 20140101, T(1))], LEDGER_RAW)
     below = _plan(ingest.current_ledger(raw)).split("Exchange hashpartitioning(user_id", 1)[1]
     assert "Sort" not in below and "Exchange" not in below
+
+
+def test_restatements_take_one_shuffle_of_the_ledger(spark):
+    rows = [
+        ledger_row(1, 20140101, T(1), total_purchase=5),
+        ledger_row(1, 20140101, T(1), total_purchase=5),  # a repeat
+        ledger_row(1, 20140101, T(1)),  # another version, but none came earlier
+        ledger_row(1, 20140101, T(2), total_purchase=5),  # restates the version without a purchase
+        ledger_row(2, 20140101, T(1)),
+        ledger_row(2, 20140101, T(2)),  # sent again, with no other version
+        ledger_row(2, 20140101, T(3), consume=1),
+    ]
+    found = quality.restatements(spark.createDataFrame(rows, LEDGER_RAW))
+    assert _plan(found).count("Exchange hashpartitioning(user_id") == 1
+    assert sorted((r["arrival_date"].day, r["raw_rows"], r["repeats"], r["restatements"]) for r in found.collect()) == [(1, 4, 1, 0), (2, 2, 0, 1), (3, 1, 0, 1)]
