@@ -63,7 +63,8 @@ def _winners(rows: DataFrame) -> DataFrame:
     """Latest version per (user, day) over raw-valued rows, with the stored layout."""
     rest = [c for c in MONEY_COLUMNS]
     latest = F.max(F.struct("loaded_at", *rest)).alias("v")
-    best = rows.groupBy("user_id", "report_date").agg(latest).select("user_id", "report_date", *[F.col(f"v.{c}").alias(c) for c in rest], F.col("v.loaded_at").alias("loaded_at"))
+    # Sorting a key's wide rows takes less memory in a shuffle partition than in a whole input split.
+    best = rows.repartition("user_id", "report_date").groupBy("user_id", "report_date").agg(latest).select("user_id", "report_date", *[F.col(f"v.{c}").alias(c) for c in rest], F.col("v.loaded_at").alias("loaded_at"))
     return fill_money_defaults(best.select("*", _null_mask())).select(
         *LEDGER_COLUMNS, "null_mask", day_key(F.col("report_date")).alias(PARTITION)
     )

@@ -24,6 +24,7 @@ from flowcast.operators.asof import asof_join
 from flowcast.operators.dates import future_calendar, holiday_features
 from flowcast.sources.calendar import date_spine
 from flowcast.sources.schemas import LEDGER_RAW, MONEY_COLUMNS
+from flowcast.streaming import ledger_store
 
 D = dt.date
 UTC = dt.timezone.utc
@@ -321,6 +322,12 @@ def test_ledger_rows_are_gathered_by_key_before_they_are_sorted(spark):
     assert "Sort" not in below and "Exchange" not in below
 
 
+def test_merged_rows_are_gathered_by_key_before_they_are_sorted(spark):
+    raw = spark.createDataFrame([ledger_row(1, 20140101, T(1))], LEDGER_RAW)
+    below = _plan(ledger_store._winners(ingest.valid_ledger_rows(raw))).split("Exchange hashpartitioning(user_id", 1)[1]
+    assert "Sort" not in below and "Exchange" not in below
+
+
 def test_restatements_take_one_shuffle_of_the_ledger(spark):
     rows = [
         ledger_row(1, 20140101, T(1), total_purchase=5),
