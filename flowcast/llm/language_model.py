@@ -25,19 +25,22 @@ from pyspark.sql import DataFrame, Window, functions as F
 from flowcast.llm import running_text
 from flowcast.llm.staging import staged
 from flowcast.llm.words import WordIndex
+from flowcast.llm.workers import frugal
 
 #: Predictors, and the slots of each one's table; their counts are all that is sent to every task.
 PREDICTORS, SLOT_BITS = 5, 20
 SLOTS = 1 << SLOT_BITS
-#: Classes of documents, found on at most SAMPLE of them.
-CLASSES, SAMPLE = 8, 2000
+#: Classes of documents, and the groups of like documents by which a task sums up its own to find them.
+CLASSES, PROFILES = 8, 32
+#: Tasks that join these groups, so that few reach the driver.
+JOINED = 8
 #: Gates: the place in the word (4), how well the word so far is known (4), and the bit (8).
 GATES = 128
 INPUTS = PREDICTORS + 1
 #: Steps of the mixed logit for the refinement, from -8 to 8.
 REFINED = 33
-#: Word bytes that are spelled together.
-CHUNK = 1 << 19
+#: Word bytes that are spelled together; the arrays for each take some 200 bytes.
+CHUNK = 1 << 17
 #: Words whose bits are counted in one task, as each such task sends a table of counts.
 COUNTED = 1 << 20
 _K1, _K2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
@@ -142,7 +145,7 @@ def count_contexts(units: DataFrame) -> np.ndarray:
             yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), pa.array(sums.ravel()[part])], names=["slot", "n"])
 
     tasks = -(-units.count() // COUNTED)
-    sums = units.where("n > 0").select("word", "class").coalesce(max(tasks, 1)).mapInArrow(count, "slot int, n float").groupBy("slot").agg(F.sum("n").cast("float").alias("n"))
+    sums = units.where("n > 0").select("word", "class").coalesce(max(tasks, 1)).mapInArrow(frugal(count), "slot int, n float").groupBy("slot").agg(F.sum("n").cast("float").alias("n"))
     counts = np.zeros(PREDICTORS * SLOTS * 2, np.float32)
     for batch in sums.toArrow().to_batches():  # at most as many rows as there are slots
         counts[batch.column("slot").to_numpy()] = batch.column("n").to_numpy()
@@ -181,7 +184,7 @@ def learn_weights(units: DataFrame, counts: np.ndarray) -> Model:
         out = np.concatenate([shape.ravel(), np.einsum("gij,gj->gi", shape, weights).ravel(), hits.ravel()])
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(out), dtype=np.int32)), pa.array(out)], names=["cell", "value"])
 
-    sums = units.where("n > 0").select("word", "class").mapInArrow(learn, "cell int, value double").groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
+    sums = units.where("n > 0").select("word", "class").mapInArrow(frugal(learn), "cell int, value double").groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
     flat = np.zeros(GATES * (cells + INPUTS) + 16 * REFINED)
     flat[sums.column("cell").to_numpy()] = sums.column("value").to_numpy()
     shape, pulled, hits = np.split(flat, [GATES * cells, GATES * (cells + INPUTS)])
@@ -221,26 +224,52 @@ def _texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint"), held_out.alias("held_out"), F.coalesce("text", F.lit("")).alias("text"))
 
 
+def grouped(points: np.ndarray, weights: np.ndarray, most: int, rounds: int) -> tuple[np.ndarray, np.ndarray]:
+    """Centres of at most ``most`` groups of weighted points, by k-means, and the weight of each group."""
+    chosen = [0]
+    distance = ((points - points[0]) ** 2).sum(axis=1)
+    while len(chosen) < min(most, len(points)):  # the next centre is the point farthest from the others, but for the odd few
+        order = np.argsort(distance, kind="stable")
+        upto = np.cumsum(weights[order])
+        chosen.append(order[np.searchsorted(upto, upto[-1] * 0.98) if upto[-1] > 50 else -1])
+        distance = np.minimum(distance, ((points - points[chosen[-1]]) ** 2).sum(axis=1))
+    centres = points[chosen]
+    for _ in range(rounds):
+        nearest = ((centres**2).sum(axis=1) - 2 * (points @ centres.T)).argmin(axis=1)
+        share = (nearest[:, None] == np.arange(len(centres))) * weights[:, None]
+        sums = share.sum(axis=0)
+        centres = np.where(sums[:, None] > 0, (share.T @ points) / np.maximum(sums, 1)[:, None], centres)
+    return centres, sums
+
+
 def find_classes(docs: DataFrame) -> np.ndarray:
-    """Centres of the byte shares of a sample of training documents, by k-means."""
+    """Centres of the byte shares of all training documents, by k-means.
 
-    def shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays([pa.array([byte_shares(t.as_py().encode()).tobytes() for t in batch.column("text")], pa.binary())], names=["shares"])
-
-    # About SAMPLE documents by a hash of their ids, and never more than twice as many.
-    share = min(1.0, SAMPLE / max(docs.count(), 1))
-    drawn = _texts(docs).where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 32)) < int(share * (1 << 32)))
-    drawn = drawn.where("not held_out").select("text").mapInArrow(shares, "shares binary").limit(2 * SAMPLE).toArrow()
-    x = np.array([np.frombuffer(t.as_py()) for t in drawn.column("shares")] or [np.zeros(256)])
-    centres = x[:1]
-    while len(centres) < min(CLASSES, len(x)):  # the next centre is the document farthest from the others, but for the odd few
-        distance = ((x[:, None] - centres) ** 2).sum(axis=2).min(axis=1)
-        centres = np.vstack([centres, x[np.argsort(distance, kind="stable")[int(len(x) * 0.98) - 1 if len(x) > 50 else -1]]])
-    for _ in range(20):
-        nearest = ((x[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
-        centres = np.stack([x[nearest == k].mean(axis=0) if (nearest == k).any() else centres[k] for k in range(len(centres))])
-    return centres
+    Each task sums up its documents by weighted groups, and groups are grouped again.
+    """
+
+    def profiles(parts: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        points, weights = np.zeros((0, 256)), np.zeros(0)
+        for more, times in parts:
+            points, weights = grouped(np.vstack([points, more]), np.concatenate([weights, times]), PROFILES, rounds=3)
+            points, weights = points[weights > 0], weights[weights > 0]
+        task = np.full(len(points), TaskContext.get().partitionId())
+        yield pa.RecordBatch.from_arrays([pa.array(task, pa.int32()), pa.array(weights), pa.array([p.tobytes() for p in points], pa.binary())], names=["task", "weight", "centre"])
+
+    def of_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return profiles((np.array([byte_shares(t.as_py().encode()) for t in b.column("text")]), np.ones(len(b))) for b in batches if len(b))
+
+    def points_of(table: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        return np.frombuffer(b"".join(table.column("centre").to_pylist())).reshape(-1, 256), table.column("weight").to_numpy()
+
+    def of_profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return profiles(points_of(b) for b in batches if len(b))
+
+    columns = "task int, weight double, centre binary"
+    found = _texts(docs).where("not held_out").select("text").mapInArrow(frugal(of_texts), columns)
+    # In a fixed order, so that a rerun finds the same classes.
+    joined = found.repartition(JOINED, "task").sortWithinPartitions("task", "weight", "centre").mapInArrow(frugal(of_profiles), columns).toArrow()
+    return grouped(*points_of(joined), CLASSES, rounds=20)[0] if len(joined) else np.zeros((1, 256))
 
 
 def _planes(places: np.ndarray) -> bytes:
@@ -312,7 +341,7 @@ def listed_words(docs: DataFrame, centres: np.ndarray) -> DataFrame:
                 },
             )
 
-    return _texts(docs).mapInArrow(scan, LISTED)
+    return _texts(docs).mapInArrow(frugal(scan), LISTED)
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
@@ -371,7 +400,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
             all_logs[is_rare] = logs
             yield pa.RecordBatch.from_arrays([both.column("at"), both.column("known"), pa.array(all_logs), pa.array(ranks, pa.int32())], names=["at", "known", "log", "rank"])
 
-    scored = units.select("word", "class", "known", "n", "at").mapInArrow(score, "at array<struct<task:bigint,place:int>>, known bigint, log double, rank int")
+    scored = units.select("word", "class", "known", "n", "at").mapInArrow(frugal(score), "at array<struct<task:bigint,place:int>>, known bigint, log double, rank int")
     told = scored.select(F.inline("at"), "known", "log", "rank")
     columns = ["task", "place", "known", "log", "rank", "class", "doc_id", "held_out", "n_bytes", "words"]
     nothing = {"class": "int", "doc_id": "bigint", "held_out": "boolean", "n_bytes": "bigint", "words": "binary", "known": "bigint", "log": "double", "rank": "int"}
@@ -415,7 +444,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("held_out"), part.column("n_bytes"), *(pa.array(c) for c in zip(*found))], names=["doc_id", "held_out", "n_bytes", "n_tokens", "n_known", "base_score", "score"])
 
     summed = both.repartition("task").sortWithinPartitions("task", F.asc_nulls_last("place"))
-    result = summed.mapInArrow(add, "doc_id bigint, held_out boolean, n_bytes bigint, n_tokens bigint, n_known bigint, base_score double, score double")
+    result = summed.mapInArrow(frugal(add), "doc_id bigint, held_out boolean, n_bytes bigint, n_tokens bigint, n_known bigint, base_score double, score double")
     return result.select(
         "doc_id",
         "held_out",

@@ -19,6 +19,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from flowcast.llm.workers import frugal
+
 #: Words with a code of their own, and how often each must have been seen.
 FREQUENT, SEEN = 1 << 14, 3
 PREDICTORS = 4
@@ -194,8 +196,8 @@ def learn_mix(texts: DataFrame, reader: Reader, classes_of: Callable[[pa.Array],
         for at in range(0, len(rows[0]), 16):
             yield pa.RecordBatch.from_arrays([pa.array(rows[0][at : at + 16], pa.int32()), pa.array(rows[1][at : at + 16], pa.binary())], names=["block", "data"])
 
-    tables = texts.select("text").coalesce(max(1, tokens // LEARNED)).mapInArrow(learn, "block int, data binary")
-    found = tables.repartition("block").mapInArrow(_summed, "block int, data binary").toArrow()  # as large as the tables of one task
+    tables = texts.select("text").coalesce(max(1, tokens // LEARNED)).mapInArrow(frugal(learn), "block int, data binary")
+    found = tables.repartition("block").mapInArrow(frugal(_summed), "block int, data binary").toArrow()  # as large as the tables of one task
     counts = np.zeros(PREDICTORS * 2 << reader.bits, np.float32)
     learned = np.zeros(GATES * INPUTS * (INPUTS + 1) + 16 * REFINED)
     for block, data in zip(found.column("block").to_pylist(), found.column("data")):

@@ -448,3 +448,13 @@ def test_word_order_changes_the_score(spark):
     mixed, ordered = scores[held[0]], scores[held[1]]
     assert mixed["base_score"] == pytest.approx(ordered["base_score"])
     assert ordered["score"] > mixed["score"] / 3 and ordered["score"] > ordered["base_score"] / 3
+
+
+def test_classes_are_learned_from_all_documents(spark):
+    """Few documents in a script of their own have a class, however many others there are."""
+    rows = [(k, "plain words of a text") for k in range(6000)] + [(k, "слова другого языка") for k in range(6000, 6004)]
+    held = [zlib.crc32(str(k).encode()) % 7 == 2 for k, _ in rows]
+    assert not all(held[6000:])
+    centres = language_model.find_classes(spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3))
+    own = language_model.byte_shares(rows[-1][1].encode())
+    assert ((centres - own) ** 2).sum(axis=1).min() < 1e-12
