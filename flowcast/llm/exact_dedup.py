@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from flowcast.llm.staging import staged
+from flowcast.llm.workers import frugal
 
 #: White space that doesn't count when texts are compared.
 SPACE = b"\x20\x09\x0a\x0b\x0c\x0d"
@@ -73,7 +74,7 @@ def chunk_recipes(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     rows = docs.select(F.col("doc_id").cast("bigint"), F.length(text).cast("bigint").alias("n_points"), text.cast("binary").alias("data"))
-    return rows.mapInArrow(_recipes, RECIPE_SCHEMA)
+    return rows.mapInArrow(frugal(_recipes), RECIPE_SCHEMA)
 
 
 def exact_duplicates(docs: DataFrame) -> DataFrame:

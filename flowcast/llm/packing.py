@@ -21,6 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
 from flowcast.llm.words import WordIndex
+from flowcast.llm.workers import frugal
 
 #: Sequences of a step hold this many tokens together, whatever their context size.
 STEP_TOKENS = 65536
@@ -216,4 +217,4 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, context: int = 4096, en
         if packer.rows:
             yield packed()
 
-    return docs.select(F.col("doc_id").cast("bigint"), F.coalesce(F.col("text"), F.lit("")).alias("text")).mapInArrow(pack, PIECES)
+    return docs.select(F.col("doc_id").cast("bigint"), F.coalesce(F.col("text"), F.lit("")).alias("text")).mapInArrow(frugal(pack), PIECES)

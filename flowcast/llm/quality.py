@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from flowcast.llm.staging import staged
+from flowcast.llm.workers import frugal
 
 #: Kinds of characters, by byte: lower case and non-ASCII text, upper case, digits, spaces, line ends,
 #: sentence marks, quotes and dashes, and eight kinds of other signs.
@@ -152,7 +153,7 @@ def heuristic_votes(docs: DataFrame, seed: int = 0) -> DataFrame:
             patterns = [int(powers @ describe(x.as_py())[0]) for x in batch.column("data")]
             yield pa.RecordBatch.from_arrays([batch.column("draw"), pa.array(patterns, pa.int32())], names=["draw", "pattern"])
 
-    return _texts(docs, seed).select("draw", "data").mapInArrow(vote, "draw bigint, pattern int")
+    return _texts(docs, seed).select("draw", "data").mapInArrow(frugal(vote), "draw bigint, pattern int")
 
 
 def quality_scores(docs: DataFrame, sample: int = 8192, threshold: float = 0.5, seed: int = 42) -> DataFrame:
@@ -180,7 +181,7 @@ def quality_scores(docs: DataFrame, sample: int = 8192, threshold: float = 0.5,
 
     # Only equal rows share a hash, so more than the sample are found only where these repeat.
     last = votes.select("draw").orderBy("draw").limit(sample).agg(F.max("draw")).first()[0]
-    drawn = _texts(docs, seed).where(F.col("draw") <= F.lit(last)).select("data").mapInArrow(features, "pattern int, features binary").limit(2 * sample).toArrow()
+    drawn = _texts(docs, seed).where(F.col("draw") <= F.lit(last)).select("data").mapInArrow(frugal(features), "pattern int, features binary").limit(2 * sample).toArrow()
     weights = np.zeros(BUCKETS + 1)
     if len(drawn):
         x = np.frombuffer(b"".join(drawn.column("features").to_pylist()), np.float32).reshape(-1, BUCKETS)
@@ -196,5 +197,5 @@ def quality_scores(docs: DataFrame, sample: int = 8192, threshold: float = 0.5,
                 bad.append(float(1 / (1 + np.exp(-(x @ weights[:-1] + weights[-1])))))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(weak, pa.float64()), pa.array(bad, pa.float64())], names=["doc_id", "weak_bad", "bad"])
 
-    scored = _texts(docs).select("doc_id", "data").mapInArrow(score, "doc_id bigint, weak_bad double, bad double")
+    scored = _texts(docs).select("doc_id", "data").mapInArrow(frugal(score), "doc_id bigint, weak_bad double, bad double")
     return scored.withColumn("kept", F.col("bad") < threshold)

@@ -22,6 +22,7 @@ from xxhash import xxh64_intdigest
 from flowcast.llm.buckets import split_buckets, unite, whole_groups
 from flowcast.llm.components import components
 from flowcast.llm.staging import staged
+from flowcast.llm.workers import frugal
 
 SEED = 42
 BITS = 64
@@ -60,7 +61,7 @@ def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(bits.view(np.int64))], names=["doc_id", "bits"])
 
     rows = docs.select(F.col("doc_id").cast("bigint"), F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("data"))
-    return rows.mapInArrow(scan, "doc_id bigint, bits bigint")
+    return rows.mapInArrow(frugal(scan), "doc_id bigint, bits bigint")
 
 
 def bit_ranges(radius: int) -> list[int]:
@@ -162,7 +163,7 @@ def links_within(points: DataFrame, radius: int) -> DataFrame:
             moved = parent != np.arange(len(parent))
             yield pa.RecordBatch.from_arrays([pa.array(node[moved]), pa.array(node[parent[moved]])], names=["a", "b"])
 
-    return dealt.repartition(*GROUP).sortWithinPartitions(*GROUP).mapInArrow(link, "a bigint, b bigint")
+    return dealt.repartition(*GROUP).sortWithinPartitions(*GROUP).mapInArrow(frugal(link), "a bigint, b bigint")
 
 
 def simhash_components(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataFrame:
