@@ -1,12 +1,11 @@
 """The stored current ledger, kept up to date by key-wise upserts.
 
-The table is partitioned by report day. Incoming rows are staged in the
-shared folder first (one fixed staging path, replaced by the next batch).
-An upsert touches only the days present in the incoming rows (mostly the
-previous day, plus the days of late rows): it reads those partitions, keeps
-the winning version per (user, day) among stored and incoming rows, stages
-the result and then replaces exactly those partitions (dynamic partition
-overwrite). Version choice is a ``max`` over (loaded_at, raw
+The table is partitioned by report day. An upsert touches only the days
+present in the incoming rows (mostly the previous day, plus the days of late
+rows): it stages the stored and incoming rows of those days in the shared
+folder (one fixed staging path, replaced by the next batch), keeps the
+winning version per (user, day) among them and replaces exactly those
+partitions (dynamic partition overwrite). Version choice is a ``max`` over (loaded_at, raw
 values), so applying the same rows twice, in any batch split or order,
 gives the same table: a batch replayed after a restart changes nothing.
 
@@ -33,6 +32,8 @@ LEDGER_TABLE = "current_ledger"
 QUARANTINE_TABLE = "ledger_quarantine_log"
 DAILY_TABLE = "daily_by_date"
 PARTITION = "day_key"
+#: Rows of one day that are sorted and written by one task.
+DAY_ROWS = 1 << 19
 #: The staged merge, and the note that it still has to be written.
 MERGED, UNFINISHED = "merged", "unfinished"
 
@@ -59,20 +60,28 @@ def _raw_values(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def _winners(rows: DataFrame) -> DataFrame:
-    """Latest version per (user, day) over raw-valued rows, with the stored layout."""
-    rest = [c for c in MONEY_COLUMNS]
-    latest = F.max(F.struct("loaded_at", *rest)).alias("v")
-    # Sorting a key's wide rows takes less memory in a shuffle partition than in a whole input split.
-    best = rows.repartition("user_id", "report_date").groupBy("user_id", "report_date").agg(latest).select("user_id", "report_date", *[F.col(f"v.{c}").alias(c) for c in rest], F.col("v.loaded_at").alias("loaded_at"))
-    return fill_money_defaults(best.select("*", _null_mask())).select(
+def _stored_layout(rows: DataFrame) -> DataFrame:
+    """Raw-valued rows as they are stored."""
+    return fill_money_defaults(rows.select("*", _null_mask())).select(
         *LEDGER_COLUMNS, "null_mask", day_key(F.col("report_date")).alias(PARTITION)
     )
 
 
-def clustered(df: DataFrame) -> DataFrame:
-    """Rows of a day together before a write partitioned by day; large days are split over several tasks and files."""
-    return df.hint("rebalance", PARTITION)
+def _winners(rows: DataFrame) -> DataFrame:
+    """Latest version per (user, day) over raw-valued rows, with the stored layout.
+
+    The rows of a day come together for a write partitioned by day; large days
+    are split by user over several tasks and files. Sorting a key's wide rows
+    takes less memory in a shuffle partition than in a whole input split.
+    """
+    largest = rows.groupBy("report_date").count().agg(F.max("count")).first()[0] or 0
+    keyed = rows.withColumns({"user_id_group": F.pmod(F.hash("user_id"), F.lit(1 + largest // DAY_ROWS)), PARTITION: F.coalesce(day_key(F.col("report_date")), F.lit(""))})
+    rest = [c for c in MONEY_COLUMNS]
+    latest = F.max(F.struct("loaded_at", *rest)).alias("v")
+    # Grouped by the partition value first, so the sorted groups need no other sort to be written.
+    best = keyed.repartition("user_id_group", PARTITION).groupBy(PARTITION, "user_id_group", "report_date", "user_id").agg(latest)
+    best = best.select("user_id", "report_date", *[F.col(f"v.{c}").alias(c) for c in rest], F.col("v.loaded_at").alias("loaded_at"), PARTITION)
+    return fill_money_defaults(best.select("*", _null_mask())).select(*LEDGER_COLUMNS, "null_mask", PARTITION)
 
 
 class LedgerStore:
@@ -101,37 +110,35 @@ class LedgerStore:
         q = ledger_quarantine(raw_rows).withColumn("batch", F.lit(tag))
         self.store.overwrite_partitions(q, QUARANTINE_TABLE, ("batch",))
         incoming = valid_ledger_rows(raw_rows)
-        staged_in = self.store.stage(incoming, "incoming")
-        touched = [r[0] for r in staged_in.select(day_key(F.col("report_date"))).distinct().collect()]
+        keys = incoming.select("user_id", "report_date")
+        touched = [r[0] for r in incoming.select(day_key(F.col("report_date"))).distinct().collect()]
         if not touched:
-            return staged_in.select("user_id", "report_date")
+            return keys
+        rows = _stored_layout(incoming)
         if self.exists():
-            stored = self.store.read_partitioned(LEDGER_TABLE).where(F.col(PARTITION).isin(touched))
-            rows = _raw_values(stored).unionByName(staged_in)
-        else:
-            rows = staged_in
-        self.store.stage(_winners(rows), MERGED)
+            rows = self.store.read_partitioned(LEDGER_TABLE).where(F.col(PARTITION).isin(touched)).unionByName(rows)
+        self.store.stage(rows, MERGED)
         self.store.note(UNFINISHED, MERGED)
         self.finish_merge()
-        return staged_in.select("user_id", "report_date")
+        return keys
 
     def finish_merge(self) -> None:
         """Writes the days of a staged merge that was noted but not finished.
 
         Overwriting a day removes its old rows before the new ones are in
         place. The staged merge holds all rows of its days, so after a stop
-        in between the next merge first writes them again.
+        in between the next merge first chooses and writes them again.
         """
         if self.store.noted(UNFINISHED) == MERGED:
-            merged = self.store.read_staged(MERGED)
-            self.store.overwrite_partitions(clustered(merged), LEDGER_TABLE, (PARTITION,))
+            merged = _winners(_raw_values(self.store.read_staged(MERGED)))
+            self.store.overwrite_partitions(merged, LEDGER_TABLE, (PARTITION,))
             self.store.note(UNFINISHED, "")
 
     def load(self, raw: DataFrame, tag: str = "initial") -> None:
         """Replaces the stored ledger with the current version of ``raw``."""
         q = ledger_quarantine(raw).withColumn("batch", F.lit(tag))
         self.store.replace_partitioned(q, QUARANTINE_TABLE, ("batch",))
-        self.store.replace_partitioned(clustered(_winners(valid_ledger_rows(raw))), LEDGER_TABLE, (PARTITION,))
+        self.store.replace_partitioned(_winners(valid_ledger_rows(raw)), LEDGER_TABLE, (PARTITION,))
 
     def quarantine(self) -> DataFrame:
         return self.store.read_partitioned(QUARANTINE_TABLE).select("user_id", "report_date", "loaded_at", "reason")

@@ -328,6 +328,24 @@ def test_merged_rows_are_gathered_by_key_before_they_are_sorted(spark):
     assert "Sort" not in below and "Exchange" not in below
 
 
+def test_merged_rows_of_a_day_stay_together_and_large_days_are_split(spark, monkeypatch):
+    """One shuffle is enough to choose the versions and to write them by day."""
+    raw = spark.createDataFrame([ledger_row(u, 20140101 + d, T(v)) for u in range(20) for d in range(3) for v in (1, 2)], LEDGER_RAW)
+
+    def places():
+        rows = ledger_store._winners(ingest.valid_ledger_rows(raw)).select("day_key", "loaded_at", F.spark_partition_id()).collect()
+        assert len(rows) == 60 and {r["loaded_at"].day for r in rows} == {2}
+        return len({(r[0], r[2]) for r in rows})
+
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        assert places() == 3
+        monkeypatch.setattr(ledger_store, "DAY_ROWS", 10)
+        assert places() > 3
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 def test_restatements_take_one_shuffle_of_the_ledger(spark):
     rows = [
         ledger_row(1, 20140101, T(1), total_purchase=5),
