@@ -59,9 +59,9 @@ def run_ledger_stream(spark: SparkSession, s: StreamSettings, ledger: LedgerStor
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        ledger.upsert(batch, tag=f"batch_{batch_id}")
+        touched = ledger.upsert(batch, tag=f"batch_{batch_id}")
         if daily:
-            days = days_touched(batch, period)
+            days = [d for d in touched if period.start <= d <= period.cutoff]
             if days:
                 ledger.write_daily(ledger.daily_for(days, period.start, period.cutoff))
 

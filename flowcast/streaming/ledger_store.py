@@ -34,8 +34,8 @@ DAILY_TABLE = "daily_by_date"
 PARTITION = "day_key"
 #: Rows of one day that are sorted and written by one task.
 DAY_ROWS = 1 << 19
-#: The staged merge, and the note that it still has to be written.
-MERGED, UNFINISHED = "merged", "unfinished"
+#: The staged parts of a merge, stored rows of its days and raw incoming ones, and the note that they still have to be written.
+MERGED, INCOMING, UNFINISHED = "merged", "incoming", "unfinished"
 
 
 def day_key(date: Column) -> Column:
@@ -60,13 +60,6 @@ def _raw_values(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def _stored_layout(rows: DataFrame) -> DataFrame:
-    """Raw-valued rows as they are stored."""
-    return fill_money_defaults(rows.select("*", _null_mask())).select(
-        *LEDGER_COLUMNS, "null_mask", day_key(F.col("report_date")).alias(PARTITION)
-    )
-
-
 def _winners(rows: DataFrame) -> DataFrame:
     """Latest version per (user, day) over raw-valued rows, with the stored layout.
 
@@ -98,8 +91,8 @@ class LedgerStore:
         """The current ledger with the columns of the ingest output."""
         return self.store.read_partitioned(LEDGER_TABLE).select(*LEDGER_COLUMNS)
 
-    def upsert(self, raw_rows: DataFrame, tag: str | None = None) -> DataFrame:
-        """Merges raw ledger rows; returns the valid incoming (user, day) keys.
+    def upsert(self, raw_rows: DataFrame, tag: str | None = None) -> list[dt.date]:
+        """Merges raw ledger rows; returns the days that they touch.
 
         Invalid dates are appended to the quarantine log under ``tag`` (one
         partition per tag, replaced on replay, so a replayed batch is not
@@ -107,31 +100,33 @@ class LedgerStore:
         """
         self.finish_merge()
         tag = tag or uuid.uuid4().hex
+        # A stream's batch reads all columns of its files at each use, the staged rows only those that are asked for.
+        raw_rows = self.store.stage(raw_rows, INCOMING)
         q = ledger_quarantine(raw_rows).withColumn("batch", F.lit(tag))
         self.store.overwrite_partitions(q, QUARANTINE_TABLE, ("batch",))
         incoming = valid_ledger_rows(raw_rows)
-        keys = incoming.select("user_id", "report_date")
-        touched = [r[0] for r in incoming.select(day_key(F.col("report_date"))).distinct().collect()]
+        touched = [r[0] for r in incoming.select("report_date").distinct().select(day_key(F.col("report_date"))).collect()]
         if not touched:
-            return keys
-        rows = _stored_layout(incoming)
+            return []
+        parts = INCOMING
         if self.exists():
-            rows = self.store.read_partitioned(LEDGER_TABLE).where(F.col(PARTITION).isin(touched)).unionByName(rows)
-        self.store.stage(rows, MERGED)
-        self.store.note(UNFINISHED, MERGED)
+            self.store.stage(self.store.read_partitioned(LEDGER_TABLE).where(F.col(PARTITION).isin(touched)), MERGED)
+            parts = f"{MERGED} {INCOMING}"
+        self.store.note(UNFINISHED, parts)
         self.finish_merge()
-        return keys
+        return sorted(dt.datetime.strptime(d, "d%Y%m%d").date() for d in touched)
 
     def finish_merge(self) -> None:
         """Writes the days of a staged merge that was noted but not finished.
 
         Overwriting a day removes its old rows before the new ones are in
-        place. The staged merge holds all rows of its days, so after a stop
+        place. The staged parts hold all rows of their days, so after a stop
         in between the next merge first chooses and writes them again.
         """
-        if self.store.noted(UNFINISHED) == MERGED:
-            merged = _winners(_raw_values(self.store.read_staged(MERGED)))
-            self.store.overwrite_partitions(merged, LEDGER_TABLE, (PARTITION,))
+        parts = self.store.noted(UNFINISHED).split()
+        if parts:
+            rows = [valid_ledger_rows(self.store.read_staged(p)) if p == INCOMING else _raw_values(self.store.read_staged(p)) for p in parts]
+            self.store.overwrite_partitions(_winners(reduce(DataFrame.unionByName, rows)), LEDGER_TABLE, (PARTITION,))
             self.store.note(UNFINISHED, "")
 
     def load(self, raw: DataFrame, tag: str = "initial") -> None:

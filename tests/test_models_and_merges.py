@@ -96,6 +96,20 @@ def test_interrupted_merge_is_finished_by_the_next(spark, tmp_path):
     assert sorted(ledger.current().collect()) == want
 
 
+def test_merge_reads_its_input_once(spark, tmp_path):
+    raw, read = _raw_rows(spark), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    ledger = LedgerStore(Store(spark, str(tmp_path / "once")))
+    days = ledger.upsert(raw.mapInArrow(counted, raw.schema))
+    assert read.value == raw.count()
+    assert days == sorted(r[0] for r in ledger.current().select("report_date").distinct().collect())
+
+
 def test_failing_read_is_not_taken_for_a_missing_table(spark, tmp_path):
     store = Store(spark, str(tmp_path / "broken"))
     assert not store.has_partitioned("t") and not store.exists("t")
