@@ -95,10 +95,10 @@ def _bits(steps: Spelling) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
 
 def _inputs(counts: np.ndarray, slots: np.ndarray, bit: int, place: np.ndarray, without: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Logits of the predictors and a constant, and the gate. ``without`` is a bit that is taken off the counts once."""
-    seen = np.stack([counts[k][slots[k]] for k in range(PREDICTORS)])
+    # Both counts of a slot are looked up as one number.
+    seen = np.stack([counts[k].view(np.int64)[:, 0].take(slots[k], mode="clip") for k in range(PREDICTORS)]).view(np.float32).reshape(PREDICTORS, -1, 2)
     if without is not None:
-        rows = np.arange(len(without))
-        seen[:, rows, without] = np.maximum(seen[:, rows, without] - 1, 0)
+        seen = np.maximum(seen - np.stack([without == 0, without == 1], axis=1).astype(np.float32), 0)
     x = np.empty((len(place), INPUTS), np.float32)
     x[:, :PREDICTORS] = np.log((seen[:, :, 1] + 0.2) / (seen[:, :, 0] + 0.2)).T
     x[:, PREDICTORS] = 0.3
@@ -169,18 +169,17 @@ def learn_weights(units: DataFrame, counts: np.ndarray) -> Model:
             times = np.bincount(steps.step).astype(np.float32)
             for bit, value, slots in _bits(steps):
                 x, gate = _inputs(counts, slots, bit, steps.place, value)
-                logit = np.einsum("ij,ij->i", x, weights[gate])
-                p = _probability(logit)
-                step = bit * REFINED + _step(logit)
-                hits += [np.bincount(step, times * (value == v), 8 * REFINED) for v in (0, 1)]
-                order = np.argsort(gate, kind="stable")
-                ends = np.searchsorted(gate[order], np.arange(GATES + 1))
+                order = np.argsort(gate.astype(np.uint8), kind="stable")
+                ends = np.concatenate(([0], np.cumsum(np.bincount(gate, minlength=GATES))))
                 for g in range(bit, GATES, 8):
                     rows = order[ends[g] : ends[g + 1]]
                     if len(rows):
-                        part = x[rows]
-                        shape[g] += (part * (times[rows] * p[rows] * (1 - p[rows]))[:, None]).T @ part
-                        weights[g] += np.linalg.solve(shape[g], part.T @ (times[rows] * (value[rows] - p[rows])))
+                        part, n, is_set = x.take(rows, axis=0), times.take(rows), value.take(rows).astype(np.int64)
+                        logit = part @ weights[g]
+                        p = _probability(logit)
+                        hits += np.bincount((is_set * 8 + bit) * REFINED + _step(logit), n, 16 * REFINED).reshape(2, -1)
+                        shape[g] += (part * (n * p * (1 - p))[:, None]).T @ part
+                        weights[g] += np.linalg.solve(shape[g], part.T @ (n * (is_set - p)))
         out = np.concatenate([shape.ravel(), np.einsum("gij,gj->gi", shape, weights).ravel(), hits.ravel()])
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(out), dtype=np.int32)), pa.array(out)], names=["cell", "value"])
 
@@ -297,13 +296,16 @@ def listed_words(docs: DataFrame, centres: np.ndarray) -> DataFrame:
         for batch in batches:
             texts = batch.column("text")
             classes = classes_of(texts, centres)
+            parts, names = [], []
             for k in np.unique(classes):
-                own = pa.array(np.flatnonzero(classes == k))
-                part = batch.take(own)
+                part = batch.take(pa.array(np.flatnonzero(classes == k)))
                 split = pc.ascii_split_whitespace(pc.ascii_lower(part.column("text")))
                 coded = pc.dictionary_encode(pa.concat_arrays([pa.array([""]), split.flatten()]))
-                named = pc.binary_join_element_wise(pa.scalar(chr(65 + k)), coded.dictionary, "")
-                places = index.places(named)[0]
+                names.append(pc.binary_join_element_wise(pa.scalar(chr(65 + k)), coded.dictionary, ""))
+                parts.append((k, part, split, coded))
+            # The words of all classes together, as each look-up goes through the whole index.
+            placed = np.split(index.places(pa.concat_arrays(names))[0], np.cumsum([len(n) for n in names])[:-1])
+            for (k, part, split, coded), places in zip(parts, placed):
                 codes = coded.indices.to_numpy(zero_copy_only=False)[1:]
                 offsets = split.offsets.to_numpy() - split.offsets[0].as_py()
                 real = codes != 0  # splitting leaves empty strings at the ends of a text

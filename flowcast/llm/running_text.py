@@ -120,7 +120,8 @@ class Learner:
 
     def __init__(self, reader: Reader):
         self.reader = reader
-        self.counts = np.zeros((PREDICTORS, 2, 1 << reader.bits), np.float32)
+        # Clear bits are counted in the low half of a cell and set ones in the high half, so a slot is looked up once.
+        self.counts = np.zeros((PREDICTORS, 1 << reader.bits), "<i8")
         self.shape = np.zeros((GATES, INPUTS, INPUTS)) + np.eye(INPUTS)
         self.weights = np.full((GATES, INPUTS), 1 / PREDICTORS)
         self.hits = np.zeros((2, 8 * REFINED))
@@ -131,7 +132,7 @@ class Learner:
         for place, _, bit, slots in steps:
             x = np.full((INPUTS, len(bit)), 0.3, np.float32)
             for k in range(PREDICTORS):
-                clear, is_set = self.counts[k, 0].take(slots[k]), self.counts[k, 1].take(slots[k])
+                clear, is_set = self.counts[k].take(slots[k], mode="clip").view("<i4").reshape(-1, 2).T.astype(np.float32, order="C")
                 x[k] = np.log((is_set + np.float32(0.4)) / (clear + np.float32(0.4)))
                 if k == 1:
                     known = clear + is_set
@@ -146,16 +147,17 @@ class Learner:
                     self.shape[g] += (part * (p * (1 - p))) @ part.T
                     self.weights[g] += np.linalg.solve(self.shape[g], part @ (value - p).astype(np.float32))
         for _, _, bit, slots in steps:
+            one = (bit << 32) | (bit ^ 1)
             for k in range(PREDICTORS):
-                np.add.at(self.counts[k].reshape(-1), slots[k] + (bit << self.reader.bits), np.float32(1))
+                np.add.at(self.counts[k], slots[k], one)
 
     def blocks(self) -> Iterator[tuple[int, bytes]]:
         pulled = np.einsum("gij,gj->gi", self.shape, self.weights)
         yield -1, np.concatenate([self.shape.ravel(), pulled.ravel(), self.hits.ravel()]).tobytes()
-        cells = self.counts.reshape(-1)
+        cells = self.counts.view("<i4").reshape(PREDICTORS, -1, 2).transpose(0, 2, 1).reshape(-1)
         for at in range(0, len(cells), BLOCK):
             # Whole numbers with their low bytes first pack well.
-            yield at // BLOCK, cells[at : at + BLOCK].astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
+            yield at // BLOCK, cells[at : at + BLOCK].view(np.uint8).reshape(-1, 4).T.tobytes()
 
 
 def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -228,12 +230,15 @@ def token_logs(ranks: np.ndarray, lengths: np.ndarray, classes: np.ndarray, read
     """log10 of the probability of each token's code in texts of some ``lengths``, joined."""
     logs = np.zeros(len(ranks))
     for a, b, contexts in stretches(ranks, lengths, classes):
+        order, sums = np.zeros(0, np.int64), np.zeros(b - a)
         for place, rows, bit, slots in _decisions(reader, ranks[a:b], contexts):
-            level = mix.levels.take(slots[1])
+            level = mix.levels.take(slots[1], mode="clip").astype(np.int64)
             weights = mix.weights[place * 4 : place * 4 + 4].T
-            logit = weights[PREDICTORS].take(level) * np.float32(0.3)
+            logit = weights[PREDICTORS].take(level, mode="clip") * np.float32(0.3)
             for k in range(PREDICTORS):
-                logit += weights[k].take(level) * mix.logits[k].take(slots[k])
-            p = (_probability(logit) + mix.refined[place].take(_step(logit))) / 2
-            logs[a + rows] += np.log10(np.abs(1 - bit - p))
+                logit += weights[k].take(level, mode="clip") * mix.logits[k].take(slots[k], mode="clip")
+            p = (_probability(logit) + mix.refined[place].take(_step(logit), mode="clip")) / 2
+            sums[: len(rows)] += np.log10(np.abs(1 - bit - p))
+            order = order if len(order) else rows  # later rows are the first ones of these
+        logs[a + order] = sums[: len(order)]
     return logs
