@@ -76,7 +76,9 @@ def _spelled(words: pa.StringArray, classes: np.ndarray) -> Spelling:
     mixed = (mixed ^ (mixed >> np.uint64(29))) * _K2
     upto = np.cumsum(mixed)
     begun = (upto - mixed - (upto - mixed)[starts][word]) * _K1 + own
-    _, first, step = np.unique((begun ^ mixed) * _K2 + mixed, return_index=True, return_inverse=True)
+    # Steps are numbered in the order in which they first appear.
+    step = pc.dictionary_encode(pa.array((begun ^ mixed) * _K2 + mixed)).indices.to_numpy()
+    first = np.flatnonzero(np.diff(np.maximum.accumulate(step), prepend=-1))
     contexts = [own + (np.minimum(place, 3).astype(np.uint64) << np.uint64(8))]
     for k in range(1, PREDICTORS - 1):
         before = np.where(place >= k, np.roll(data, k), 0).astype(np.uint64)
@@ -197,13 +199,13 @@ def learn_weights(units: DataFrame, counts: np.ndarray) -> Model:
 def word_logs(words: pa.StringArray, classes: np.ndarray, model: Model) -> np.ndarray:
     """log10 of each word's probability in a document of its class."""
     steps = _spelled(words, classes)
-    logs = np.zeros(len(steps.byte))
+    products = np.ones(len(steps.byte))
     for bit, value, slots in _bits(steps):
         x, gate = _inputs(model.counts, slots, bit, steps.place)
         logit = np.einsum("ij,ij->i", x, model.weights[gate])
         p = (_probability(logit) + model.refined[bit, _step(logit)]) / 2
-        logs += np.log10(np.where(value == 1, p, 1 - p))
-    return np.bincount(steps.word, logs[steps.step], len(words))
+        products *= np.where(value == 1, p, 1 - p)
+    return np.bincount(steps.word, np.log10(products)[steps.step], len(words))
 
 
 # Documents: their class, and their words as places in a list of the task's own.
@@ -331,13 +333,13 @@ def listed_words(docs: DataFrame, centres: np.ndarray) -> DataFrame:
                 )
         for at in range(0, len(index.words), 100_000):
             part = index.words.slice(at, 100_000)
-            classes = np.fromiter((ord(w[0]) - 65 for w in part.to_pylist()), np.int32, len(part))
+            classes = pc.index_in(pc.utf8_slice_codeunits(part, 0, 1), value_set=pa.array([chr(65 + k) for k in range(len(centres))]))
             yield rows(
                 len(part),
                 {
                     "task": pa.array(np.full(len(part), task)),
                     "place": pa.array(np.arange(at, at + len(part))),
-                    "class": pa.array(classes),
+                    "class": classes,
                     "word": pc.utf8_slice_codeunits(part, 1),
                     "n": pa.array(sums[at : at + len(part)]),
                 },
@@ -346,6 +348,28 @@ def listed_words(docs: DataFrame, centres: np.ndarray) -> DataFrame:
     return _texts(docs).mapInArrow(frugal(scan), LISTED)
 
 
+#: What a task needs to know of a word in its list.
+ENTRY = np.dtype([("place", "<i4"), ("rank", "<i4"), ("known", "<i8"), ("log", "<f8")])
+#: Entries that are sorted by task together.
+SORTED = 1 << 20
+
+
+def entries_by_task(at: pa.ListArray, ranks: np.ndarray, known: np.ndarray, logs: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """What is known of some words, gathered for each task that lists them. ``at`` holds a word's tasks and its places there."""
+    places = at.flatten().to_numpy()
+    word = np.repeat(np.arange(len(at), dtype=np.int32), pc.list_value_length(at).to_numpy())
+    for a in range(0, len(places), SORTED):
+        part = places[a : a + SORTED]
+        order = np.argsort(part >> 32, kind="stable")
+        tasks, own = part[order] >> 32, word[a : a + SORTED][order]
+        entries = np.empty(len(part), ENTRY)
+        entries["place"], entries["rank"], entries["known"], entries["log"] = part[order] & 0xFFFFFFFF, ranks[own], known[own], logs[own]
+        starts = np.flatnonzero(np.diff(tasks, prepend=-1))
+        ends = (np.append(starts, len(part)) * ENTRY.itemsize).astype(np.int32)
+        packed = pa.BinaryArray.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(ends), pa.py_buffer(entries)])
+        yield pa.RecordBatch.from_arrays([pa.array(tasks[starts]), packed], names=["task", "entries"])
+
+
 def score_texts(docs: DataFrame) -> DataFrame:
     """One row per document: token counts, a unigram ``base_score`` and the model's ``score``, both log10 probabilities.
 
@@ -362,7 +386,8 @@ def score_texts(docs: DataFrame) -> DataFrame:
     listed = staged(listed_words(docs, centres))
     entries = listed.where("place is not null")
     # A word stands at most once in each task's list, so few places are gathered for it.
-    by_class = entries.select("word", "class", "n", "task", "place").repartition("word").groupBy("word", "class").agg(F.sum("n").alias("n"), F.collect_list(F.struct("task", "place")).alias("at"))
+    at = F.shiftleft("task", 32) + F.col("place")
+    by_class = entries.select("word", "class", "n", at.alias("at")).repartition("word").groupBy("word", "class").agg(F.sum("n").alias("n"), F.collect_list("at").alias("at"))
     word = Window.partitionBy("word")
     each = by_class.select("*", F.sum("n").over(word).alias("known"), (F.row_number().over(word.orderBy("class")) == 1).alias("first"))
     # Words in order share the beginnings of their spelling.
@@ -400,18 +425,15 @@ def score_texts(docs: DataFrame) -> DataFrame:
             with np.errstate(divide="ignore"):
                 logs = np.logaddexp(np.log(counted), np.log(spelled[k]) + word_logs(batch.column("word"), k, own) * np.log(10)) / np.log(10)
             all_logs[is_rare] = logs
-            yield pa.RecordBatch.from_arrays([both.column("at"), both.column("known"), pa.array(all_logs), pa.array(ranks, pa.int32())], names=["at", "known", "log", "rank"])
+            yield from entries_by_task(both.column("at"), ranks, both.column("known").to_numpy(), all_logs)
 
-    scored = units.select("word", "class", "known", "n", "at").mapInArrow(frugal(score), "at array<struct<task:bigint,place:int>>, known bigint, log double, rank int")
-    told = scored.select(F.inline("at"), "known", "log", "rank")
-    columns = ["task", "place", "known", "log", "rank", "class", "doc_id", "held_out", "n_bytes", "words"]
-    nothing = {"class": "int", "doc_id": "bigint", "held_out": "boolean", "n_bytes": "bigint", "words": "binary", "known": "bigint", "log": "double", "rank": "int"}
-    texts = listed.where("place is null").withColumns({c: F.lit(None).cast(nothing[c]) for c in ("known", "log", "rank")})
-    both = told.withColumns({c: F.lit(None).cast(nothing[c]) for c in columns[5:]}).select(columns).unionAll(texts.select(columns))
+    told = units.select("word", "class", "known", "n", "at").mapInArrow(frugal(score), "task bigint, entries binary")
+    texts = listed.where("place is null").select("task", "class", "doc_id", "held_out", "n_bytes", "words")
+    both = told.unionByName(texts, allowMissingColumns=True)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A task's words come first, in order of their places, then its documents."""
-        task, known, logs, ranks = None, [], [], []
+        """A task's words come first, then its documents."""
+        task, entries, known, logs, ranks = None, [], None, None, None
         mixed = running_text.Mix(*running.value)
         for batch in batches:
             tasks = batch.column("task").to_numpy()
@@ -421,16 +443,18 @@ def score_texts(docs: DataFrame) -> DataFrame:
                     continue
                 part = batch.slice(a, b - a)
                 if tasks[a] != task:
-                    task, known, logs, ranks = tasks[a], [], [], []
-                of_words = part.filter(pc.is_valid(part.column("place")))
-                known.append(of_words.column("known").to_numpy())
-                logs.append(of_words.column("log").to_numpy())
-                ranks.append(of_words.column("rank").to_numpy())
+                    task, entries = tasks[a], []
+                of_words = part.column("entries").drop_null()
+                entries += [np.frombuffer(e.as_py(), ENTRY) for e in of_words]
                 part = part.slice(len(of_words))
                 if not len(part):
                     continue
-                known, logs, ranks = [np.concatenate(known)], [np.concatenate(logs)], [np.concatenate(ranks)]
-                base = np.log10((known[0] + 1) / (totals["n"] + totals["v"] + 1))
+                if entries:
+                    told_here = np.concatenate(entries)
+                    by_place = np.empty_like(told_here)
+                    by_place[told_here["place"]] = told_here
+                    known, logs, ranks = by_place["known"].copy(), by_place["log"].copy(), by_place["rank"].astype(np.int64)
+                    base, entries = np.log10((known + 1) / (totals["n"] + totals["v"] + 1)), []
                 classes, found = part.column("class").to_numpy(), []
                 upto = np.cumsum(pc.binary_length(part.column("words")).to_numpy(zero_copy_only=False)) // 4
                 at = 0
@@ -439,13 +463,13 @@ def score_texts(docs: DataFrame) -> DataFrame:
                     texts = [np.frombuffer(w.as_py(), np.uint8).reshape(4, -1).T.copy().view("<i4")[:, 0] for w in part.column("words").slice(at, end - at)]
                     places, lengths = np.concatenate(texts), np.array([len(t) for t in texts])
                     starts = np.cumsum(lengths) - lengths
-                    score = logs[0][places] + running_text.token_logs(ranks[0][places].astype(np.int64), lengths, classes[at:end], reader, mixed)
-                    sums = [np.add.reduceat(x, starts) for x in ((known[0][places] > 0).astype(np.int64), base[places], score)]
+                    score = logs[places] + running_text.token_logs(ranks[places], lengths, classes[at:end], reader, mixed)
+                    sums = [np.add.reduceat(x, starts) for x in ((known[places] > 0).astype(np.int64), base[places], score)]
                     found += zip(lengths.tolist(), sums[0].tolist(), sums[1].tolist(), (sums[2] + class_logs[classes[at:end]]).tolist())
                     at = end
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("held_out"), part.column("n_bytes"), *(pa.array(c) for c in zip(*found))], names=["doc_id", "held_out", "n_bytes", "n_tokens", "n_known", "base_score", "score"])
 
-    summed = both.repartition("task").sortWithinPartitions("task", F.asc_nulls_last("place"))
+    summed = both.repartition("task").sortWithinPartitions("task", F.col("entries").isNull())
     result = summed.mapInArrow(frugal(add), "doc_id bigint, held_out boolean, n_bytes bigint, n_tokens bigint, n_known bigint, base_score double, score double")
     return result.select(
         "doc_id",

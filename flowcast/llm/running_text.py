@@ -99,8 +99,10 @@ def _decisions(reader: Reader, ranks: np.ndarray, contexts: np.ndarray) -> Itera
     for place, n in enumerate(with_bits[:-1].tolist()):
         begun = codes[:n] >> (lengths[:n] - np.uint64(place + 1))
         node = (begun >> np.uint64(1)) * _K2
-        slots = ((contexts[:, :n] ^ node) * _K1 >> np.uint64(64 - reader.bits)).view(np.int64)
-        yield min(place, 7), order[:n], (begun & np.uint64(1)).view(np.int64), slots
+        slots = contexts[:, :n] ^ node
+        slots *= _K1
+        slots >>= np.uint64(64 - reader.bits)
+        yield min(place, 7), order[:n], (begun & np.uint64(1)).view(np.int64), slots.view(np.int64)
 
 
 def _logits(counts: np.ndarray) -> np.ndarray:
@@ -188,8 +190,9 @@ def learn_mix(texts: DataFrame, reader: Reader, classes_of: Callable[[pa.Array],
                 # The end of a text is the empty word, and so is what splitting leaves at white space around it.
                 split = pc.ascii_split_whitespace(pc.ascii_lower(part))
                 flat = pc.dictionary_encode(split.flatten())
-                words = reader.ranks(flat.dictionary)[flat.indices.to_numpy(zero_copy_only=False)]
-                real = pc.not_equal(split.flatten(), "").to_numpy(zero_copy_only=False)
+                codes = flat.indices.to_numpy(zero_copy_only=False)
+                words = reader.ranks(flat.dictionary)[codes]
+                real = pc.not_equal(flat.dictionary, "").to_numpy(zero_copy_only=False)[codes]
                 offsets = np.concatenate(([0], np.cumsum(real)))[split.offsets.to_numpy() - split.offsets[0].as_py()]
                 ranks = np.insert(words[real], offsets[1:], reader.ranks(pa.array([""]))[0])
                 for a, b, contexts in stretches(ranks, np.diff(offsets) + 1, classes_of(part)):
@@ -230,7 +233,8 @@ def token_logs(ranks: np.ndarray, lengths: np.ndarray, classes: np.ndarray, read
     """log10 of the probability of each token's code in texts of some ``lengths``, joined."""
     logs = np.zeros(len(ranks))
     for a, b, contexts in stretches(ranks, lengths, classes):
-        order, sums = np.zeros(0, np.int64), np.zeros(b - a)
+        # A token's bits are multiplied: codes are far too short for that to become too small for a number.
+        order, products = np.zeros(0, np.int64), np.ones(b - a)
         for place, rows, bit, slots in _decisions(reader, ranks[a:b], contexts):
             level = mix.levels.take(slots[1], mode="clip").astype(np.int64)
             weights = mix.weights[place * 4 : place * 4 + 4].T
@@ -238,7 +242,7 @@ def token_logs(ranks: np.ndarray, lengths: np.ndarray, classes: np.ndarray, read
             for k in range(PREDICTORS):
                 logit += weights[k].take(level, mode="clip") * mix.logits[k].take(slots[k], mode="clip")
             p = (_probability(logit) + mix.refined[place].take(_step(logit), mode="clip")) / 2
-            sums[: len(rows)] += np.log10(np.abs(1 - bit - p))
+            products[: len(rows)] *= np.abs(1 - bit - p)
             order = order if len(order) else rows  # later rows are the first ones of these
-        logs[a + order] = sums[: len(order)]
+        logs[a + order] = np.log10(products[: len(order)])
     return logs

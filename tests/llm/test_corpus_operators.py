@@ -439,6 +439,23 @@ def test_codes_of_running_text_are_a_distribution():
     assert alone == pytest.approx(logs[5])
 
 
+def test_words_reach_each_task_in_one_row(monkeypatch):
+    """A task gets what is known of its words together, at the places where it lists them."""
+    import pyarrow as pa
+
+    at = pa.array([[(5 << 32) | 1, 2], [0], [(5 << 32) | 0, 1]], pa.list_(pa.int64()))
+    ranks, known, logs = np.array([7, 8, 9]), np.array([70, 80, 90]), np.array([-0.7, -0.8, -0.9])
+
+    def told():
+        return [(r["task"], sorted(np.frombuffer(r["entries"], language_model.ENTRY).tolist())) for b in language_model.entries_by_task(at, ranks, known, logs) for r in b.to_pylist()]
+
+    own = {0: [(0, 8, 80, -0.8), (1, 9, 90, -0.9), (2, 7, 70, -0.7)], 5: [(0, 9, 90, -0.9), (1, 7, 70, -0.7)]}
+    assert told() == list(own.items())
+    monkeypatch.setattr(language_model, "SORTED", 2)  # more entries than are sorted together
+    parts = told()
+    assert {k: sorted(e for task, es in parts if task == k for e in es) for k in own} == own
+
+
 def test_word_order_changes_the_score(spark):
     words = "one two three four five six seven eight".split()
     held = [k for k in range(400) if zlib.crc32(str(k).encode()) % 7 == 2]
